@@ -203,7 +203,7 @@ def fault_party(closed: DataFrame, tickets: DataFrame) -> DataFrame:
         ((F.col("linked_category") == "Bug report") & (F.col("linked_source") == "TPP"))
         | ((F.col("linked_category") == "Mismatch report") & F.col("linked_outcome").isin(*MISMATCH_CLEARS_US))
     ).select("ticket_id").distinct().withColumn("_tpp", F.lit(True))
-    c = restrict_to(closed, closed, "ticket_id").join(blames, "ticket_id", "left")
+    c = closed.join(blames, "ticket_id", "left")
     fault = (F.when(F.col("source").isin(*C.COUNTERPARTY_SOURCES), F.col("source"))
              .when(F.col("source").isNull(), "Empty")
              .when(F.col("_tpp"), "TPP")
