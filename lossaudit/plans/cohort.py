@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Config
 from ..functions.dates import parse_sheet_date
 from ..functions.text import is_blank, is_digits, is_true_text, not_blank, trim_ws
-from ..session import fresh_dir
+from ..session import fresh_dir, work_root
 from ..sources.review_files import write_cohort
 from ..sources.tables import Tables
 
@@ -323,8 +323,14 @@ def run_attach_marks(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> D
 
 def cohort_for(spark: SparkSession, root: str, cfg: Config, perimeter: str | None = None,
                period: str | None = None) -> DataFrame:
-    """The validated cohort of a period, optionally one perimeter's part."""
-    c = prepare_cohort(loaded(spark, root), period or cfg.period, cfg)
+    """The validated cohort of a period, optionally one perimeter's part.
+
+    A cohort is bounded by review capacity (one row per reviewed ticket), so
+    it is written once to the checkpoint folder; every measure then scans
+    that small table instead of re-deriving it from the sheets.
+    """
+    work_root(spark)
+    c = prepare_cohort(loaded(spark, root), period or cfg.period, cfg).checkpoint(eager=True)
     if perimeter is not None:
         c = c.filter(F.col("db_type") == perimeter)
     return c

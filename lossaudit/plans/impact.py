@@ -154,10 +154,12 @@ def review_impact(t: Tables, cohort: DataFrame, cfg: Config = DEFAULT, weeks: in
     """The twelve-column period dataset of one cohort (one perimeter's part)."""
     weeks = weeks or cfg.weeks
     w = review_window(cohort, weeks)
-    d = reviewer_payment_delta(t.payment_versions, w, cfg)
+    # The cohort's own payment versions: bounded by the cohort, used by two measures.
+    pv = restrict_to(t.payment_versions, w, "ticket_id").checkpoint(eager=True)
+    d = reviewer_payment_delta(pv, w, cfg)
     r = reviewer_recoveries(t.dispute_versions, w, cfg)
     m = reviewer_mails(t.mail_messages, t.tickets, t.bookings, w, cfg)
-    f = reviewer_dispute_flags(t.payment_versions, w, cfg, "final")
+    f = reviewer_dispute_flags(pv, w, cfg, "final")
     base = cohort.select("ticket_id", "state_date", "log", "com").join(w.select("ticket_id", "is_checked"), "ticket_id")
     base = join_usd_in_rub(base, t.fx_rates, F.col("state_date"), "u")
     j = base.join(d, "ticket_id", "left").join(r, "ticket_id", "left").join(m, "ticket_id", "left").join(
