@@ -137,14 +137,16 @@ def capped(x: Column, limit: Column) -> Column:
 
 def cap_outliers(df: DataFrame, method: str = "body", gap: float = 2.0) -> DataFrame:
     """Caps net and gross at the gross limit, mail and dispute sums at their own; flags are untouched."""
-    lim = outlier_limits(df, method, gap)
-    one = lim.groupBy().pivot("measure", list(MEASURES)).agg(F.first("limit"))
-    one = F.broadcast(one.select(*[F.col(m).alias(f"lim_{m}") for m in MEASURES]))
-    j = df.crossJoin(one)
-    out = j.withColumn("net", capped(F.col("net"), F.col("lim_gross"))).withColumn(
-        "gross", capped(F.col("gross"), F.col("lim_gross"))).withColumn(
-        "mail_sum", capped(F.col("mail_sum"), F.col("lim_mail_sum"))).withColumn(
-        "dispute_sum", capped(F.col("dispute_sum"), F.col("lim_dispute_sum")))
+    # Three scalars (one limit per measure) reach the driver and return as literals.
+    lim = {r["measure"]: r["limit"] for r in outlier_limits(df, method, gap).collect()}
+
+    def lit(m: str) -> Column:
+        return F.lit(lim.get(m)).cast(DEC)
+
+    out = df.withColumn("net", capped(F.col("net"), lit("gross"))).withColumn(
+        "gross", capped(F.col("gross"), lit("gross"))).withColumn(
+        "mail_sum", capped(F.col("mail_sum"), lit("mail_sum"))).withColumn(
+        "dispute_sum", capped(F.col("dispute_sum"), lit("dispute_sum")))
     return out.select(*DATASET_COLUMNS)
 
 
@@ -165,8 +167,8 @@ def outlier_report(df: DataFrame, method: str = "body", gap: float = 2.0) -> Dat
         w = Window.partitionBy("measure").orderBy(F.col("value").desc(), F.col("ticket_id").asc())
         top = top.withColumn("position", F.row_number().over(w).cast("int")).withColumn(
             "next_value", F.lead("value").over(w))
-        total = values.filter(F.col("measure") == m).groupBy().count().withColumnRenamed("count", "n")
-        top = top.crossJoin(total).filter(F.col("position") <= keep)
+        total = values.filter(F.col("measure") == m).groupBy("measure").agg(F.count(F.lit(1)).alias("n"))
+        top = top.join(total, "measure").filter(F.col("position") <= keep)
         parts.append(top.select(
             "measure", "position", "ticket_id", F.col("value").cast(DEC),
             F.when(F.col("position") < F.col("n"), (F.col("value") / F.col("next_value")).cast("double")).alias(
@@ -220,8 +222,8 @@ def _div(a: Column, b: Column) -> Column:
 
 def compare_periods(s1: DataFrame, s2: DataFrame) -> DataFrame:
     """The 22-row comparison of two one-row period_stats results."""
-    one = s1.select(*[F.col(c).cast("double").alias(f"a_{c}") for c in STATS_COLUMNS]).crossJoin(
-        s2.select(*[F.col(c).cast("double").alias(f"b_{c}") for c in STATS_COLUMNS]))
+    one = s1.select(F.lit(1).alias("_k"), *[F.col(c).cast("double").alias(f"a_{c}") for c in STATS_COLUMNS]).join(
+        s2.select(F.lit(1).alias("_k"), *[F.col(c).cast("double").alias(f"b_{c}") for c in STATS_COLUMNS]), "_k")
     rows = []
     for i, (metric, kind, base) in enumerate(COMPARISON_ROWS, start=1):
         a, b = F.col(f"a_{base}"), F.col(f"b_{base}")
@@ -246,11 +248,12 @@ def robustness(prev: DataFrame, curr: DataFrame, k: int = 10, large: float = 500
     """RVI with and without each period's k largest tickets, and the count of large errors."""
     def one(ds: DataFrame, label: str) -> DataFrame:
         g = F.coalesce(F.col("gross"), F.lit(0))
-        tot = ds.agg(F.count(F.lit(1)).alias("n"), F.sum(g).cast("double").alias("s"),
+        tot = ds.agg(F.lit(1).alias("_k"), F.count(F.lit(1)).alias("n"), F.sum(g).cast("double").alias("s"),
                      F.count_if((F.col("is_error") == 1) & (F.col("gross") >= large)).alias("n_large"))
         top = ds.withColumn("_g", g).orderBy(F.col("_g").desc(), F.col("ticket_id").asc()).limit(k).agg(
-            F.count(F.lit(1)).alias("kn"), F.coalesce(F.sum("_g"), F.lit(0)).cast("double").alias("ks"))
-        j = tot.crossJoin(top)
+            F.lit(1).alias("_k"), F.count(F.lit(1)).alias("kn"),
+            F.coalesce(F.sum("_g"), F.lit(0)).cast("double").alias("ks"))
+        j = tot.join(top, "_k")
         rest = F.col("n") - F.col("kn")
         return j.select(F.lit(label).alias("period"), F.col("n").cast("bigint"),
                         F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("rvi"),
