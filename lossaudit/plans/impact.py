@@ -206,41 +206,53 @@ def edit_values(pv: DataFrame) -> DataFrame:
                          - value("received_sum", "received_currency_rate"))
 
 
-def last_edit_run_delta(payment_versions: DataFrame, windows: DataFrame, cfg: Config = DEFAULT,
-                        horizon_days: int | None = None) -> DataFrame:
-    """Per payment: value at the end of the reviewer's last edit run minus the last foreign value before it.
-
-    Gaps and islands over each payment's own versions: a running sum of
-    run starts numbers the reviewer's runs; everything else is a per-payment
-    aggregate, so no window spans more than one payment.
+def run_delta(versions: DataFrame, key: str, tie: str, reviewer_id: int, window_end: Column | None,
+              window_start: Column | None = None) -> DataFrame:
+    """Value at the end of the reviewer's last edit run minus the last known foreign value before the run.
+
+    ``versions`` has (key, ticket_id, modified_dt, tie, modified_by_id, value).
+    Gaps and islands over each entity's own versions: a running sum of run
+    starts numbers the reviewer's runs; everything else is a per-entity
+    aggregate, so no window spans more than one entity. The last run is the
+    one holding the reviewer's last version dated on or before
+    ``window_end`` (a column, or None for no bound); the baseline may
+    precede any window.
     """
-    pv = edit_values(cash_payments(restrict_to(payment_versions, windows, "ticket_id"), cfg).distinct())
-    pv = pv.join(windows.select("ticket_id", "window_start"), "ticket_id")
-    is_rev = F.coalesce(F.col("modified_by_id") == cfg.reviewer_id, F.lit(False))
-    w = Window.partitionBy("payment_id").orderBy("modified_dt", "row_version_id")
-    pv = pv.withColumn("is_rev", is_rev).withColumn("_prev", F.lag("is_rev").over(w))
-    pv = pv.withColumn("_start", F.col("is_rev") & ~F.coalesce(F.col("_prev"), F.lit(False)))
-    pv = pv.withColumn("run_no", F.sum(F.col("_start").cast("int")).over(
+    is_rev = F.coalesce(F.col("modified_by_id") == reviewer_id, F.lit(False))
+    w = Window.partitionBy(key).orderBy("modified_dt", tie)
+    v = versions.withColumn("is_rev", is_rev).withColumn("_prev", F.lag("is_rev").over(w))
+    v = v.withColumn("_start", F.col("is_rev") & ~F.coalesce(F.col("_prev"), F.lit(False)))
+    v = v.withColumn("run_no", F.sum(F.col("_start").cast("int")).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    order = F.struct(F.col("modified_dt"), F.col("row_version_id"))
-    mine = pv.filter("is_rev")
-    if horizon_days is not None:
-        mine = mine.filter(F.to_date("modified_dt") <= F.date_add(F.col("window_start"), horizon_days))
-    end = mine.groupBy("payment_id").agg(F.max(F.struct(order.alias("o"), "run_no", "value", "ticket_id")).alias("e"))
-    end = end.select("payment_id", F.col("e.run_no").alias("run_no"), F.col("e.value").alias("end_value"),
+    order = F.struct(F.col("modified_dt"), F.col(tie))
+    mine = v.filter("is_rev")
+    if window_end is not None:
+        mine = mine.filter(F.to_date("modified_dt") <= window_end)
+    if window_start is not None:
+        mine = mine.filter(F.to_date("modified_dt") >= window_start)
+    end = mine.groupBy(key).agg(F.max(F.struct(order.alias("o"), "run_no", "value", "ticket_id")).alias("e"))
+    end = end.select(key, F.col("e.run_no").alias("run_no"), F.col("e.value").alias("end_value"),
                      F.col("e.ticket_id").alias("ticket_id"))
-    starts = pv.filter("is_rev").groupBy("payment_id", "run_no").agg(F.min(order).alias("run_start"))
-    end = end.join(starts, ["payment_id", "run_no"])
-    foreign = pv.filter(F.col("modified_by_id").isNotNull() & ~F.col("is_rev")).select(
-        "payment_id", order.alias("o"), "value")
-    base = foreign.join(end.select("payment_id", "run_start"), "payment_id").filter(F.col("o") < F.col("run_start"))
-    base = base.groupBy("payment_id").agg(F.max(F.struct("o", "value")).alias("b")).select(
-        "payment_id", F.col("b.value").alias("base_value"))
-    out = end.join(base, "payment_id", "left")
-    return out.select("payment_id", "ticket_id",
+    starts = v.filter("is_rev").groupBy(key, "run_no").agg(F.min(order).alias("run_start"))
+    end = end.join(starts, [key, "run_no"])
+    foreign = v.filter(F.col("modified_by_id").isNotNull() & ~F.col("is_rev")).select(key, order.alias("o"), "value")
+    base = foreign.join(end.select(key, "run_start"), key).filter(F.col("o") < F.col("run_start"))
+    base = base.groupBy(key).agg(F.max(F.struct("o", "value")).alias("b")).select(
+        key, F.col("b.value").alias("base_value"))
+    out = end.join(base, key, "left")
+    return out.select(key, "ticket_id",
                       (F.col("end_value") - F.coalesce(F.col("base_value"), F.lit(0))).cast(DEC8).alias("delta_rub"))
 
 
+def last_edit_run_delta(payment_versions: DataFrame, windows: DataFrame, cfg: Config = DEFAULT,
+                        horizon_days: int | None = None) -> DataFrame:
+    """Per payment: the change made by the reviewer's last run of consecutive edits."""
+    pv = edit_values(cash_payments(restrict_to(payment_versions, windows, "ticket_id"), cfg).distinct())
+    pv = pv.join(windows.select("ticket_id", "window_start"), "ticket_id")
+    end = None if horizon_days is None else F.date_add(F.col("window_start"), horizon_days)
+    return run_delta(pv, "payment_id", "row_version_id", cfg.reviewer_id, end)
+
+
 # ---------------------------------------------------------------- jobs
 
 def cohort_windows(spark: SparkSession, root: str, cfg: Config) -> DataFrame:
