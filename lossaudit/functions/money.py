@@ -19,7 +19,8 @@ def rates_to(fx: DataFrame, to: str, prefix: str = "fx") -> DataFrame:
             F.col("actual_date").alias(f"{prefix}_date"),
             F.col("currency_from").alias(f"{prefix}_from"),
             F.col("avg_rate").alias(f"{prefix}_rate"),
-        )
+        ),
+        label=f"rates-to-{to}",
     )
 
 
@@ -28,7 +29,8 @@ def usd_in_rub(fx: DataFrame, prefix: str = "u") -> DataFrame:
     return bounded_broadcast(
         fx.filter((F.col("currency_from") == "USD") & (F.col("currency_to") == "RUB")).select(
             F.col("actual_date").alias(f"{prefix}_date"), F.col("avg_rate").alias(f"{prefix}_rate")
-        )
+        ),
+        label="usd-in-rub",
     )
 
 

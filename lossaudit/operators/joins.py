@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, label: str = "") -> DataFrame:
     """Broadcast ``df`` only if it has at most ``max_rows`` rows.
 
-    The count runs once per plan on a dimension (a few thousand to a few
-    hundred thousand rows); fact tables must never be passed here.
+    The count runs once per dimension (keyed by its input files and
+    ``label``) and per session; fact tables must never be passed here.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, label, tuple(sorted(df.inputFiles())), max_rows)
+    small = _SIZE_CHECKS.get(key) if label else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if label:
+            _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
 
 
 def restrict_to(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
@@ -42,7 +50,7 @@ def asof_dim_join(left: DataFrame, left_key: str, left_by: str, left_ts: str,
         F.col(dim_by).alias("_by"), F.col(dim_ts).alias("_ts"),
         F.struct(F.col(dim_ts).alias("_ts"), (F.col(tie) if tie else F.lit(None)).alias("_tie"),
                  *[F.col(c) for c in dim_cols]).alias("_row"),
-    ))
+    ), label=f"asof-{dim_by}-{dim_ts}")
     cand = (left.select(F.col(left_key).alias("_lk"), F.col(left_by).alias("_lb"), F.col(left_ts).alias("_lt"))
             .join(d, (F.col("_lb") == F.col("_by")) & (F.col("_ts") <= F.col("_lt")), "inner")
             .groupBy("_lk").agg(F.max("_row").alias("_best")))

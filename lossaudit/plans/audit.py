@@ -103,7 +103,7 @@ def provider_by_code(providers: DataFrame) -> DataFrame:
     """One row per provider code (codes are unique in practice; this keeps joins from fanning out)."""
     p = providers.groupBy("code").agg(
         F.min("kind").alias("provider_kind"), F.min("supplier_type").alias("supplier_type"))
-    return bounded_broadcast(p)
+    return bounded_broadcast(p, label="providers-by-code")
 
 
 def booking_classification(bookings: DataFrame, providers: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
@@ -218,9 +218,15 @@ def owner_team_at_creation(tickets: DataFrame, agent_teams: DataFrame) -> DataFr
     return out.select("ticket_id", "owner_id", "team_name", "system_name", "team_start_at")
 
 
-def transit_payment(closed: DataFrame, payments: DataFrame, bookings: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Smallest payout id whose raw amount equals a refund of the ticket and is at most the item's sell price."""
-    cp = cash_payments(restrict_to(current_payments(payments), closed, "ticket_id"), cfg, active_only=True)
+def transit_payment(closed: DataFrame, payments: DataFrame, bookings: DataFrame, cfg: Config = DEFAULT,
+                    current: DataFrame | None = None) -> DataFrame:
+    """Smallest payout id whose raw amount equals a refund of the ticket and is at most the item's sell price.
+
+    ``current`` may pass the already computed current payments of the tickets.
+    """
+    if current is None:
+        current = restrict_to(current_payments(payments), closed, "ticket_id")
+    cp = cash_payments(current, cfg, active_only=True)
     refunds = cp.filter((F.col("compensation_type") == "Money received") & F.col("received_sum").isNotNull()).select(
         "ticket_id", F.col("received_sum").alias("_amount")).distinct()
     payouts = cp.filter(F.col("compensation_type") == "Money paid").select(
@@ -302,16 +308,20 @@ def audit_population(t: Tables, cfg: Config) -> tuple[DataFrame, DataFrame, Data
 
 
 def ticket_markers(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    """Thirty flags and sums per audited ticket, the input of the rule chain."""
+    """Thirty flags and sums per audited ticket, the input of the rule chain.
+
+    Current payments of the closed tickets are computed once and shared by
+    the transit test and the marker aggregate.
+    """
     closed, summary, ctx = audit_population(t, cfg)
-    keys = ctx.select("ticket_id")
-    cp = cash_payments(restrict_to(current_payments(t.payment_versions), keys, "ticket_id"), cfg, active_only=True)
+    current = restrict_to(current_payments(t.payment_versions), closed.select("ticket_id"), "ticket_id")
+    cp = cash_payments(current, cfg, active_only=True)
     # RUB at the order's creation-day rate, RUB itself at 1.
     cp = cp.join(ctx.select("ticket_id", F.to_date("created_at").alias("_order_day"), "segment",
-                            "original_amount_sell", "amount_sell", "original_amount_buy", "rub_rate"), "ticket_id")
+                            "original_amount_sell", "amount_sell", F.col("rub_rate").alias("_item_rate")), "ticket_id")
     cp = join_pair_rate(cp, t.fx_rates, F.col("paid_currency"), F.col("_order_day"), "RUB", "paid_rate", True)
     cp = join_pair_rate(cp, t.fx_rates, F.col("received_currency"), F.col("_order_day"), "RUB", "recv_rate", True)
-    transit = transit_payment(closed, t.payment_versions, t.bookings, cfg)
+    transit = transit_payment(closed, t.payment_versions, t.bookings, cfg, current=current)
     cp = cp.join(transit, "ticket_id", "left")
 
     paid = F.col("compensation_type") == "Money paid"
@@ -321,7 +331,6 @@ def ticket_markers(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     more = paid & (F.col("payment_type") == "Additional payment") & credit
     paid_rub = F.col("paid_sum") * F.col("paid_rate")
     recv_rub = F.col("received_sum") * F.col("recv_rate")
-    sell_rub = F.col("original_amount_sell") * F.col("rub_rate")
     seg = F.col("segment")
 
     def flag(c: Column) -> Column:
@@ -334,7 +343,7 @@ def ticket_markers(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     agg = cp.groupBy("ticket_id").agg(
         flag(more).alias("need_more"),
         zsum(F.when(more, paid_rub).otherwise(0)).alias("more_rub"),
-        flag(refund & (((seg == "TPP") & (recv_rub < sell_rub))
+        flag(refund & (((seg == "TPP") & (recv_rub < F.col("original_amount_sell") * F.col("_item_rate")))
                        | ((seg == "EXSTRANET") & (F.col("received_sum") < F.col("original_amount_sell"))))).alias("need_less"),
         zsum(F.when(refund & credit, recv_rub).otherwise(0)).alias("less_rub"),
         flag((seg == "TPP") & refund & (F.col("received_sum") == F.col("original_amount_sell"))).alias("need_full"),
@@ -357,9 +366,10 @@ def ticket_markers(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     )
     # Payments are unique per id after the current-state pick, so plain
     # conditional counts equal the distinct counts and need no Expand.
-    agg = (agg.withColumn("all_business", (F.col("_n_paid") > 0) & (F.col("_n_paid") == F.col("_n_paid_bd")))
-              .withColumn("all_disputed", (F.col("_n_nt") > 0) & (F.col("_n_nt") == F.col("_n_nt_disp")))
-              .drop("_n_paid", "_n_paid_bd", "_n_nt", "_n_nt_disp"))
+    agg = agg.select(
+        "*", ((F.col("_n_paid") > 0) & (F.col("_n_paid") == F.col("_n_paid_bd"))).alias("all_business"),
+        ((F.col("_n_nt") > 0) & (F.col("_n_nt") == F.col("_n_nt_disp"))).alias("all_disputed"),
+    ).drop("_n_paid", "_n_paid_bd", "_n_nt", "_n_nt_disp")
 
     ca = current_amendment(t.amendment_versions).select(
         "ticket_id", F.lit(True).alias("has_ora"), "has_penalty", "has_ora_buy",
@@ -369,22 +379,25 @@ def ticket_markers(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     m = m.join(fault_party(closed, t.tickets), "ticket_id", "left")
     m = m.join(modification_flags(t.tickets), "ticket_id", "left")
     m = m.join(no_dispute_flag(closed, t.tickets, t.ticket_comments, cfg), "ticket_id", "left")
-    m = m.join(restrict_to(reconciliation_mail_tickets(t.mail_messages, cfg), keys, "ticket_id"), "ticket_id", "left")
-    m = m.join(ticket_amounts_rub(closed, t.bookings, t.amendment_versions, t.providers, t.fx_rates, cfg)
-               .select("ticket_id", "original_buy_rub", "original_sell_rub", "new_buy_rub"), "ticket_id", "left")
+    m = m.join(reconciliation_mail_tickets(t.mail_messages, cfg), "ticket_id", "left")
+    new_buy = F.when(F.col("segment") == "TPP", F.coalesce(F.col("ora_buy"), F.col("penalty"))).otherwise(
+        F.col("ora_buy"))
     false_if_null = ["need_more", "need_less", "need_full", "need_mail", "has_refund", "received_credit",
                      "paid_credit", "paid_non_client", "paid_client", "all_business", "all_disputed",
                      "has_ora", "has_penalty", "has_ora_buy", "no_dispute", "has_mail", "is_modi", "log_ok"]
     zero_if_null = ["more_rub", "less_rub", "n_payments", "paid", "paid_rub", "received", "received_rub"]
-    for c in false_if_null:
-        m = m.withColumn(c, F.coalesce(F.col(c), F.lit(False)))
-    for c in zero_if_null:
-        m = m.withColumn(c, F.coalesce(F.col(c), F.lit(0)))
-    m = m.withColumn("has_payment", F.col("n_payments") > 0)
-    m = m.withColumn("ora_buy_rub", F.col("ora_buy") * F.col("rub_rate"))
-    m = m.withColumn("in_range", amendment_in_range(F.col("less_rub"), F.col("original_buy_rub"),
-                                                    F.col("original_sell_rub"), F.col("new_buy_rub"), cfg))
-    return m
+    filled = {c: F.coalesce(F.col(c), F.lit(False)) for c in false_if_null}
+    filled.update({c: F.coalesce(F.col(c), F.lit(0)) for c in zero_if_null})
+    m = m.withColumns(filled)
+    m = m.withColumns({
+        "has_payment": F.col("n_payments") > 0,
+        "original_buy_rub": (F.col("original_amount_buy") * F.col("rub_rate")).cast(DEC8),
+        "original_sell_rub": (F.col("original_amount_sell") * F.col("rub_rate")).cast(DEC8),
+        "new_buy_rub": (new_buy * F.col("rub_rate")).cast(DEC8),
+        "ora_buy_rub": F.col("ora_buy") * F.col("rub_rate"),
+    })
+    return m.withColumn("in_range", amendment_in_range(F.col("less_rub"), F.col("original_buy_rub"),
+                                                       F.col("original_sell_rub"), F.col("new_buy_rub"), cfg))
 
 
 MARKER_COLUMNS = [
@@ -409,11 +422,12 @@ def audit_extract(t: Tables, cfg: Config = DEFAULT, explain: bool = False) -> Da
     labelled first. Without it, silent branches give a NULL check.
     """
     m = apply_rules(ticket_markers(t, cfg), cfg, explain)
-    m = m.join(owner_team_at_creation(restrict_to(t.tickets, m.select(F.col("ticket_id").alias("id")), "id"),
-                                      t.agent_teams).select("ticket_id", "system_name", "team_name"),
-               "ticket_id", "left")
+    team = asof_dim_join(t.tickets.select(F.col("id").alias("ticket_id"), "owner_id", "created_dt"), "ticket_id",
+                         "owner_id", "created_dt", t.agent_teams, "agent_id", "team_start_at",
+                         ["team_name", "system_name"], tie="team_name")
+    m = m.join(team.select("ticket_id", "system_name", "team_name"), "ticket_id", "left")
     closed = closed_in_period(t.tickets, cfg.start, cfg.end)
-    m = m.join(has_active_dispute(restrict_to(closed, m, "ticket_id"), t.dispute_versions), "ticket_id", "left")
+    m = m.join(has_active_dispute(closed, t.dispute_versions), "ticket_id", "left")
     prefix = cfg.prefix_for(cfg.perimeter)
     cross = F.col("supplier_code").isin(*cfg.cross_suppliers)
     return m.select(
