@@ -58,7 +58,7 @@ def run_monitor(spark: SparkSession, folder: str, base: str, max_lag_hours: floa
                 timeout_s: int = 1800) -> DataFrame:
     seen, daily = os.path.join(base, "seen"), os.path.join(base, "daily")
     for source in KEYS:
-        stream = (spark.readStream.schema(SCHEMAS[source]).option("pathGlobFilter", f"{source}.parquet")
+        stream = (spark.readStream.schema(SCHEMAS[source]).option("pathGlobFilter", f"{source}*.parquet")
                   .parquet(folder))
         q = (stream.writeStream
              .foreachBatch(lambda df, _id, s=source: process_batch(df, s, seen, daily, max_lag_hours))
