@@ -23,6 +23,7 @@ from ..functions.text import contains_any
 from ..operators.joins import asof_dim_join, bounded_broadcast, restrict_to
 from ..operators.ranking import global_row_number
 from ..operators.versions import current_amendment, current_disputes, current_payments, top_n_per_key
+from ..session import work_root
 from ..sources.tables import Tables
 from .rules import apply_rules
 
@@ -454,15 +455,18 @@ def audit_extract(t: Tables, cfg: Config = DEFAULT, explain: bool = False) -> Da
     )
 
 
-def review_queue(audit: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Tier 1: losses >= upper; tier 2: losses <= lower; tier 3: other tickets with an alert."""
+def review_queue(extract: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Tier 1: losses >= upper, largest first; tier 2: losses <= lower, most negative first;
+    tier 3: other tickets with an alert, largest loss first. Positions are global (1-based)."""
     tier = (F.when(F.col("losses") >= F.lit(cfg.review_upper), 1)
             .when(F.col("losses") <= F.lit(cfg.review_lower), 2)
             .when(F.col("check_code").isNotNull(), 3))
-    q = audit.withColumn("tier", tier.cast("int")).filter(F.col("tier").isNotNull())
-    key = F.when(F.col("tier") == 1, -F.col("losses")).when(F.col("tier") == 2, F.col("losses")).otherwise(
-        -F.col("losses"))
-    return q.withColumn("_key", key)
+    q = extract.withColumn("tier", tier.cast("int")).filter(F.col("tier").isNotNull())
+    key = F.when(F.col("tier") == 2, F.col("losses")).otherwise(-F.col("losses"))
+    q = q.withColumn("_key", key)
+    out = global_row_number(q, [F.col("tier"), F.col("_key"), F.col("ticket_id")], "queue_pos")
+    return out.select("ticket_id", "losses", "tier", F.col("queue_pos").cast("int"), "segment", "check_code",
+                      "check_message", "ticket_link")
 
 
 # ---------------------------------------------------------------- jobs
@@ -566,3 +570,11 @@ def run_audit_extract(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
 
 def run_audit_extract_explain(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     return audit_extract(Tables(spark, root), cfg, explain=True)
+
+
+def run_audit_review_queue(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    # The extract (one row per audited ticket) is written once, so the ranking
+    # plans over a scan instead of re-inlining the rule chain into its sort keys.
+    work_root(spark)
+    extract = audit_extract(Tables(spark, root), cfg).checkpoint(eager=True)
+    return review_queue(extract, cfg)
