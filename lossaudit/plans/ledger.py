@@ -232,11 +232,8 @@ class Ledger:
         iv = iv.withColumn("anchor", F.greatest(F.col("compensation_date"), F.col("departure_date")))
         return ticket_rate(iv, self.rates(), self.cfg, self.profile)
 
-    def adjusted_days(self) -> DataFrame:
-        """Dense form: one row per scope ticket and calendar day, with exposure and adjusted loss."""
-        st = self.ticket_states()
-        d = expand_days(st, F.col("day"), F.col("next_dt"), self.cal_lo, self.cal_hi)
-        d = d.join(self.exposure(), ["ticket_id", "dt"], "left")
+    def adjusted(self, d: DataFrame) -> DataFrame:
+        """Adds has_dispute, adjusted loss and the grace flag to (state, exposure) rows of days ``dt``."""
         d = d.withColumn("has_dispute", F.col("pending_usd").isNotNull())
         p = self.profile
         cp = F.col("source").isin(*p.counterparty_sources)
@@ -249,9 +246,43 @@ class Ledger:
         return d.withColumn("adjusted_usd", F.round(adj, 2).cast(DEC)).withColumn(
             "past_grace", F.datediff(F.col("dt"), F.col("anchor")) > self.cfg.grace_days)
 
-    def compressed(self) -> DataFrame:
+    def adjusted_days(self) -> DataFrame:
+        """Dense form: one row per scope ticket and calendar day, with exposure and adjusted loss."""
+        st = self.ticket_states()
+        d = expand_days(st, F.col("day"), F.col("next_dt"), self.cal_lo, self.cal_hi)
+        return self.adjusted(d.join(self.exposure(), ["ticket_id", "dt"], "left"))
+
+    def change_days(self) -> DataFrame:
+        """Sparse form: the same rows, on the days where some input of the state can change.
+
+        Those days are the starts of ticket states, the days dispute states
+        begin or end, and the day a state passes its grace period, clipped to
+        the calendar. The first day of every distinct state is among them, so
+        compressing these rows gives the same result as the dense form with
+        a few rows per ticket instead of one per calendar day.
+        """
+        st = self.ticket_states()
+        lo, hi = self.cal_lo, self.cal_hi
+        starts = st.select("ticket_id", F.greatest(F.col("day"), lo).alias("dt"))
+        grace = st.select("ticket_id", F.date_add(F.col("anchor"), self.cfg.grace_days + 1).alias("dt"))
+        norm = with_next_day(self.normalised(), ["generation", "dispute_id"], self.cfg.as_of)
+        disp = norm.select("ticket_id", F.greatest(F.col("day"), lo).alias("dt")).unionByName(
+            norm.select("ticket_id", F.col("next_dt").alias("dt")))
+        cand = starts.unionByName(grace).unionByName(disp).filter(
+            F.col("dt").isNotNull() & (F.col("dt") >= lo) & (F.col("dt") <= hi)).distinct()
+        # State of each candidate day: the ticket interval containing it (per-ticket fan-out only).
+        s = cand.join(st, "ticket_id").filter((F.col("day") <= F.col("dt")) & (F.col("dt") < F.col("next_dt")))
+        # Exposure on each candidate day from the dispute states holding on it.
+        active = cand.join(norm.select("ticket_id", "generation", "dispute_id", F.col("day").alias("state_day"),
+                                       F.col("next_dt").alias("state_next"), "is_active", "status_general",
+                                       "sum_usd", "party_type", "party_name"), "ticket_id").filter(
+            (F.col("state_day") <= F.col("dt")) & (F.col("dt") < F.col("state_next")))
+        expo = dispute_exposure(active, self.rates(), self.cfg)
+        return self.adjusted(s.join(expo, ["ticket_id", "dt"], "left"))
+
+    def compressed(self, sparse: bool = True) -> DataFrame:
         """Days where the ledger state changes: the first day of each distinct state of a ticket."""
-        d = self.adjusted_days()
+        d = self.change_days() if sparse else self.adjusted_days()
         state = ["compensation_date", "payout_usd", "losses_usd", "saved_usd", "source", "responsible_party",
                  "anchor", "refunded_usd", "pending_usd", "rejected_usd", "frozen_usd"]
         if self.profile.grace_starts_new_state:

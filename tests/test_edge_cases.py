@@ -312,3 +312,14 @@ def test_not_closed_is_labelled_in_explain_mode(spark):
     row = {**clean_markers(), "status": "In progress"}
     r = apply_rules(marker_frame(spark, [row]), DEFAULT, explain=True).collect()[0]
     assert r.check_code == "0.1"
+
+
+def test_sparse_ledger_equals_dense(spark):
+    from lossaudit.sources.tables import Tables
+
+    from .compare import normalise
+    from .conftest import sf_dir
+    led = ledger.Ledger(Tables(spark, sf_dir("0.01")), DEFAULT)
+    dense = normalise(tuple(r) for r in led.compressed(sparse=False).collect())
+    sparse = normalise(tuple(r) for r in led.compressed(sparse=True).collect())
+    assert len(dense) > 0 and dense == sparse
