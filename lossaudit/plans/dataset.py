@@ -289,9 +289,10 @@ def finalise_dataset(t: Tables, spark: SparkSession, root: str, cfg: Config = DE
 
 def perimeter_parts(t: Tables, spark: SparkSession, root: str, cfg: Config, period: str) -> dict[str, DataFrame]:
     """The global and ru impact parts of one period, from one validated cohort."""
-    c = cohort_for(spark, root, cfg, None, period)
-    return {p: review_impact(t, c.filter(F.col("db_type") == p), cfg).select(*DATASET_COLUMNS)
-            for p in ("global", "ru")}
+    # Every measure is per ticket, so the whole cohort is measured once (and written, being
+    # one row per reviewed ticket) and then split by perimeter.
+    whole = review_impact(t, cohort_for(spark, root, cfg, None, period), cfg).checkpoint(eager=True)
+    return {p: whole.filter(F.col("db_type") == p).select(*DATASET_COLUMNS) for p in ("global", "ru")}
 
 
 def uncapped_dataset(t: Tables, spark: SparkSession, root: str, cfg: Config, period: str | None = None) -> DataFrame:

@@ -160,7 +160,9 @@ def review_impact(t: Tables, cohort: DataFrame, cfg: Config = DEFAULT, weeks: in
     r = reviewer_recoveries(t.dispute_versions, w, cfg)
     m = reviewer_mails(t.mail_messages, t.tickets, t.bookings, w, cfg)
     f = reviewer_dispute_flags(pv, w, cfg, "final")
-    base = cohort.select("ticket_id", "state_date", "log", "com").join(w.select("ticket_id", "is_checked"), "ticket_id")
+    extra = [c for c in ("db_type",) if c in cohort.columns]
+    base = cohort.select("ticket_id", "state_date", "log", "com", *extra).join(
+        w.select("ticket_id", "is_checked"), "ticket_id")
     base = join_usd_in_rub(base, t.fx_rates, F.col("state_date"), "u")
     j = base.join(d, "ticket_id", "left").join(r, "ticket_id", "left").join(m, "ticket_id", "left").join(
         f, "ticket_id", "left")
@@ -176,6 +178,7 @@ def review_impact(t: Tables, cohort: DataFrame, cfg: Config = DEFAULT, weeks: in
         F.coalesce(F.col("is_mail"), F.lit(0)).cast("int").alias("is_mail"), F.col("mail_sum").cast(DEC),
         F.coalesce(F.col("is_dispute"), F.lit(0)).cast("int").alias("is_dispute"),
         F.round(F.try_divide(F.col("dispute_rub"), F.col("u")), 2).cast(DEC).alias("dispute_sum"),
+        *extra,
     )
 
 
