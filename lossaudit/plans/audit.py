@@ -178,36 +178,52 @@ def linked_tickets(tickets: DataFrame, category: str | None = None) -> DataFrame
 
 
 def no_dispute_flag(closed: DataFrame, tickets: DataFrame, comments: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """True when every linked bug report with comments says no dispute should be opened."""
+    """True when every linked bug report with comments says no dispute should be opened.
+
+    Reports are counted per order item (with comments, and marked), and a
+    ticket subtracts itself, so no ticket pairs are formed.
+    """
     reports = tickets.filter(F.col("category") == "Bug report").select(
         F.col("id").alias("report_id"), F.col("order_item_id").alias("_item"))
     recent = recent_distinct_comments(restrict_to(comments, reports.withColumnRenamed("report_id", "ticket_id"),
                                                   "ticket_id"), 3)
     marked = recent.groupBy("ticket_id").agg(
-        F.max(F.coalesce(contains_any(F.lower(F.col("body")), cfg.no_dispute_phrases), F.lit(False))).alias("marked")
-    ).withColumnRenamed("ticket_id", "report_id")
-    rep = reports.join(marked, "report_id", "inner")
+        F.max(F.coalesce(contains_any(F.lower(F.col("body")), cfg.no_dispute_phrases), F.lit(False)).cast("int"))
+        .alias("marked")).withColumnRenamed("ticket_id", "report_id")
+    rep = reports.join(marked, "report_id", "inner").filter(F.col("_item").isNotNull())
+    per_item = rep.groupBy("_item").agg(F.count(F.lit(1)).alias("n_rep"), F.sum("marked").alias("n_marked"))
     c = closed.select("ticket_id", "order_item_id")
-    j = c.join(rep, (c["order_item_id"] == rep["_item"]) & (c["ticket_id"] != rep["report_id"]), "inner")
-    agg = j.groupBy("ticket_id").agg(F.min(F.col("marked").cast("int")).alias("_all"))
-    return c.join(agg, "ticket_id", "left").select(
-        "ticket_id", F.coalesce(F.col("_all") == 1, F.lit(False)).alias("no_dispute"))
+    j = c.join(per_item, c["order_item_id"] == per_item["_item"], "left").join(
+        rep.select(F.col("report_id").alias("ticket_id"), F.col("marked").alias("self_marked")), "ticket_id", "left")
+    is_rep = F.col("self_marked").isNotNull()
+    others = F.coalesce(F.col("n_rep"), F.lit(0)) - is_rep.cast("long")
+    others_marked = F.coalesce(F.col("n_marked"), F.lit(0)) - F.coalesce(F.col("self_marked"), F.lit(0))
+    return j.select("ticket_id", ((others > 0) & (others_marked == others)).alias("no_dispute"))
 
 
 MISMATCH_CLEARS_US = ("No mismatch on our side", "No API mismatch on our side")
 
 
 def fault_party(closed: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Counterparty source itself, 'Empty' for no source, else 'TPP' when a linked report blames the supplier."""
-    links = linked_tickets(tickets)
-    blames = links.filter(
-        ((F.col("linked_category") == "Bug report") & (F.col("linked_source") == "TPP"))
-        | ((F.col("linked_category") == "Mismatch report") & F.col("linked_outcome").isin(*MISMATCH_CLEARS_US))
-    ).select("ticket_id").distinct().withColumn("_tpp", F.lit(True))
-    c = closed.join(blames, "ticket_id", "left")
+    """Counterparty source itself, 'Empty' for no source, else 'TPP' when a linked report blames the supplier.
+
+    Blaming reports (live bug reports from TPP, or mismatch reports clearing
+    our side) are counted per order item; a ticket subtracts itself, so no
+    ticket pairs are formed.
+    """
+    live = F.coalesce(F.col("status") != "Terminated", F.lit(True))
+    blames = live & (((F.col("category") == "Bug report") & (F.col("source") == "TPP"))
+                     | ((F.col("category") == "Mismatch report") & F.col("outcome").isin(*MISMATCH_CLEARS_US)))
+    flagged = tickets.filter(F.col("order_item_id").isNotNull()).select(
+        F.col("id").alias("ticket_id"), F.col("order_item_id").alias("_item"),
+        F.coalesce(blames, F.lit(False)).cast("int").alias("b"))
+    per_item = flagged.groupBy("_item").agg(F.sum("b").alias("n_blame"))
+    c = closed.join(per_item, closed["order_item_id"] == per_item["_item"], "left").join(
+        flagged.select("ticket_id", F.col("b").alias("self_b")), "ticket_id", "left")
+    other_blames = (F.coalesce(F.col("n_blame"), F.lit(0)) - F.coalesce(F.col("self_b"), F.lit(0))) > 0
     fault = (F.when(F.col("source").isin(*C.COUNTERPARTY_SOURCES), F.col("source"))
              .when(F.col("source").isNull(), "Empty")
-             .when(F.col("_tpp"), "TPP")
+             .when(other_blames, "TPP")
              .otherwise("Own fault"))
     return c.select("ticket_id", fault.alias("fault"))
 
@@ -355,7 +371,7 @@ def ticket_markers(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         flag(more).alias("paid_credit"),
         flag(paid & (F.col("payment_party_type") != "Client")).alias("paid_non_client"),
         flag(paid & (F.col("payment_party_type") == "Client")).alias("paid_client"),
-        F.countDistinct("payment_id").alias("n_payments"),
+        F.count("payment_id").alias("n_payments"),
         zsum(F.when(paid, F.col("paid_sum")).otherwise(0)).alias("paid"),
         zsum(F.when(paid, paid_rub).otherwise(0)).alias("paid_rub"),
         zsum(F.when(recv, F.col("received_sum")).otherwise(0)).alias("received"),
