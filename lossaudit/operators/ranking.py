@@ -35,3 +35,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "posit
     local_index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     out = tagged.join(F.broadcast(off), "_pid").withColumn(name, F.col("_off") + local_index + 1)
     return out.drop("_pid", "_mid", "_off")
+
+
+def order_extract(df: DataFrame, order: Sequence[Column], limit: int | None = None) -> DataFrame:
+    """Sorts an extract for delivery; with ``limit`` Spark plans a distributed top-k instead of a full sort."""
+    out = df.orderBy(*order)
+    return out.limit(limit) if limit is not None else out

@@ -33,8 +33,10 @@ def read_review_files(spark: SparkSession, root: str, header_columns: list[str]
     cols = header_columns or [f.name for f in SCHEMAS["review_exports"].fields
                               if f.name not in ("source_file", "row_no")]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+    # Spreadsheet exports double a quote inside a quoted cell and may break lines inside cells.
     df = (spark.read.option("header", True).option("recursiveFileLookup", True)
-          .option("pathGlobFilter", "[!~]*.csv").option("encoding", "UTF-8").schema(schema).csv(root))
+          .option("pathGlobFilter", "[!~]*.csv").option("encoding", "UTF-8").option("quote", '"')
+          .option("escape", '"').option("multiLine", True).schema(schema).csv(root))
     path = F.col("_metadata.file_path")
     rel = F.regexp_extract(path, r"(exports/.*)$", 1)
     df = df.withColumn("source_file", F.when(rel == "", path).otherwise(rel))
@@ -50,13 +52,13 @@ def write_cohort(cohort: DataFrame, path: str) -> None:
     (cohort.select("ticket_id", F.date_format("state_date", "yyyy-MM-dd").alias("state_date"), "log", "com",
                    "db_type")
      .write.mode("errorifexists").option("sep", ";").option("header", True).option("encoding", "UTF-8")
-     .csv(path))
+     .option("escape", '"').csv(path))
 
 
 def read_cohort(spark: SparkSession, path: str, perimeter: str | None = None) -> DataFrame:
     """Reads a cohort file, casting id and date; optionally keeps one perimeter."""
     df = (spark.read.option("sep", ";").option("header", True).option("dateFormat", "yyyy-MM-dd")
-          .schema(COHORT_SCHEMA).csv(path))
+          .option("escape", '"').option("multiLine", True).schema(COHORT_SCHEMA).csv(path))
     if perimeter is not None:
         df = df.filter(F.col("db_type") == perimeter)
     return df
