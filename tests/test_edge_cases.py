@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -207,6 +208,8 @@ def test_amendments_do_not_multiply_the_summary(spark):
                                         avg_rate=D("1"))])
     r = audit.payment_summary(tickets, pv, av, fx, DEFAULT).collect()[0]
     assert r.payout == D("100") and r.losses == D("100")
+    old = audit.payment_summary(tickets, pv, av, fx, replace(DEFAULT, compat=True)).collect()[0]
+    assert old.payout == D("200")
 
 
 # ---------------------------------------------------------------- rule chain
