@@ -9,6 +9,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings the jobs are written for on a large cluster: adaptive execution re-plans joins and
+# coalesces shuffle partitions at run time, splits skewed partitions, and input splits and shuffle
+# partitions are sized so that one task handles about 256 MB.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def apply_cluster_settings(spark: SparkSession) -> SparkSession:
+    """Applies ``CLUSTER_SETTINGS`` to a running session (runtime SQL settings only)."""
+    for k, v in CLUSTER_SETTINGS.items():
+        spark.conf.set(k, v)
+    return spark
+
+
 def local_session(cores: int = 8, app: str = "lossaudit") -> SparkSession:
     """A local session with the settings the jobs are written for."""
     builder = (
