@@ -162,9 +162,16 @@ def rule_expression(cfg: Config, explain: bool = False, field: str = "code") ->
     return expr
 
 
+def messages() -> Column:
+    """Literal map from every check code to its message."""
+    pairs = [NOT_CLOSED] + [r for rules in RULES.values() for r in rules]
+    return F.create_map(*[x for r in pairs for x in (F.lit(r.code), F.lit(r.message))])
+
+
 def apply_rules(markers: DataFrame, cfg: Config, explain: bool = False) -> DataFrame:
-    return markers.withColumn("check_code", rule_expression(cfg, explain, "code")).withColumn(
-        "check_message", rule_expression(cfg, explain, "message"))
+    """Adds check_code (one CASE over segments and rules) and check_message (looked up by code)."""
+    out = markers.withColumn("check_code", rule_expression(cfg, explain, "code"))
+    return out.withColumn("check_message", F.element_at(messages(), F.col("check_code")))
 
 
 def all_codes(explain: bool = True) -> list[str]:
