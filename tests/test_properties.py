@@ -76,3 +76,20 @@ def test_research_gross_is_absolute_net(spark):
     assert r.count() == c.count()
     assert r.filter(F.col("gross") != F.abs(F.col("net"))).count() == 0
     assert r.filter(F.col("n_mails") < 0).count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    root = sf_dir("0.01")
+    jobs = [audit.run_payment_summary, audit.run_audit_rule_check, ledger.run_recovery_rates,
+            cohort.run_dedupe_reviews]
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    results = []
+    try:
+        for n in ("1", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
+            results.append([sorted(map(tuple, j(spark, root).collect()), key=str) for j in jobs])
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert results[0] == results[1]
