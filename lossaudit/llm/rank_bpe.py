@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,20 @@ STORED_STRETCHES = 400_000
 NO_MERGE = 1 << 62
 
 
+def byte_letters() -> dict[int, str]:
+    """The printable letter that byte-level tokenizers write for each byte."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+BYTE_LETTERS = byte_letters()
+
+
+def as_byte_letters(word: str) -> str:
+    return word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+
+
 class RankBpe:
     """Encoder and decoder for tokenizer files that lower-case text and mark the ends of words."""
 
@@ -71,7 +84,10 @@ class RankBpe:
 
     def stretch(self, text: str) -> bytes:
         """Ids of lower-cased text as little-endian 32-bit numbers."""
-        return np.fromiter(chain.from_iterable(map(self.word_ids, self.splitter.words(text))), "<u4").tobytes()
+        words = self.splitter.words(text)
+        if len(words) > 1:  # a word is a stretch too, and often known
+            return b"".join(self.stored.get(w) or self.stretch(w) for w in words)
+        return np.array(self.word_ids(as_byte_letters(words[0])), "<u4").tobytes() if words else b""
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):

@@ -1,7 +1,7 @@
 """Token-id files in patched frame-of-reference blocks.
 
 A block holds 128 ids. Its minimum is subtracted, the differences are packed at the width that a
-chosen percentile of them needs, and the few that need more go to an exception list. A segment is
+chosen percentile of them needs (rounded up to a power of two), and the few that need more go to an exception list. A segment is
 the packed form of some whole documents one after the other; it indexes where each block starts, so
 that any range of ids can be read without unpacking the rest.
 
@@ -26,6 +26,8 @@ from .token_ids import encoder
 
 BLOCK = 128
 SEGMENT_IDS = 1 << 18
+# Widths that fill whole bytes evenly, so that packing is a copy for most blocks of token ids.
+WIDTHS = np.array([0, 1, 2, 4, 8, 16, 32], np.uint8)
 END_ID = 1
 HEADER = struct.Struct("<III")
 SEGMENTS = "shard int, first_id long, n_ids long, doc_ids array<long>, doc_lengths array<long>, packed binary"
@@ -60,15 +62,17 @@ def pack(ids: np.ndarray, percentile: float = 95.0) -> bytes:
     above = padded - low[:, None]
     rank = min(BLOCK - 1, int(BLOCK * percentile / 100))
     typical = np.partition(above, rank, axis=1)[:, rank] if blocks else low
-    widths = np.ceil(np.log2(typical.astype(np.float64) + 1)).astype(np.uint8)
+    widths = WIDTHS[np.searchsorted(WIDTHS, np.frexp(typical.astype(np.float64))[1])]
     starts = np.concatenate([[0], np.cumsum(widths.astype(np.int64) * (BLOCK // 8))]).astype("<u4")
     body = np.empty(int(starts[-1]), np.uint8)
     for width in np.unique(widths).tolist():
         at = np.flatnonzero(widths == width)
         if width:
-            kept = above[at] & np.uint32((1 << width) - 1)
-            body[starts[at][:, None] + np.arange(width * BLOCK // 8)] = pack_bits(kept, width)
-    where = np.flatnonzero(above.astype(np.uint64) >> widths.astype(np.uint64)[:, None])
+            if len(at) == blocks:
+                body = pack_bits(above & np.uint32((1 << width) - 1), width)
+            else:
+                body[starts[at][:, None] + np.arange(width * BLOCK // 8)] = pack_bits(above[at] & np.uint32((1 << width) - 1), width)
+    where = np.flatnonzero(above > ((np.uint64(1) << widths.astype(np.uint64)) - np.uint64(1)).astype(np.uint32)[:, None])
     return b"".join([
         HEADER.pack(n, blocks, len(where)), low.astype("<u4").tobytes(), widths.tobytes(), starts.tobytes(),
         body.tobytes(), where.astype("<u4").tobytes(), above.reshape(-1)[where].astype("<u4").tobytes(),
@@ -93,7 +97,9 @@ def unpack(segment: bytes, start: int = 0, stop: int | None = None) -> np.ndarra
     above = np.zeros((last - first, BLOCK), np.uint32)
     for width in np.unique(widths[first:last]).tolist():
         some = np.flatnonzero(widths[first:last] == width)
-        if width:
+        if len(some) == last - first:
+            above = unpack_bits(body[starts[first] : starts[last]].reshape(len(some), -1), width)
+        elif width:
             above[some] = unpack_bits(body[starts[some + first][:, None] + np.arange(width * BLOCK // 8)], width)
     lo, hi = np.searchsorted(where, [first * BLOCK, last * BLOCK])
     above.reshape(-1)[where[lo:hi] - first * BLOCK] = values[lo:hi]

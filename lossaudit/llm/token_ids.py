@@ -27,22 +27,8 @@ def lowered(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-def byte_letters() -> dict[int, str]:
-    """The printable letter that byte-level tokenizers write for each byte."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
-BYTE_LETTERS = byte_letters()
-
-
-def as_byte_letters(word: str) -> str:
-    return word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
-
-
 class WordSplitter:
-    """Cuts a lower-cased stretch of text into words, written in the tokenizer's byte letters.
+    """Cuts a lower-cased stretch of text into words.
 
     Letters too new for Python's own Unicode tables are left to the library's normaliser and splitter.
     """
@@ -51,12 +37,22 @@ class WordSplitter:
         self.whole, self.pattern = whole, regex.compile(pattern)
 
     def words(self, stretch: str) -> list[str]:
-        if stretch.isascii():
-            return [stretch] if stretch.isalpha() else list(map(as_byte_letters, self.pattern.findall(stretch)))
-        if any(unicodedata.category(c) == "Cn" for c in stretch):
+        if stretch.isalpha() and stretch.isascii():
+            return [stretch]
+        if not is_latin(stretch) and any(unicodedata.category(c) == "Cn" for c in stretch):
             stretch = self.whole.normalizer.normalize_str(stretch)
-            return [word for word, _ in self.whole.pre_tokenizer.pre_tokenize_str(stretch)]
-        return list(map(as_byte_letters, self.pattern.findall(stretch)))
+            return [stretch[a:b] for _, (a, b) in self.whole.pre_tokenizer.pre_tokenize_str(stretch)]
+        return self.pattern.findall(stretch)
+
+
+def is_latin(text: str) -> bool:
+    if text.isascii():
+        return True
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
 
 
 class TokenIds:
@@ -75,37 +71,42 @@ class TokenIds:
         self.special = [t["content"] for t in spec["added_tokens"]]
         steps = [s["type"] for s in (spec["normalizer"] or {}).get("normalizers", [])]
         splits = (spec["pre_tokenizer"] or {}).get("pretokenizers", [{}])
-        self.by_stretch = steps == ["NFC", "Replace", "Lowercase"] and splits[0].get("behavior") == "Removed"
+        self.by_stretch = (
+            steps == ["NFC", "Replace", "Lowercase"] and splits[0].get("behavior") == "Removed"
+            and bool(spec["model"].get("end_of_word_suffix")))
         if self.by_stretch:
             self.splitter = WordSplitter(self.whole, splits[0]["pattern"]["Regex"])
+            vocab, suffix = self.whole.get_vocab(), spec["model"]["end_of_word_suffix"]
+            self.ends_word = np.zeros(max(vocab.values()) + 1, bool)
+            self.ends_word[[i for token, i in vocab.items() if token.endswith(suffix)]] = True
             self.model = Tokenizer(self.whole.model)
-            self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            self.model.pre_tokenizer = pre_tokenizers.Sequence([
+                pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.stored: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         if not self.by_stretch or any(s in text for s in (*SEPARATORS, *self.special)):
             return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4")
         stretches = lowered(text).split()
-        missing = list({s for s in stretches if s not in self.stored})
-        if missing:
-            if len(self.stored) + len(missing) > STORED_STRETCHES:
+        if missing := set(stretches).difference(self.stored):
+            if len(self.stored) > STORED_STRETCHES:
                 self.stored.clear()
-                missing = list(set(stretches))
+                missing = set(stretches)
             self.learn(missing)
         return np.frombuffer(b"".join(map(self.stored.__getitem__, stretches)), "<u4")
 
-    def learn(self, stretches: list[str]) -> None:
-        """Has the library encode new stretches together: their words, joined by spaces."""
-        words, counts = [], []
-        for s in stretches:
-            found = self.splitter.words(s)
-            words += found
-            counts.append(len(found))
-        encoding = self.model.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4")
-        ends = np.searchsorted(np.array(encoding.word_ids, np.int64), np.cumsum([0, *counts]))
-        for s, start, end in zip(stretches, ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-            self.stored[s] = ids[start:end].tobytes()
+    def learn(self, stretches: set[str]) -> None:
+        """Has the library encode the new words of new stretches together, joined by spaces.
+
+        A word is a stretch too, so ``word,`` and ``word.`` need it encoded once.
+        """
+        parts = {s: self.splitter.words(s) for s in stretches}
+        new = list({w for words in parts.values() for w in words if w not in self.stored})
+        ids = np.array(self.model.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        ends = [0, *(4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()]
+        raw = ids.tobytes()
+        self.stored.update((w, raw[a:b]) for w, a, b in zip(new, ends, ends[1:], strict=False))
+        self.stored.update((s, b"".join(map(self.stored.__getitem__, words))) for s, words in parts.items() if words != [s])
 
 
 @lru_cache(maxsize=2)
