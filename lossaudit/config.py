@@ -150,10 +150,6 @@ class Config:
     robust_k: int = 10
     robust_large: float = 500.0
 
-    # Switches back three behaviours where the library deliberately differs:
-    # amendment fan-out in the summary, week keys without a year, no row cap.
-    compat: bool = False
-
     def prefix_for(self, perimeter: str) -> str:
         for prefix, name in self.link_prefixes:
             if name == perimeter:
@@ -176,6 +172,7 @@ class LedgerProfile:
     pending_counts_as_change: bool = True
     payout_counts_as_change: bool = False
     complaint_attribution: bool = True
+    whole_dollars: bool = False
     extra: dict = field(default_factory=dict)
 
 
@@ -189,5 +186,6 @@ LATE_CLOSED = LedgerProfile(
     grace_starts_new_state=False,
     pending_counts_as_change=False,
     complaint_attribution=False,
+    whole_dollars=True,
 )
 RESEARCH = LedgerProfile(name="research", complaint_attribution=True)

@@ -69,12 +69,6 @@ def payment_summary(tickets: DataFrame, payment_versions: DataFrame, amendment_v
     cp = join_pair_rate(cp, fx, F.col("_cur"), F.to_date("modified_dt"), "USD", "usd_rate")
     amount = F.when(paid, F.col("paid_sum")).otherwise(F.col("received_sum"))
     usd = F.round(F.abs(amount * F.col("usd_rate")), 2)
-    if cfg.compat:
-        # Older behaviour: each payment counted once per amendment row of its ticket.
-        fan = restrict_to(amendment_versions, closed, "ticket_id").groupBy("ticket_id").agg(
-            F.count(F.lit(1)).alias("_fan"))
-        cp = cp.join(fan, "ticket_id", "left")
-        usd = usd * F.coalesce(F.col("_fan"), F.lit(1))
     sums = cp.groupBy("ticket_id").agg(
         F.coalesce(F.sum(F.when(paid, usd)), F.lit(0)).alias("payout"),
         F.coalesce(F.sum(F.when(recv, usd)), F.lit(0)).alias("refund"),
@@ -475,9 +469,6 @@ def audit_extract(t: Tables, cfg: Config = DEFAULT, explain: bool = False) -> Da
         "check_code",
         "check_message",
     )
-    if cfg.compat:
-        # Older behaviour: the extract was cut at 999,999 rows, largest losses first.
-        out = out.orderBy(F.col("losses").desc(), "ticket_id").limit(999_999)
     return out
 
 

@@ -143,17 +143,23 @@ def links_without_id(ids: DataFrame) -> DataFrame:
     return ids.filter(F.col("link_ticket_id").isNull()).select("source_file", "row_no")
 
 
-def route_perimeter(rows: DataFrame, cfg: Config = DEFAULT, fail: bool = True) -> DataFrame:
-    """db_type per row from its link prefix; unknown prefixes are reported and fail the job."""
-    out = rows.select("source_file", "row_no", perimeter_of(F.col("ticket_link"), cfg).alias("db_type"),
-                      F.col("ticket_link"))
-    if fail:
-        bad = out.filter(F.col("db_type").isNull()).limit(20).collect()
-        if bad:
-            for b in bad:
-                log.error("unknown link prefix: %s row %s: %r", b["source_file"], b["row_no"], b["ticket_link"])
-            raise CohortRejected(f"{len(bad)}+ rows have a link with an unknown prefix")
-    return out.select("source_file", "row_no", "db_type")
+def report_rows(bad: DataFrame, problem: str) -> int:
+    """Writes every bad row to a report table of its own and logs its path; returns how many there are."""
+    path = fresh_dir(bad.sparkSession, "report")
+    bad.write.parquet(path)
+    n = bad.sparkSession.read.schema(bad.schema).parquet(path).count()
+    if n:
+        log.error("%s: %d rows, listed in %s", problem, n, path)
+    return n
+
+
+def route_perimeter(rows: DataFrame, cfg: Config = DEFAULT, strict: bool = False) -> DataFrame:
+    """db_type per row from its link prefix, NULL for an unknown one; reports those rows, and fails on them if strict."""
+    out = rows.select("source_file", "row_no", perimeter_of(F.col("ticket_link"), cfg).alias("db_type"), "ticket_link")
+    n = report_rows(out.where("db_type is null").drop("db_type"), "link with an unknown prefix")
+    if n and strict:
+        raise CohortRejected(f"{n} rows have a link with an unknown prefix")
+    return out.drop("ticket_link")
 
 
 def duplicate_report(rows: DataFrame, source: str = "source_file") -> DataFrame:
@@ -198,15 +204,15 @@ def cohort_profile(rows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 KNOWN_CATEGORIES = ("main", "closed", "zero_losses")
 
 
-def select_review_rows(rows: DataFrame, fail: bool = True) -> DataFrame:
-    """Older cohort rule: first weekly changes of main and closed sheets, all zero-loss rows."""
-    if fail:
-        bad = rows.filter(~F.coalesce(F.col("category").isin(*KNOWN_CATEGORIES), F.lit(False))).select(
-            "source_file").distinct().limit(20).collect()
-        if bad:
-            for b in bad:
-                log.error("sheet of unknown category: %s", b["source_file"])
-            raise CohortRejected(f"{len(bad)}+ sheets have an unknown category")
+def select_review_rows(rows: DataFrame, strict: bool = False) -> DataFrame:
+    """Older cohort rule: first weekly changes of main and closed sheets, all zero-loss rows.
+
+    No rule covers sheets of another category: they are reported with their row counts, and fail the job if strict.
+    """
+    unknown = rows.filter(~F.coalesce(F.col("category").isin(*KNOWN_CATEGORIES), F.lit(False)))
+    n = report_rows(unknown.groupBy("source_file").agg(F.count("*").alias("n_rows")), "sheet of an unknown category")
+    if n and strict:
+        raise CohortRejected(f"{n} sheets have an unknown category")
     keep = (F.col("category") == "zero_losses") | (
         F.col("category").isin("main", "closed") & (trim_ws(F.col("min_weekly_change_counter")) == "1"))
     return rows.filter(~is_true_text(F.col("dop_check")) & F.coalesce(keep, F.lit(False))).select(
@@ -233,11 +239,9 @@ def prepare_cohort(rows: DataFrame, period: str, cfg: Config = DEFAULT, category
                    out_path: str | None = None) -> DataFrame:
     """The deduplicated cohort of one period; refuses to build if any sheet fails validation."""
     p = period_rows(rows, period, category)
-    problems = validate_review_exports(p, cfg).limit(50).collect()
-    if problems:
-        for b in problems:
-            log.error("sheet %s: %s x%d", b["source_file"], b["problem"], b["n_rows"])
-        raise CohortRejected(f"period {period}: {len(problems)} sheet problems; no cohort written")
+    n = report_rows(validate_review_exports(p, cfg), f"sheet problem in {period}")
+    if n:
+        raise CohortRejected(f"period {period}: {n} sheet problems; no cohort written")
     cohort = build_cohort(p, cfg)
     if out_path is not None:
         write_cohort(cohort, out_path)
@@ -247,21 +251,22 @@ def prepare_cohort(rows: DataFrame, period: str, cfg: Config = DEFAULT, category
 def attach_marks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Carries log and com marks onto the fresh zero-loss weekly sheets by (week file, ticket).
 
-    Returns (attached rows, orphan marks). An extract row without a mark gets
-    blank marks; a logged mark matching no extract row is an orphan.
+    Returns (attached rows, orphan marks). A ticket marked in two weeks has two marks; within a week a filled
+    log comes first, then input order. An extract row without a mark gets blank marks; a logged mark that
+    matches no extract row is an orphan.
     """
-    r = rows.filter(is_digits(F.col("ticket_id"))).withColumn("tid", trim_ws(F.col("ticket_id")).cast("bigint"))
-    r = r.withColumn("week_file", F.element_at(F.split(F.col("source_file"), "/"), -1))
+    r = rows.filter(is_digits(F.col("ticket_id"))).select(
+        "source_file", "row_no", "category", "log", "com", F.element_at(F.split(F.col("source_file"), "/"), -1).alias("week_file"),
+        trim_ws(F.col("ticket_id")).cast("bigint").alias("tid"))
     extract = r.filter(F.col("category") == "zero_losses").select("source_file", "row_no", "week_file", "tid")
-    marks = dedupe_reviews(r.filter(F.col("category") != "zero_losses").filter(not_blank(F.col("log"))), "marks")
-    marks = marks.withColumn("week_file", F.element_at(F.split(F.col("source_file"), "/"), -1)).select(
-        "week_file", F.col("ticket_id").alias("tid"), F.col("log").alias("m_log"), F.col("com").alias("m_com"))
+    given = r.filter(~F.col("category").eqNullSafe("zero_losses") & (not_blank(F.col("log")) | not_blank(F.col("com"))))
+    first = F.struct(is_blank(F.col("log")).alias("unlogged"), "source_file", "row_no", "log", "com")
+    marks = given.groupBy("week_file", "tid").agg(F.min(first).alias("m"))
     attached = extract.join(marks, ["week_file", "tid"], "left").select(
-        "source_file", "row_no", F.col("tid").alias("ticket_id"),
-        F.coalesce(F.col("m_log"), F.lit("")).alias("log"), F.coalesce(F.col("m_com"), F.lit("")).alias("com"),
-        F.col("m_log").isNotNull().alias("matched"))
-    orphans = marks.join(extract, ["week_file", "tid"], "left_anti").select(
-        "week_file", F.col("tid").alias("ticket_id"), F.col("m_log").alias("log"), F.col("m_com").alias("com"))
+        "source_file", "row_no", F.col("tid").alias("ticket_id"), F.coalesce("m.log", F.lit("")).alias("log"),
+        F.coalesce("m.com", F.lit("")).alias("com"), F.col("m").isNotNull().alias("matched"))
+    orphans = marks.where("not m.unlogged").join(extract, ["week_file", "tid"], "left_anti").select(
+        "week_file", F.col("tid").alias("ticket_id"), "m.source_file", "m.row_no", "m.log", "m.com")
     return attached, orphans
 
 
@@ -289,14 +294,12 @@ def run_repair_review_links(spark: SparkSession, root: str, cfg: Config = DEFAUL
 
 def run_ticket_id_from_link(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     ids = ticket_id_from_link(loaded(spark, root))
-    missing = links_without_id(ids).limit(20).collect()
-    for m in missing:
-        log.error("link without a ticket id: %s row %s", m["source_file"], m["row_no"])
+    report_rows(links_without_id(ids), "link without a ticket id")
     return ids
 
 
 def run_route_perimeter(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
-    return route_perimeter(period_rows(loaded(spark, root), cfg.period), cfg)
+    return route_perimeter(loaded(spark, root), cfg)
 
 
 def run_dedupe_reviews(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -312,13 +315,14 @@ def run_cohort_profile(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
 
 
 def run_select_review_rows(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
-    rows = loaded(spark, root).filter(F.col("category").isin(*KNOWN_CATEGORIES))
-    return select_review_rows(rows)
+    return select_review_rows(loaded(spark, root))
 
 
 def run_attach_marks(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """The marked extract, and below it every logged mark that matched nothing (``matched`` is false, ``in_extract`` too)."""
     attached, orphans = attach_marks(loaded(spark, root))
-    return attached
+    lost = orphans.drop("week_file").withColumn("matched", F.lit(False)).withColumn("in_extract", F.lit(False))
+    return attached.withColumn("in_extract", F.lit(True)).unionByName(lost)
 
 
 def cohort_for(spark: SparkSession, root: str, cfg: Config, perimeter: str | None = None,

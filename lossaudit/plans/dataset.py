@@ -263,7 +263,9 @@ def robustness(prev: DataFrame, curr: DataFrame, k: int = 10, large: float = 500
 
 
 def stack_parts(parts: dict[str, DataFrame]) -> DataFrame:
-    """Stacks the conformed perimeter parts, keeping repeated tickets, tagged by perimeter."""
+    """Stacks the conformed perimeter parts, keeping repeated tickets, tagged by perimeter; both must be there."""
+    if set(parts) != {"global", "ru"}:
+        raise ContractViolation(f"a period dataset needs its global and ru parts, got {sorted(parts)}")
     return reduce(DataFrame.unionByName, [conform_dataset(p).withColumn("perimeter", F.lit(name))
                                           for name, p in parts.items()])
 
@@ -292,7 +294,7 @@ def perimeter_parts(t: Tables, spark: SparkSession, root: str, cfg: Config, peri
     # Every measure is per ticket, so the whole cohort is measured once (and written, being
     # one row per reviewed ticket) and then split by perimeter.
     whole = review_impact(t, cohort_for(spark, root, cfg, None, period), cfg).checkpoint(eager=True)
-    return {p: whole.filter(F.col("db_type") == p).select(*DATASET_COLUMNS) for p in ("global", "ru")}
+    return {p: whole.filter(F.col("db_type") == p).drop("db_type") for p in ("global", "ru")}
 
 
 def uncapped_dataset(t: Tables, spark: SparkSession, root: str, cfg: Config, period: str | None = None) -> DataFrame:
@@ -303,7 +305,7 @@ def uncapped_dataset(t: Tables, spark: SparkSession, root: str, cfg: Config, per
 
 def run_conform_dataset(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     t = Tables(spark, root)
-    return conform_dataset(review_impact(t, cohort_for(spark, root, cfg, cfg.perimeter), cfg).select(*DATASET_COLUMNS))
+    return conform_dataset(review_impact(t, cohort_for(spark, root, cfg, cfg.perimeter), cfg).drop("db_type"))
 
 
 def run_top_gap_limit(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,7 +66,7 @@ def ingest_payment_versions(spark: SparkSession, extract: str, tickets: DataFram
         merged = spark.read.parquet(history).join(touched, "modified_date", "left_semi").select(
             *clean.columns).unionByName(clean).distinct()
     merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("modified_date")
+    (merged.repartition("modified_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("modified_date")
      .parquet(history))
     q = quarantined.checkpoint(eager=True)
     if table_exists(spark, quarantine):
@@ -85,44 +86,49 @@ def run_ingest_payment_versions(spark: SparkSession, root: str, cfg: Config = DE
 
 # ---------------------------------------------------------------- daily increments
 
-def completed_days(spark: SparkSession, progress: str) -> dt.date | None:
-    """Last day recorded as completed, or None. One marker row per finished chunk (never rewritten)."""
-    if not table_exists(spark, progress):
-        return None
-    row = spark.read.parquet(progress).agg(F.max("last_day")).collect()[0][0]
-    return row
+DAYS_DONE = T.StructType([T.StructField("day", T.DateType()), T.StructField("no", T.IntegerType()), T.StructField("run", T.StringType())])
+SUMMARY_COLUMNS = "ticket_id bigint, resolve_date date, payout decimal(30,2), refund decimal(30,2), losses decimal(30,2)"
+
+
+def completed_days(spark: SparkSession, progress: str) -> DataFrame:
+    """Every day that was completed, with the newest run that did so."""
+    done = spark.read.schema(DAYS_DONE).parquet(progress) if table_exists(spark, progress) else spark.createDataFrame([], DAYS_DONE)
+    return done.groupBy("day").agg(F.max(F.struct("no", "run")).alias("r")).select("day", "r.*")
 
 
 def payment_summary_daily_increment(t: Tables, out: str, first_day: dt.date, last_day: dt.date,
                                     cfg: Config = DEFAULT, chunk_days: int = 92, resume: bool = True) -> DataFrame:
     """Writes payment_summary day by day into ``resolve_date`` partitions, replacing only the days run.
 
-    Days are processed in chunks; each chunk is one distributed job whose
-    partitions are replaced with dynamic overwrite, then its last day is
-    recorded. A stopped run resumes after the last recorded day.
+    Days are processed in chunks, each one distributed job in a folder of its own. Only when it has
+    been written are its days recorded, and a reader takes each day from its newest recorded run. So a day
+    that lost all its tickets comes out empty, a stopped chunk leaves no trace in the result, and no file is
+    ever replaced. With ``resume``, days already recorded are skipped, whichever range they were run in.
     """
     spark = t.spark
     progress = os.path.join(out, "_progress")
     table = os.path.join(out, "table")
-    day = first_day
-    if resume:
-        done = completed_days(spark, progress)
-        if done is not None and done >= first_day:
-            day = done + dt.timedelta(days=1)
-    while day <= last_day:
-        stop = min(last_day, day + dt.timedelta(days=chunk_days - 1))
-        s = payment_summary(t.tickets, t.payment_versions, t.amendment_versions, t.fx_rates, cfg, day, stop)
+    done = completed_days(spark, progress).collect()
+    no = max((r["no"] for r in done), default=0)
+    skipped = {r["day"] for r in done} if resume else set()
+    days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    days = [d for d in days if d not in skipped]
+    while days:
+        chunk = [d for d in days if (d - days[0]).days < chunk_days]
+        no, run = no + 1, uuid.uuid4().hex
+        s = payment_summary(t.tickets, t.payment_versions, t.amendment_versions, t.fx_rates, cfg, chunk[0], chunk[-1])
         resolved = t.tickets.select(F.col("id").alias("ticket_id"), F.to_date("resolve_dt").alias("resolve_date"))
-        part = s.join(resolved, "ticket_id").select("ticket_id", "resolve_date", "payout", "refund", "losses")
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("resolve_date")
-         .parquet(table))
-        spark.createDataFrame([(stop,)], T.StructType([T.StructField("last_day", T.DateType())])).write.mode(
-            "append").parquet(progress)
-        day = stop + dt.timedelta(days=1)
-    if not table_exists(spark, table):
-        return spark.createDataFrame([], "ticket_id bigint, resolve_date date, payout decimal(30,2), "
-                                         "refund decimal(30,2), losses decimal(30,2)")
-    return spark.read.parquet(table).select("ticket_id", "resolve_date", "payout", "refund", "losses")
+        part = s.join(resolved, "ticket_id").where(F.col("resolve_date").isin(chunk)).select(
+            "ticket_id", "resolve_date", "payout", "refund", "losses")
+        (part.repartition("resolve_date").write.partitionBy("resolve_date")
+         .parquet(os.path.join(table, f"run={run}")))
+        spark.createDataFrame([(d, no, run) for d in chunk], DAYS_DONE).coalesce(1).write.mode("append").parquet(progress)
+        days = days[len(chunk):]
+    if not table_exists(spark, progress):
+        return spark.createDataFrame([], SUMMARY_COLUMNS)
+    rows = spark.read.schema(SUMMARY_COLUMNS + ", run string").option("basePath", table).parquet(table)
+    newest = completed_days(spark, progress).withColumnRenamed("day", "resolve_date")
+    return rows.join(newest, ["resolve_date", "run"], "left_semi").select("ticket_id", "resolve_date", "payout", "refund", "losses")
 
 
 def run_payment_summary_daily_increment(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:

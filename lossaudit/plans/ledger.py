@@ -300,7 +300,8 @@ class Ledger:
         c = c.withColumn("with_frozen_usd", (F.col("adjusted_usd") - frozen).cast(DEC))
 
         def delta(col: str) -> Column:
-            return (F.col(col) - F.lag(col, 1, 0).over(w)).cast(DEC)
+            change = F.col(col) - F.lag(col, 1, 0).over(w)
+            return (F.round(change, 0) if self.profile.whole_dollars else change).cast(DEC)
 
         c = (c.withColumn("loss_delta", delta("losses_usd")).withColumn("adjusted_delta", delta("adjusted_usd"))
              .withColumn("pending_adj_usd", pend.cast(DEC)).withColumn("pending_adj_delta", delta("pending_adj_usd"))
@@ -319,14 +320,12 @@ class Ledger:
                         "responsible_party")
 
 
-def weekly_rollup(changes: DataFrame, compat: bool = False) -> DataFrame:
+def weekly_rollup(changes: DataFrame) -> DataFrame:
     """Per ticket and week: last state, summed deltas and the smallest change number.
 
-    The week key is the Monday date; with ``compat`` it is the ISO week
-    number alone, which merges the same week of different years.
+    The week key is the Monday date, so weeks of different years stay apart.
     """
-    week = F.weekofyear("dt") if compat else monday(F.col("dt"))
-    c = changes.withColumn("week", week)
+    c = changes.withColumn("week", monday(F.col("dt")))
     last = F.max(F.struct("dt", "losses_usd", "adjusted_usd", "pending_adj_usd", "with_frozen_usd", "payout_usd"))
     g = c.groupBy("ticket_id", "week").agg(
         last.alias("l"), F.min("change_no").alias("first_change_no"),
@@ -340,18 +339,9 @@ def weekly_rollup(changes: DataFrame, compat: bool = False) -> DataFrame:
 
 
 def ticket_report(led: Ledger, changes: DataFrame, owner: bool = True, booking_type: bool = True) -> DataFrame:
-    """Per ticket: the week of its first change, at its last state, when that state falls in the period."""
-    first = changes.groupBy("ticket_id").agg(
-        F.min(F.struct("change_no", "dt")).alias("f"), F.max(F.struct("dt", "change_no", "losses_usd",
-                                                                       "adjusted_usd", "pending_adj_usd",
-                                                                       "with_frozen_usd", "payout_usd")).alias("l"),
-        F.sum("loss_delta").cast(DEC).alias("loss_delta_sum"),
-        F.sum("adjusted_delta").cast(DEC).alias("adjusted_delta_sum"))
-    r = first.select("ticket_id", monday(F.col("f.dt")).alias("week"), F.trunc(F.col("f.dt"), "month").alias("month"),
-                     F.col("l.dt").alias("last_dt"), F.col("l.change_no").alias("n_changes"),
-                     *[F.col(f"l.{x}").alias(x) for x in ("losses_usd", "adjusted_usd", "pending_adj_usd",
-                                                          "with_frozen_usd", "payout_usd")],
-                     "loss_delta_sum", "adjusted_delta_sum")
+    """Per ticket: the week of its first change, at the last state of that week, when that state falls in the period."""
+    r = weekly_rollup(changes).filter(F.col("first_change_no") == 1).withColumnRenamed(
+        "first_change_no", "min_weekly_change_counter").withColumn("month", F.trunc("last_dt", "month"))
     r = r.filter((F.col("last_dt") >= lit_date(led.start)) & (F.col("last_dt") <= lit_date(led.end)))
     t = led.t
     tk = t.tickets.select(F.col("id").alias("ticket_id"), "order_item_id", "category", "type", "subtype", "source",
@@ -376,23 +366,30 @@ def ticket_report(led: Ledger, changes: DataFrame, owner: bool = True, booking_t
 
 
 def late_closed_extract(led: Ledger, changes: DataFrame) -> DataFrame:
-    """For tickets resolved in the period: their last ledger change before the period began."""
-    t = led.t
+    """For tickets resolved in the period: their last ledger change before the period began, with their attributes."""
+    t, cfg = led.t, led.cfg
     resolved = t.tickets.filter((F.to_date("resolve_dt") >= lit_date(led.start))
                                 & (F.to_date("resolve_dt") <= lit_date(led.end))).select(
-        F.col("id").alias("ticket_id"), "resolve_dt", "order_item_id", "category", "source")
+        F.col("id").alias("ticket_id"), "resolve_dt", "order_item_id", "category", "type", "subtype", "source", "cause",
+        "cause_comment", "owner_id", "created_dt")
     before = changes.filter(F.col("dt") < lit_date(led.start)).join(resolved.select("ticket_id"), "ticket_id",
                                                                      "left_semi")
-    last = latest_by(before, ["ticket_id"], ["dt"], cols=["dt", "change_no", "losses_usd", "adjusted_usd",
-                                                          "pending_adj_usd", "with_frozen_usd", "payout_usd"])
+    state = ["losses_usd", "adjusted_usd", "pending_adj_usd", "with_frozen_usd", "payout_usd"]
+    last = latest_by(before, ["ticket_id"], ["dt"], cols=["dt", "change_no", "has_dispute", *state])
     out = last.join(resolved, "ticket_id").join(
-        t.bookings.select(F.col("item_id").alias("order_item_id"), "order_id", "brand_name", "supplier_code"),
-        "order_item_id", "inner")
-    whole = [F.round(F.col(c), 0).cast("decimal(30,0)").alias(c) for c in
-             ("losses_usd", "adjusted_usd", "pending_adj_usd", "with_frozen_usd", "payout_usd")]
-    return out.select("ticket_id", monday(F.col("dt")).alias("week"), F.col("dt").alias("last_change_dt"),
-                      "change_no", *whole, F.to_date("resolve_dt").alias("resolve_date"), "category", "source",
-                      "order_id", "brand_name", "supplier_code")
+        t.bookings.select(F.col("item_id").alias("order_item_id"), "order_id", "brand_name", "supplier_code",
+                          "legal_cell", "country_name"), "order_item_id", "inner")
+    team = asof_dim_join(out.select("ticket_id", "owner_id", "created_dt"), "ticket_id", "owner_id", "created_dt",
+                         t.agent_teams, "agent_id", "team_start_at", ["team_name", "system_name"], tie="team_name")
+    out = out.join(team.select("ticket_id", "team_name", "system_name"), "ticket_id", "left")
+    whole = [F.round(F.col(c), 0).cast("decimal(30,0)").alias(c) for c in state]
+    link = F.concat(F.lit(cfg.prefix_for(cfg.perimeter) + "tickets/"), F.col("ticket_id").cast("string"))
+    return out.select(
+        "ticket_id", monday(F.col("dt")).alias("week"), F.col("dt").alias("last_change_dt"), "change_no", *whole,
+        F.to_date("resolve_dt").alias("resolve_date"), "category", "type", "subtype", "source", "cause", "cause_comment",
+        F.col("system_name").alias("owner"), "team_name", "has_dispute", F.col("legal_cell").alias("contour"),
+        C.booking_type(F.col("legal_cell"), F.col("supplier_code"), F.col("country_name"), cfg).alias("booking_type"),
+        "order_id", "brand_name", "supplier_code", link.alias("ticket_link"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -442,7 +439,7 @@ def run_loss_change_log(spark: SparkSession, root: str, cfg: Config = DEFAULT) -
 
 
 def run_weekly_rollup(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
-    return weekly_rollup(Ledger(Tables(spark, root), cfg).changes(), cfg.compat)
+    return weekly_rollup(Ledger(Tables(spark, root), cfg).changes())
 
 
 def run_weekly_loss_extract(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -463,8 +460,4 @@ def run_late_closed_extract(spark: SparkSession, root: str, cfg: Config = DEFAUL
 
 def run_research_base(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     led = Ledger(Tables(spark, root), cfg, RESEARCH)
-    weekly = weekly_rollup(led.changes(), cfg.compat)
-    rep = ticket_report(led, led.changes(), owner=False, booking_type=False).select(
-        "ticket_id", "category", "type", "subtype", "source", "cause", "brand_name", "booking_source",
-        "supplier_code", "hotel_id", "contract_id")
-    return weekly.join(rep, "ticket_id", "inner")
+    return ticket_report(led, led.changes(), owner=False, booking_type=False).drop("order_id", "legal_cell", "country_name")

@@ -41,29 +41,25 @@ def horizon_windows(cohort: DataFrame, horizon: int | None) -> DataFrame:
                          F.date_add(start, horizon).alias("window_end"))
 
 
-def strict_value(amount: str, rate: str) -> Column:
-    """Research valuation: a NULL amount stays NULL and so erases that payment's delta."""
-    return F.col(amount) * F.coalesce(F.col(rate), F.lit(1))
+def payment_delta(payment_versions: DataFrame, windows: DataFrame, cfg: Config) -> DataFrame:
+    """Per ticket whose payments the reviewer edited: change of payouts, of refunds, and payouts less refunds, in RUB.
 
-
-def payment_delta(payment_versions: DataFrame, windows: DataFrame, cfg: Config, null_as_zero: bool) -> DataFrame:
-    """Per ticket: reviewer's payout minus refund change in RUB (payouts positive, refunds negated)."""
+    Payouts and refunds are valued apart, so an amount that is missing on one side leaves the other whole.
+    """
     pv = cohort_payment_versions(payment_versions, windows, cfg)
     last = reviewer_last_versions(pv, cfg)
     base = prior_foreign_version(pv, last, cfg)
 
-    def val(a: str, r: str) -> Column:
-        return (F.coalesce(F.col(a), F.lit(0)) * F.coalesce(F.col(r), F.lit(1))) if null_as_zero else strict_value(a, r)
+    def value(side: str) -> Column:
+        return F.coalesce(F.col(f"{side}_sum"), F.lit(0)) * F.coalesce(F.col(f"{side}_currency_rate"), F.lit(1))
 
     inactive = F.col("is_active") == F.lit(False)
-    lv = last.select("payment_id", "ticket_id",
-                     F.when(inactive, F.lit(0)).otherwise(val("paid_sum", "paid_currency_rate") -
-                                                          val("received_sum", "received_currency_rate")).alias("lv"))
-    bv = base.select("payment_id", (val("paid_sum", "paid_currency_rate")
-                                    - val("received_sum", "received_currency_rate")).alias("bv"))
-    j = lv.join(bv, "payment_id", "left")
-    per = j.select("ticket_id", (F.col("lv") - F.coalesce(F.col("bv"), F.lit(0))).alias("d"))
-    return per.groupBy("ticket_id").agg(F.sum("d").cast(DEC8).alias("payment_delta_rub"))
+    now = last.select("payment_id", "ticket_id", *(F.when(inactive, F.lit(0)).otherwise(value(s)).alias(f"{s}_now") for s in ("paid", "received")))
+    was = base.select("payment_id", *(value(s).alias(f"{s}_was") for s in ("paid", "received")))
+    moved = now.join(was, "payment_id", "left").groupBy("ticket_id").agg(*(
+        F.sum(F.col(f"{s}_now") - F.coalesce(F.col(f"{s}_was"), F.lit(0))).cast(DEC8).alias(name)
+        for s, name in (("paid", "payout_delta_rub"), ("received", "refund_delta_rub"))))
+    return moved.withColumn("payment_delta_rub", (F.col("payout_delta_rub") - F.col("refund_delta_rub")).cast(DEC8))
 
 
 def loss_field_delta(ticket_versions: DataFrame, windows: DataFrame, cfg: Config) -> DataFrame:
@@ -79,19 +75,23 @@ def loss_field_delta(ticket_versions: DataFrame, windows: DataFrame, cfg: Config
 
 def payments_vs_losses(t: Tables, cohort: DataFrame, cfg: Config = DEFAULT,
                        horizons: Sequence[tuple[str, int | None]] = HORIZONS) -> DataFrame:
+    """Reviewer's changes in USD at the rate of the ticket's state date, by payments and by the loss field."""
     parts = []
     for name, h in horizons:
         w = horizon_windows(cohort, h)
-        pay = payment_delta(t.payment_versions, w, cfg, null_as_zero=False)
+        pay = payment_delta(t.payment_versions, w, cfg)
         loss = loss_field_delta(t.ticket_versions, w, cfg)
-        j = cohort.select("ticket_id").join(pay, "ticket_id", "left").join(loss, "ticket_id", "left")
+        j = join_usd_in_rub(cohort.select("ticket_id", "state_date"), t.fx_rates, F.col("state_date"), "u").join(
+            pay, "ticket_id", "left").join(loss, "ticket_id", "left")
+        usd = {c: F.round(F.try_divide(F.col(f"{c}_rub"), F.col("u")), 2).cast(DEC)
+               for c in ("payout_delta", "refund_delta", "payment_delta", "loss_delta")}
         parts.append(j.select(
             "ticket_id", F.lit(name).alias("horizon"),
             F.col("payment_delta_rub").isNotNull().alias("touched_payments"),
             F.col("loss_delta_rub").isNotNull().alias("touched_losses"),
-            "payment_delta_rub", "loss_delta_rub",
-            F.abs("payment_delta_rub").cast(DEC8).alias("payment_gross_rub"),
-            F.abs("loss_delta_rub").cast(DEC8).alias("loss_gross_rub")))
+            *(value.alias(f"{c}_usd") for c, value in usd.items()),
+            F.abs(usd["payment_delta"]).cast(DEC).alias("payment_gross_usd"),
+            F.abs(usd["loss_delta"]).cast(DEC).alias("loss_gross_usd")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -101,17 +101,17 @@ def reconciliation_totals(pvl: DataFrame) -> DataFrame:
         F.countDistinct("ticket_id").alias("n_tickets"),
         F.count_if("touched_payments").alias("n_touched_payments"),
         F.count_if("touched_losses").alias("n_touched_losses"),
-        F.coalesce(F.sum("payment_gross_rub"), F.lit(0)).cast(DEC).alias("payment_gross_rub"),
-        F.coalesce(F.sum("loss_gross_rub"), F.lit(0)).cast(DEC).alias("loss_gross_rub"))
+        F.coalesce(F.sum("payment_gross_usd"), F.lit(0)).cast(DEC).alias("payment_gross_usd"),
+        F.coalesce(F.sum("loss_gross_usd"), F.lit(0)).cast(DEC).alias("loss_gross_usd"))
     first = g.filter(F.col("horizon") == "d6").select(F.lit(1).alias("_k"),
-                                                     F.col("payment_gross_rub").alias("_p6"),
-                                                     F.col("loss_gross_rub").alias("_l6"))
+                                                     F.col("payment_gross_usd").alias("_p6"),
+                                                     F.col("loss_gross_usd").alias("_l6"))
     out = g.filter(F.col("horizon") != "d6").withColumn("_k", F.lit(1)).join(first, "_k", "left")
     return out.select(
-        "horizon", "n_tickets", "n_touched_payments", "n_touched_losses", "payment_gross_rub", "loss_gross_rub",
-        (F.col("payment_gross_rub") - F.col("loss_gross_rub")).cast(DEC).alias("difference_rub"),
-        F.try_divide(F.col("_p6"), F.col("payment_gross_rub")).cast("double").alias("payment_first_week_share"),
-        F.try_divide(F.col("_l6"), F.col("loss_gross_rub")).cast("double").alias("loss_first_week_share"))
+        "horizon", "n_tickets", "n_touched_payments", "n_touched_losses", "payment_gross_usd", "loss_gross_usd",
+        (F.col("payment_gross_usd") - F.col("loss_gross_usd")).cast(DEC).alias("difference_usd"),
+        F.try_divide(F.col("_p6"), F.col("payment_gross_usd")).cast("double").alias("payment_first_week_share"),
+        F.try_divide(F.col("_l6"), F.col("loss_gross_usd")).cast("double").alias("loss_first_week_share"))
 
 
 def ticket_items(ticket_versions: DataFrame, ids: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def ticket_items(ticket_versions: DataFrame, ids: DataFrame) -> DataFrame:
 def research_impact(t: Tables, cohort: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Net and gross per research ticket at Monday + 13, with its loss and brand channel."""
     w = horizon_windows(cohort, 13)
-    pay = payment_delta(t.payment_versions, w, cfg, null_as_zero=False)
+    pay = payment_delta(t.payment_versions, w, cfg)
     rec = reviewer_recoveries(t.dispute_versions, w, cfg)
     items = ticket_items(t.ticket_versions, cohort)
     b = t.bookings.select(F.col("item_id").alias("order_item_id"), "brand_name", "booking_source")

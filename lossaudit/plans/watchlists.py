@@ -31,7 +31,7 @@ def cancelled_extract(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
         (F.col("booking_status") == "cancelled") & F.col("cancellation_reason").isin("user", "partner")
         & (F.col("cancelled_at") < F.col("free_cancellation_before"))
         & (F.to_date("cancelled_at") >= lit_date(cfg.start)) & (F.to_date("cancelled_at") <= lit_date(cfg.end))
-    ).select("item_id", "order_id", "supplier_code", "cancellation_reason", "cancelled_at", "country_name")
+    ).select("item_id", "order_id", "supplier_code", "cancellation_reason", "cancelled_at")
     tk = t.tickets.filter(F.col("category").isin("Incident", "Complaint") & (F.col("compensation_sum") > 0)).select(
         F.col("id").alias("ticket_id"), "order_item_id", "losses_sum", "owner_id", "created_dt")
     j = tk.join(b, tk["order_item_id"] == b["item_id"], "inner").drop("item_id")
@@ -41,13 +41,14 @@ def cancelled_extract(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     team = owner_team_at_creation(
         t.tickets.join(j.select(F.col("ticket_id").alias("id")), "id", "left_semi"), t.agent_teams)
     j = j.join(team.select("ticket_id", "team_name", "system_name"), "ticket_id", "left")
-    same_order = t.bookings.select(F.col("item_id"), F.col("order_id").alias("_oid"), "legal_cell")
+    same_order = t.bookings.select(F.col("item_id"), F.col("order_id").alias("_oid"), "legal_cell",
+                                   F.col("supplier_code").alias("_supplier"), F.col("country_name").alias("_country"))
     j = j.join(same_order, j["order_id"] == same_order["_oid"], "inner")
     return j.select(
         "ticket_id", "item_id", "order_id",
         F.round(F.try_divide(F.col("losses_sum"), F.col("usd_in_rub")), 0).cast("decimal(30,0)").alias("losses"),
         "supplier_code", "cancellation_reason", "cancelled_at", "team_name", "system_name", "legal_cell",
-        C.booking_type(F.col("legal_cell"), F.col("supplier_code"), F.col("country_name"), cfg).alias("booking_type"),
+        C.booking_type(F.col("legal_cell"), F.col("_supplier"), F.col("_country"), cfg).alias("booking_type"),
     )
 
 

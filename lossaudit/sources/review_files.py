@@ -23,28 +23,32 @@ COHORT_SCHEMA = T.StructType([
 ])
 
 
-def read_review_files(spark: SparkSession, root: str, header_columns: list[str] | None = None) -> DataFrame:
+SHEET_COLUMNS = 64
+
+
+def read_review_files(spark: SparkSession, root: str) -> DataFrame:
     """All sheets under ``root`` as text rows shaped like the ``review_exports`` extract.
 
-    ``source_file`` is the path relative to ``root``'s parent ``exports/``
-    folder; ``row_no`` is the 1-based line within the file, taken from the
-    scan itself. Lock files (``~$...``) are never read.
+    Each sheet's first line names its columns, in any order and case; columns it lacks are NULL and unknown
+    ones are left out. ``source_file`` is the path relative to ``root``'s parent ``exports/`` folder;
+    ``row_no`` is the 1-based row below the header. Lock files (``~$...``) are never read.
     """
-    cols = header_columns or [f.name for f in SCHEMAS["review_exports"].fields
-                              if f.name not in ("source_file", "row_no")]
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in cols])
+    names = [f.name for f in SCHEMAS["review_exports"].fields if f.name not in ("source_file", "row_no")]
+    cells = [f"c{i}" for i in range(SHEET_COLUMNS)]
     # Spreadsheet exports double a quote inside a quoted cell and may break lines inside cells.
-    df = (spark.read.option("header", True).option("recursiveFileLookup", True)
-          .option("pathGlobFilter", "[!~]*.csv").option("encoding", "UTF-8").option("quote", '"')
-          .option("escape", '"').option("multiLine", True).schema(schema).csv(root))
+    df = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "[!~]*.csv")
+          .option("encoding", "UTF-8").option("quote", '"').option("escape", '"').option("multiLine", True)
+          .schema(T.StructType([T.StructField(c, T.StringType()) for c in cells])).csv(root))
     path = F.col("_metadata.file_path")
     rel = F.regexp_extract(path, r"(exports/.*)$", 1)
-    df = df.withColumn("source_file", F.when(rel == "", path).otherwise(rel))
-    df = df.withColumn("_pos", F.monotonically_increasing_id())
+    df = df.select(F.when(rel == "", path).otherwise(rel).alias("source_file"), F.array(*cells).alias("cells"),
+                   F.monotonically_increasing_id().alias("_pos"))
     # Line order within one file: monotonically increasing ids follow the scan order.
-    w = Window.partitionBy("source_file").orderBy("_pos")
-    df = df.withColumn("row_no", F.row_number().over(w).cast("int")).drop("_pos")
-    return df.select("source_file", "row_no", *cols)
+    own = Window.partitionBy("source_file")
+    header = F.transform(F.min_by("cells", "_pos").over(own), lambda c: F.lower(F.regexp_replace(c, r"^[\s\ufeff]+|\s+$", "")))
+    df = df.withColumn("header", header).withColumn("row_no", F.row_number().over(own.orderBy("_pos")) - 1)
+    return df.where("row_no > 0").select("source_file", F.col("row_no").cast("int").alias("row_no"), *(
+        F.get("cells", F.array_position("header", n).cast("int") - 1).alias(n) for n in names))
 
 
 def write_cohort(cohort: DataFrame, path: str) -> None:

@@ -54,8 +54,7 @@ def process_batch(batch: DataFrame, source: str, seen_path: str, daily_path: str
     merge_partitions(counts, daily_path, ["source"], ["source", "day"], ["n_versions"])
 
 
-def run_monitor(spark: SparkSession, folder: str, base: str, max_lag_hours: float = 24.0,
-                timeout_s: int = 1800) -> DataFrame:
+def run_monitor(spark: SparkSession, folder: str, base: str, max_lag_hours: float = 24.0) -> DataFrame:
     seen, daily = os.path.join(base, "seen"), os.path.join(base, "daily")
     for source in KEYS:
         stream = (spark.readStream.schema(SCHEMAS[source]).option("pathGlobFilter", f"{source}*.parquet")
@@ -64,7 +63,7 @@ def run_monitor(spark: SparkSession, folder: str, base: str, max_lag_hours: floa
              .foreachBatch(lambda df, _id, s=source: process_batch(df, s, seen, daily, max_lag_hours))
              .option("checkpointLocation", os.path.join(base, "checkpoint", source))
              .trigger(availableNow=True).start())
-        q.awaitTermination(timeout_s)
+        q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
     if not table_exists(spark, daily):

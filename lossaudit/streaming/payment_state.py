@@ -38,12 +38,12 @@ def upsert_batch(batch: DataFrame, state_path: str, buckets: int = BUCKETS) -> N
 
 
 def run_state_stream(spark: SparkSession, folder: str, state_path: str, checkpoint: str, glob: str = "*.parquet",
-                     files_per_batch: int | None = None, timeout_s: int = 1800) -> None:
+                     files_per_batch: int | None = None) -> None:
     """Processes every available version file, then stops (a scheduled, restartable run)."""
     q = (version_stream(spark, folder, glob, files_per_batch).writeStream
          .foreachBatch(lambda df, _id: upsert_batch(df, state_path))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination(timeout_s)
+    q.awaitTermination()
     if q.exception() is not None:
         raise RuntimeError(str(q.exception()))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -96,7 +95,6 @@ def test_week_key_keeps_the_year(spark):
               "adjusted_delta", "pending_adj_delta", "with_frozen_delta", "payout_delta"):
         ch = ch.withColumn(c, F.lit(D("1")).cast("decimal(30,2)"))
     assert ledger.weekly_rollup(ch).count() == 2
-    assert ledger.weekly_rollup(ch, compat=True).count() == 1
 
 
 @pytest.mark.parametrize("weeks,end", [(1, dt.date(2025, 10, 26)), (3, dt.date(2025, 11, 9)), (5, dt.date(2025, 11, 23))])
@@ -208,8 +206,6 @@ def test_amendments_do_not_multiply_the_summary(spark):
                                         avg_rate=D("1"))])
     r = audit.payment_summary(tickets, pv, av, fx, DEFAULT).collect()[0]
     assert r.payout == D("100") and r.losses == D("100")
-    old = audit.payment_summary(tickets, pv, av, fx, replace(DEFAULT, compat=True)).collect()[0]
-    assert old.payout == D("200")
 
 
 # ---------------------------------------------------------------- rule chain
