@@ -22,7 +22,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, label:
     key = (df.sparkSession.sparkContext.applicationId, label, tuple(sorted(df.inputFiles())), max_rows)
     small = _SIZE_CHECKS.get(key) if label else None
     if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
+        small = df.count() <= max_rows
         if label:
             _SIZE_CHECKS[key] = small
     return F.broadcast(df) if small else df
