@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from ..operators.joins import bounded_broadcast
 from .components import components
 from .tables import each_text, read_table, written
 
@@ -128,7 +129,7 @@ def prefix_pairs(unsettled: DataFrame, sets: DataFrame, percent: int) -> DataFra
     def numbers(raw: pa.Array) -> pa.Array:
         return pa.array([np.frombuffer(s.as_buffer(), np.int64) for s in raw], pa.list_(pa.int64()))
 
-    each = unsettled.join(sets, "id").select("id", "component_id", (F.octet_length("set") / 8).cast("long").alias("n"), F.explode(numbers("set")).alias("e"))
+    each = unsettled.join(sets, "id").dropDuplicates(["id"]).select("id", "component_id", (F.octet_length("set") / 8).cast("long").alias("n"), F.explode(numbers("set")).alias("e"))
     each = written(each, "unsettled")
     # A shingle of one component only links nothing new. It still takes its place in the order, rarest first.
     shared = each.groupBy("e").agg(F.count("*").alias("times"), (F.min("component_id") < F.max("component_id")).alias("links")).where("links")
@@ -169,8 +170,9 @@ def near_duplicates(
         F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b"))
     pairs = written(near.union(rays).distinct(), "pairs")
 
-    wanted = members.select("id").distinct()
-    sets = written(shingle_sets(docs.join(wanted, docs[doc_id] == wanted["id"], "left_semi"), words, doc_id, text).dropDuplicates(["id"]), "sets")
+    # With the ids broadcast where they are few enough, the texts stay where they are.
+    wanted = bounded_broadcast(written(members.select(F.col("id").alias("_id")).distinct(), "wanted"))
+    sets = written(shingle_sets(docs.join(wanted, F.col(doc_id) == F.col("_id"), "left_semi"), words, doc_id, text), "sets")
     links = written(confirmed(pairs, sets, percent), "links")
     found = components(links)
 
@@ -191,8 +193,10 @@ def near_duplicates(
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id; exact repeats of its row go too."""
     groups = near_duplicates(docs, doc_id, text)
-    dropped = groups.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated"))
+    groups = written(groups, "groups")
+    dropped = bounded_broadcast(groups.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct())
+    repeated = bounded_broadcast(
+        groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated")))
     rest = docs.join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti")
     again = rest.join(repeated, F.col(doc_id) == F.col("_repeated"), "left_semi").dropDuplicates([doc_id])
     return rest.join(repeated, F.col(doc_id) == F.col("_repeated"), "left_anti").unionByName(again)
