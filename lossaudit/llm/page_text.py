@@ -9,8 +9,9 @@ at its host's winning path. A page without that path keeps its own best containe
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -22,6 +23,7 @@ from .tables import each_text, read_table
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^=>]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^=>]*+)*+)>|<[!?/][^>]*>""", re.DOTALL)
 ATTRIBUTE = re.compile(r"""([a-zA-Z-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+TELLING = re.compile(r"class|id|role|hidden|style", re.IGNORECASE)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = {t: re.compile(rf"</{t}[\s/>]", re.IGNORECASE) for t in ("script", "style", "textarea", "title", "xmp", "iframe", "noembed")}
 BLOCKS = set(
@@ -85,7 +87,9 @@ class Page:
         return out
 
 
-def is_skipped(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+@lru_cache(maxsize=50_000)
+def is_skipped(tag: str, raw: str, in_article: bool) -> bool:
+    attributes = attributes_of(raw)
     if tag in SKIPPED_TAGS or (tag == "header" and not in_article):
         return True
     if attributes.get("role", "").lower() in SKIPPED_ROLES or attributes.get("aria-hidden") == "true":
@@ -111,9 +115,9 @@ def attributes_of(raw: str) -> dict[str, str]:
     return found | ({"hidden": ""} if re.search(r"\shidden(?=[\s/]|$)", ATTRIBUTE.sub("", raw)) else {})
 
 
-def step(tag: str, attributes: dict[str, str]) -> str:
+def step(tag: str, raw: str) -> str:
     """One level of a generalised path: the tag and its classes without numbers."""
-    classes = sorted({re.sub(r"\d+", "", c) for c in attributes.get("class", "").lower().split()} - {""})
+    classes = sorted({re.sub(r"\d+", "", c) for c in attributes_of(raw).get("class", "").lower().split()} - {""})
     return ".".join([tag, *classes])
 
 
@@ -121,7 +125,7 @@ def parse(html: str) -> Page:
     """The article text of a page, block by block, without anything that ``is_skipped``."""
     page = Page()
     stack: list[tuple[str, bool, int, bool]] = []  # tag, skipped, container, link
-    opened: Counter[str] = Counter()  # open tags, so that a search of the stack is made only where it can find one
+    opened: dict[str, int] = defaultdict(int)  # open tags, so that a search of the stack is made only where it can find one
     skipped, container, link = False, 0, False
     parts: list[str] = []
     linked, at, end = 0, 0, len(html)
@@ -136,9 +140,10 @@ def parse(html: str) -> Page:
 
     def pop_to(depth: int) -> None:
         nonlocal skipped, container, link
-        if any(t in BLOCKS for t, *_ in stack[depth:]):
-            flush()
-        opened.subtract(t for t, *_ in stack[depth:])
+        for t, *_ in stack[depth:]:
+            opened[t] -= 1
+            if parts and t in BLOCKS:
+                flush()
         del stack[depth:]
         skipped, container, link = stack[-1][1:] if stack else (False, 0, False)
 
@@ -178,14 +183,14 @@ def parse(html: str) -> Page:
                 break
             if stack[depth][0] in stays:
                 break
-        attributes = attributes_of(found[3])
+        raw = found[3] if TELLING.search(found[3]) else ""
         if tag in BLOCKS:
             flush()
-        skipped = skipped or is_skipped(tag, attributes, opened["article"] + opened["main"] > 0)
+        skipped = skipped or is_skipped(tag, raw, opened["article"] + opened["main"] > 0)
         if tag in CONTAINERS and not skipped:
             page.parents.append(container)
             above = page.paths[container].split("/")[-PATH_LEVELS + 1 :]
-            page.paths.append("/".join([*above, step(tag, attributes)]).lstrip("/"))
+            page.paths.append("/".join([*above, step(tag, raw)]).lstrip("/"))
             container = len(page.paths) - 1
         link = link or tag == "a"
         if not found[3].endswith("/") or tag in BLOCKS:
