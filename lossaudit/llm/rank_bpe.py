@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -23,6 +24,7 @@ from .token_ids import SEPARATORS, WordSplitter, lowered
 
 STORED_STRETCHES = 400_000
 NO_MERGE = 1 << 62
+pack_ids = [struct.Struct(f"<{n}I").pack for n in range(16)]
 
 
 def byte_letters() -> dict[int, str]:
@@ -64,7 +66,9 @@ class RankBpe:
     def word_ids(self, word: str) -> list[int]:
         """Ids of one word, given in the tokenizer's byte letters."""
         whole = self.vocab.get(word + self.end)
-        parts = [self.vocab[c] for c in word[:-1]] + [self.vocab[word[-1] + self.end]]
+        if whole is not None and len(word) == 1:
+            return [whole]
+        parts = [*map(self.vocab.__getitem__, word[:-1]), self.vocab[word[-1] + self.end]]
         rank_of = self.merges.get
         ranks = [rank_of(a << 32 | b, NO_MERGE) for a, b in zip(parts, parts[1:], strict=False)]
         while ranks:
@@ -84,10 +88,14 @@ class RankBpe:
 
     def stretch(self, text: str) -> bytes:
         """Ids of lower-cased text as little-endian 32-bit numbers."""
-        words = self.splitter.words(text)
-        if len(words) > 1:  # a word is a stretch too, and often known
-            return b"".join(self.stored.get(w) or self.stretch(w) for w in words)
-        return np.array(self.word_ids(as_byte_letters(words[0])), "<u4").tobytes() if words else b""
+        out = []
+        for word in self.splitter.words(text):
+            ids = self.stored.get(word)  # a word is a stretch too, and often known
+            if ids is None:
+                parts = self.word_ids(as_byte_letters(word))
+                ids = self.stored[word] = pack_ids[len(parts)](*parts) if len(parts) < len(pack_ids) else np.array(parts, "<u4").tobytes()
+            out.append(ids)
+        return out[0] if len(out) == 1 else b"".join(out)
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
@@ -109,7 +117,10 @@ class RankBpe:
 
     def decode(self, ids: list[int]) -> str:
         """The tokens joined by one space, special ones included; unknown ids are left out."""
-        return " ".join(t for t in map(self.tokens.get, ids) if t is not None)
+        try:
+            return " ".join(map(self.tokens.__getitem__, ids))
+        except KeyError:
+            return " ".join(self.tokens[i] for i in ids if i in self.tokens)
 
 
 @lru_cache(maxsize=2)
@@ -138,7 +149,10 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", decoded: str =
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([codec(tokenizer).decode(x.as_py() or []) for x in lists], pa.string())
+        texts = codec(tokenizer)
+        ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]).tolist()
+        ids = lists.flatten()  # without the ids of null lists
+        return pa.array([texts.decode(ids.slice(a, b - a).to_numpy(zero_copy_only=False).tolist()) for a, b in zip(ends, ends[1:], strict=False)], pa.string())
 
     return docs.withColumn(decoded, decode(F.col(ids)))
 
