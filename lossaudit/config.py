@@ -51,6 +51,8 @@ class Config:
 
     # Supplier and country lists of the booking type.
     cross_suppliers: tuple[str, ...] = ("GGA",)
+    # Text in a provider's supplier type that marks cross bookings.
+    cross_supplier_types: tuple[str, ...] = ("wholesale xch",)
     direct_suppliers: tuple[str, ...] = ("EXT", "REX")
     home_suppliers: tuple[str, ...] = ("EXT", "REX", "FFN", "FGV", "GFE", "GKZ", "KCF")
     home_countries: tuple[str, ...] = ("Russia", "Belarus", "Kazakhstan", "Armenia")

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .joins import restrict_to
+
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
               cols: Sequence[str] | None = None) -> DataFrame:
@@ -62,6 +64,15 @@ def current_payments(payment_versions: DataFrame) -> DataFrame:
                      cols=[c for c in payment_versions.columns if c != "payment_id"])
 
 
+def current_payments_of(payment_versions: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Current state of the payments whose latest version lies on one of ``tickets`` (column ticket_id).
+
+    Only the history of payments that were ever on such a ticket is aggregated.
+    """
+    touched = restrict_to(payment_versions, tickets, "ticket_id")
+    return restrict_to(current_payments(restrict_to(payment_versions, touched, "payment_id")), tickets, "ticket_id")
+
+
 def current_amendment(amendment_versions: DataFrame) -> DataFrame:
     """Latest undeleted amendment per ticket by (created_dt, amendment_id), with presence flags."""
     live = amendment_versions.filter(~F.coalesce(F.col("is_row_deleted"), F.lit(False)))

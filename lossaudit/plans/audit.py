@@ -22,7 +22,7 @@ from ..functions.money import join_pair_rate
 from ..functions.text import contains_any
 from ..operators.joins import asof_dim_join, bounded_broadcast, restrict_to
 from ..operators.ranking import global_row_number
-from ..operators.versions import current_amendment, current_disputes, current_payments, top_n_per_key
+from ..operators.versions import current_amendment, current_disputes, current_payments, current_payments_of, top_n_per_key
 from ..session import work_root
 from ..sources.tables import Tables
 from .rules import apply_rules
@@ -33,14 +33,19 @@ DEC8 = "decimal(38,8)"
 
 # ---------------------------------------------------------------- selection
 
-def closed_in_period(tickets: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+def is_closed_in_period(start: dt.date, end: dt.date) -> Column:
     """Hotel incidents and complaints resolved in [start, end + 1 day); status is not tested."""
-    return tickets.filter(
+    return (
         (F.col("product") == "Hotel")
         & F.col("category").isin("Incident", "Complaint")
         & (F.col("resolve_dt") >= F.to_timestamp(lit_date(start)))
         & (F.col("resolve_dt") < F.to_timestamp(F.date_add(lit_date(end), 1)))
-    ).select(F.col("id").alias("ticket_id"), "order_item_id", "category", "status", "source", "resolve_dt")
+    )
+
+
+def closed_in_period(tickets: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    return tickets.filter(is_closed_in_period(start, end)).select(
+        F.col("id").alias("ticket_id"), "order_item_id", "category", "status", "source", "resolve_dt")
 
 
 def cash_payments(payments: DataFrame, cfg: Config, active_only: bool = False) -> DataFrame:
@@ -51,28 +56,35 @@ def cash_payments(payments: DataFrame, cfg: Config, active_only: bool = False) -
     return out
 
 
-def payment_summary(tickets: DataFrame, payment_versions: DataFrame, amendment_versions: DataFrame,
-                    fx: DataFrame, cfg: Config = DEFAULT, start: dt.date | None = None,
-                    end: dt.date | None = None) -> DataFrame:
-    """USD payout, refund and losses per closed ticket with money movement or an amendment.
+def payment_amounts(current: DataFrame, fx: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Cash payments that moved money, with their USD ``payout`` or ``refund``.
 
-    Each payment converts at its edit day's rate, ``round(abs(x * rate), 2)``,
-    before summing. Amendments only qualify a ticket; they are reduced to
-    one flag per ticket first, so they never multiply the sums.
+    Each converts at its edit day's rate, ``round(abs(x * rate), 2)``; without a rate it is NULL.
     """
-    closed = closed_in_period(tickets, start or cfg.start, end or cfg.end).select("ticket_id")
-    cp = restrict_to(current_payments(payment_versions), closed, "ticket_id")
     paid = F.col("compensation_type") == "Money paid"
     recv = F.col("compensation_type") == "Money received"
-    cp = cash_payments(cp, cfg).filter((paid & (F.col("paid_sum") > 0)) | (recv & (F.col("received_sum") > 0)))
+    cp = cash_payments(current, cfg).filter((paid & (F.col("paid_sum") > 0)) | (recv & (F.col("received_sum") > 0)))
     cp = cp.withColumn("_cur", F.when(paid, F.col("paid_currency")).otherwise(F.col("received_currency")))
     cp = join_pair_rate(cp, fx, F.col("_cur"), F.to_date("modified_dt"), "USD", "usd_rate")
     amount = F.when(paid, F.col("paid_sum")).otherwise(F.col("received_sum"))
     usd = F.round(F.abs(amount * F.col("usd_rate")), 2)
-    sums = cp.groupBy("ticket_id").agg(
-        F.coalesce(F.sum(F.when(paid, usd)), F.lit(0)).alias("payout"),
-        F.coalesce(F.sum(F.when(recv, usd)), F.lit(0)).alias("refund"),
-    )
+    return cp.withColumns({"payout": F.when(paid, usd), "refund": F.when(recv, usd)})
+
+
+def payment_summary(tickets: DataFrame, payment_versions: DataFrame, amendment_versions: DataFrame,
+                    fx: DataFrame, cfg: Config = DEFAULT, start: dt.date | None = None,
+                    end: dt.date | None = None, current: DataFrame | None = None) -> DataFrame:
+    """USD payout, refund and losses per closed ticket with money movement or an amendment.
+
+    Amendments only qualify a ticket; they are reduced to one flag per
+    ticket first, so they never multiply the sums. ``current`` may pass the
+    already computed current payments of the closed tickets.
+    """
+    closed = closed_in_period(tickets, start or cfg.start, end or cfg.end).select("ticket_id")
+    if current is None:
+        current = current_payments_of(payment_versions, closed)
+    sums = payment_amounts(current, fx, cfg).groupBy("ticket_id").agg(
+        F.coalesce(F.sum("payout"), F.lit(0)).alias("payout"), F.coalesce(F.sum("refund"), F.lit(0)).alias("refund"))
     amended = restrict_to(amendment_versions, closed, "ticket_id").filter(
         ~F.coalesce(F.col("is_row_deleted"), F.lit(False))
         & (F.col("amount_buy").isNotNull() | F.col("amount_sell").isNotNull() | F.col("supplier_penalty").isNotNull())
@@ -242,7 +254,7 @@ def transit_payment(closed: DataFrame, payments: DataFrame, bookings: DataFrame,
     ``current`` may pass the already computed current payments of the tickets.
     """
     if current is None:
-        current = restrict_to(current_payments(payments), closed, "ticket_id")
+        current = current_payments_of(payments, closed)
     cp = cash_payments(current, cfg, active_only=True)
     refunds = cp.filter((F.col("compensation_type") == "Money received") & F.col("received_sum").isNotNull()).select(
         "ticket_id", F.col("received_sum").alias("_amount")).distinct()
@@ -290,7 +302,7 @@ def amendment_in_range(refund: Column, buy: Column, sell: Column, new_buy: Colum
 
 def credit_refund_rub(closed: DataFrame, payments: DataFrame, cfg: Config) -> DataFrame:
     """RUB sum of current, active credit-line refunds per ticket, at each row's own rate."""
-    cp = cash_payments(restrict_to(current_payments(payments), closed, "ticket_id"), cfg, active_only=True)
+    cp = cash_payments(current_payments_of(payments, closed), cfg, active_only=True)
     credit = F.lower(F.col("payment_method")).contains("credit line")
     return cp.filter((F.col("compensation_type") == "Money received") & credit).groupBy("ticket_id").agg(
         F.sum(F.col("received_sum") * F.col("received_currency_rate")).alias("refund_rub"))
@@ -312,26 +324,34 @@ def amendment_range_check(closed: DataFrame, payments: DataFrame, amendments: Da
 
 # ---------------------------------------------------------------- markers
 
-def audit_population(t: Tables, cfg: Config) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(closed tickets, their payment summary, the audit context of tickets with money movement)."""
-    closed = closed_in_period(t.tickets, cfg.start, cfg.end)
-    summary = payment_summary(t.tickets, t.payment_versions, t.amendment_versions, t.fx_rates, cfg)
+# What the audit needs to know of a payment.
+PAYMENT_COLUMNS = [
+    "payment_id", "ticket_id", "modified_dt", "compensation_type", "payment_type", "payment_method", "payment_party_type",
+    "paid_currency", "received_currency", "paid_sum", "received_sum", "is_active", "is_dispute", "is_business_decision",
+]
+
+
+def audit_context(t: Tables, cfg: Config, closed: DataFrame, current: DataFrame) -> DataFrame:
+    """Closed tickets with money movement: payment summary, ticket attributes and classified booking."""
+    summary = payment_summary(t.tickets, t.payment_versions, t.amendment_versions, t.fx_rates, cfg, current=current)
     b = item_rub_rate(classified_bookings(t.bookings, t.providers, cfg), t.fx_rates)
     tk = t.tickets.select(F.col("id").alias("ticket_id"), "owner_team", "type", "subtype", "cause", "cause_comment",
                           "owner_id", "created_dt")
-    ctx = (summary.join(closed, "ticket_id").join(tk, "ticket_id")
-           .join(b, F.col("order_item_id") == F.col("item_id"), "inner"))
-    return closed, summary, ctx
+    return (summary.join(closed, "ticket_id").join(tk, "ticket_id")
+            .join(b, F.col("order_item_id") == F.col("item_id"), "inner"))
 
 
 def ticket_markers(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     """Thirty flags and sums per audited ticket, the input of the rule chain.
 
-    Current payments of the closed tickets are computed once and shared by
-    the transit test and the marker aggregate.
+    Current payments of the closed tickets are written once and shared by
+    the payment summary, the transit test and the marker aggregate.
     """
-    closed, summary, ctx = audit_population(t, cfg)
-    current = restrict_to(current_payments(t.payment_versions), closed.select("ticket_id"), "ticket_id")
+    closed = closed_in_period(t.tickets, cfg.start, cfg.end)
+    work_root(closed.sparkSession)
+    current = current_payments_of(t.payment_versions.select("row_version_id", *PAYMENT_COLUMNS), closed).select(
+        *PAYMENT_COLUMNS).checkpoint(eager=True)
+    ctx = audit_context(t, cfg, closed, current)
     cp = cash_payments(current, cfg, active_only=True)
     # RUB at the order's creation-day rate, RUB itself at 1.
     cp = cp.join(ctx.select("ticket_id", F.to_date("created_at").alias("_order_day"), "segment",
@@ -439,8 +459,9 @@ def audit_extract(t: Tables, cfg: Config = DEFAULT, explain: bool = False) -> Da
     labelled first. Without it, silent branches give a NULL check.
     """
     m = apply_rules(ticket_markers(t, cfg), cfg, explain)
-    team = asof_dim_join(t.tickets.select(F.col("id").alias("ticket_id"), "owner_id", "created_dt"), "ticket_id",
-                         "owner_id", "created_dt", t.agent_teams, "agent_id", "team_start_at",
+    owners = t.tickets.filter(is_closed_in_period(cfg.start, cfg.end)).select(
+        F.col("id").alias("ticket_id"), "owner_id", "created_dt")
+    team = asof_dim_join(owners, "ticket_id", "owner_id", "created_dt", t.agent_teams, "agent_id", "team_start_at",
                          ["team_name", "system_name"], tie="team_name")
     m = m.join(team.select("ticket_id", "system_name", "team_name"), "ticket_id", "left")
     closed = closed_in_period(t.tickets, cfg.start, cfg.end)

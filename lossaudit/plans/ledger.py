@@ -434,6 +434,15 @@ def run_daily_loss_ledger(spark: SparkSession, root: str, cfg: Config = DEFAULT)
     return Ledger(Tables(spark, root), cfg).compressed()
 
 
+def run_sparse_loss_ledger(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """The loss ledger as reported: one row per new state, worked out on the days where one can begin."""
+    usd = ["payout_usd", "loss_usd", "saved_usd", "adjusted_usd", "has_dispute", "refunded_usd", "pending_usd", "rejected_usd",
+           "frozen_usd", "pending_adj_usd"]
+    d = Ledger(Tables(spark, root), cfg).compressed(sparse=True).withColumnRenamed("losses_usd", "loss_usd")
+    return d.select("ticket_id", "dt", "source", "compensation_date", *[
+        c if c == "has_dispute" else F.col(c).cast(DEC).alias(c) for c in usd], "past_grace")
+
+
 def run_loss_change_log(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     return Ledger(Tables(spark, root), cfg).changes()
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import Config
+from ..functions.text import contains_any
 from ..functions.classify import COUNTERPARTY_SOURCES
 
 Cond = Callable[[Config], Column]
@@ -39,9 +40,7 @@ def free_cancel(cfg: Config) -> Column:
 
 
 def skip_amendment_checks(cfg: Config) -> Column:
-    cross_type = F.lit(False)
-    for code in cfg.cross_suppliers:
-        cross_type = cross_type | F.lower(c("supplier_type")).contains(code.lower())
+    cross_type = contains_any(c("supplier_type"), cfg.cross_supplier_types, ignore_case=True)
     return F.lit(cfg.disable_amendment_checks) & (c("booking_type").isin("i2r", "r2i") | cross_type)
 
 

@@ -9,8 +9,10 @@ from ..config import DEFAULT, Config
 from ..functions import classify as C
 from ..functions.dates import lit_date
 from ..functions.money import join_usd_in_rub
+from ..operators.versions import current_payments_of
+from ..session import work_root
 from ..sources.tables import Tables
-from .audit import owner_team_at_creation
+from .audit import owner_team_at_creation, payment_amounts
 
 
 def first_active_payout(payment_versions: DataFrame) -> DataFrame:
@@ -20,13 +22,8 @@ def first_active_payout(payment_versions: DataFrame) -> DataFrame:
     ).groupBy("ticket_id").agg(F.min("version_created_at").alias("first_payment_dt"))
 
 
-def cancelled_extract(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
-    """Compensated incidents and complaints whose booking was cancelled free after the first payout.
-
-    One row per ticket and per order item of the same order (multi-item
-    orders repeat the ticket); the loss is in whole dollars at the first
-    payout's day.
-    """
+def cancelled_after_payout(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    """Compensated incidents and complaints whose booking was cancelled free after the first payout, one row each."""
     b = t.bookings.filter(
         (F.col("booking_status") == "cancelled") & F.col("cancellation_reason").isin("user", "partner")
         & (F.col("cancelled_at") < F.col("free_cancellation_before"))
@@ -35,8 +32,18 @@ def cancelled_extract(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     tk = t.tickets.filter(F.col("category").isin("Incident", "Complaint") & (F.col("compensation_sum") > 0)).select(
         F.col("id").alias("ticket_id"), "order_item_id", "losses_sum", "owner_id", "created_dt")
     j = tk.join(b, tk["order_item_id"] == b["item_id"], "inner").drop("item_id")
-    j = j.join(first_active_payout(t.payment_versions), "ticket_id", "inner").filter(
+    return j.join(first_active_payout(t.payment_versions), "ticket_id", "inner").filter(
         F.col("first_payment_dt") < F.col("cancelled_at"))
+
+
+def cancelled_extract(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    """Tickets of ``cancelled_after_payout`` for the team that recovers the money.
+
+    One row per ticket and per order item of the same order (multi-item
+    orders repeat the ticket); the loss is in whole dollars at the first
+    payout's day.
+    """
+    j = cancelled_after_payout(t, cfg)
     j = join_usd_in_rub(j, t.fx_rates, F.to_date("first_payment_dt"))
     team = owner_team_at_creation(
         t.tickets.join(j.select(F.col("ticket_id").alias("id")), "id", "left_semi"), t.agent_teams)
@@ -52,6 +59,25 @@ def cancelled_extract(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
+def cancelled_follow_up(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    """What has not come back yet of the money paid for bookings that were later cancelled free of charge.
+
+    Withdrawn payments are not owed. ``next_start`` is the earliest cancellation that is still pending:
+    the next run has to start there.
+    """
+    cases = cancelled_after_payout(t, cfg).select("ticket_id", F.to_date("cancelled_at").alias("cancelled_date"))
+    current = current_payments_of(t.payment_versions, cases).filter(F.col("is_active") == F.lit(True))
+    sums = payment_amounts(current, t.fx_rates, cfg).groupBy("ticket_id").agg(
+        F.sum("payout").alias("payout"), F.sum("refund").alias("refund"))
+    money = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(30,2)")
+    out = cases.join(sums, "ticket_id", "left").withColumns({"payout": money(F.col("payout")), "refund": money(F.col("refund"))})
+    out = out.withColumn("outstanding", money(F.col("payout") - F.col("refund"))).withColumn("is_pending", F.col("outstanding") > 0)
+    work_root(out.sparkSession)
+    out = out.checkpoint(eager=True)
+    next_start = out.filter("is_pending").agg(F.min("cancelled_date")).first()[0]
+    return out.withColumn("next_start", F.lit(next_start).cast("date"))
+
+
 def alternative_contract_extract(bookings: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Completed global bookings created in the period under alternative contracts, without a live parent."""
     no_parent = F.col("parent_item_id").isNull() | (F.col("parent_link_deleted") == F.lit(True))
@@ -70,5 +96,9 @@ def run_cancelled_extract(spark: SparkSession, root: str, cfg: Config = DEFAULT)
     return cancelled_extract(Tables(spark, root), cfg)
 
 
+def run_cancelled_follow_up(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    return cancelled_follow_up(Tables(spark, root), cfg)
+
+
 def run_alternative_contract_extract(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     return alternative_contract_extract(Tables(spark, root).bookings, cfg)
