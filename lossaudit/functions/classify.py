@@ -65,6 +65,14 @@ def business_unit(source: Column, seg: Column, brand: Column, cfg: Config, legac
             .otherwise("Consolidator"))
 
 
+def ticket_link(ticket_id: Column, legal_cell: Column, cfg: Config) -> Column:
+    """Link into the ticket system of the booking's perimeter; any other legal cell uses the run's own one."""
+    prefix = F.lit(cfg.prefix_for(cfg.perimeter))
+    for address, name in cfg.link_prefixes:
+        prefix = F.when(legal_cell == name, F.lit(address)).otherwise(prefix)
+    return F.concat(prefix, F.lit("tickets/"), ticket_id.cast("string"))
+
+
 def sales_channel(booking_source: Column) -> Column:
     return F.when(booking_source.isNull(), F.lit(None).cast("string")).when(
         F.lower(booking_source).contains("api"), "api").otherwise("retail")

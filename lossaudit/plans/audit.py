@@ -466,7 +466,6 @@ def audit_extract(t: Tables, cfg: Config = DEFAULT, explain: bool = False) -> Da
     m = m.join(team.select("ticket_id", "system_name", "team_name"), "ticket_id", "left")
     closed = closed_in_period(t.tickets, cfg.start, cfg.end)
     m = m.join(has_active_dispute(closed, t.dispute_versions), "ticket_id", "left")
-    prefix = cfg.prefix_for(cfg.perimeter)
     cross = F.col("supplier_code").isin(*cfg.cross_suppliers)
     out = m.select(
         F.to_date("resolve_dt").alias("resolve_date"),
@@ -485,7 +484,7 @@ def audit_extract(t: Tables, cfg: Config = DEFAULT, explain: bool = False) -> Da
         F.col("legal_cell").alias("contour"),
         F.col("booking_type").alias("type_of_booking"),
         F.when(cross, F.expr("try_cast(external_id as bigint)")).alias("external_id"),
-        F.concat(F.lit(prefix + "tickets/"), F.col("ticket_id").cast("string")).alias("ticket_link"),
+        C.ticket_link(F.col("ticket_id"), F.col("legal_cell"), cfg).alias("ticket_link"),
         "segment",
         "check_code",
         "check_message",

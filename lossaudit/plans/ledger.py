@@ -383,7 +383,7 @@ def late_closed_extract(led: Ledger, changes: DataFrame) -> DataFrame:
                          t.agent_teams, "agent_id", "team_start_at", ["team_name", "system_name"], tie="team_name")
     out = out.join(team.select("ticket_id", "team_name", "system_name"), "ticket_id", "left")
     whole = [F.round(F.col(c), 0).cast("decimal(30,0)").alias(c) for c in state]
-    link = F.concat(F.lit(cfg.prefix_for(cfg.perimeter) + "tickets/"), F.col("ticket_id").cast("string"))
+    link = C.ticket_link(F.col("ticket_id"), F.col("legal_cell"), cfg)
     return out.select(
         "ticket_id", monday(F.col("dt")).alias("week"), F.col("dt").alias("last_change_dt"), "change_no", *whole,
         F.to_date("resolve_dt").alias("resolve_date"), "category", "type", "subtype", "source", "cause", "cause_comment",

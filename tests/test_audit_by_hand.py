@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossaudit.config import DEFAULT
+from lossaudit.functions.classify import ticket_link
 from lossaudit.plans import attributes, audit, economics, loss_reviews, source_checks, watchlists
 from lossaudit.sources.tables import SCHEMAS
 
@@ -97,6 +98,12 @@ def test_audit_from_payments_to_check_code(case):
     assert r.ticket_link == "https://crm.example.test/tickets/2"
 
 
+def test_links_lead_to_the_bookings_perimeter(spark):
+    cells = spark.createDataFrame([("ru",), ("global",), (None,)], "cell string")
+    got = [r[0] for r in cells.select(ticket_link(F.lit(5), F.col("cell"), DEFAULT)).collect()]
+    assert got == ["https://crm-ru.example.test/tickets/5", "https://crm.example.test/tickets/5", "https://crm.example.test/tickets/5"]
+
+
 def test_payments_are_limited_to_the_tickets_before_the_latest_version_is_picked(case):
     current = audit.current_payments_of(case.payment_versions, case.tickets.select(F.col("id").alias("ticket_id")).filter("ticket_id = 2"))
     assert [(r.payment_id, r.paid_sum) for r in current.collect()] == [(3, 20)]
