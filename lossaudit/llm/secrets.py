@@ -120,7 +120,7 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def priced_spans(text: str, taken: list[tuple[int, int, int]], ranks: dict[str, int], least: float) -> list[tuple[int, int, int]]:
-    """Values in a credential context that cost at least 10**least guesses and overlap no span found so far."""
+    """Values in a credential context that cost at least 10**least guesses and lie in no span found so far."""
     lower = text.lower()
     if not any(w in lower for w in CONTEXT_WORDS):
         return []
@@ -129,7 +129,7 @@ def priced_spans(text: str, taken: list[tuple[int, int, int]], ranks: dict[str,
         start, end = m.span(m.lastindex)
         while start < end and text[end - 1] in ".,;:!?)":
             end -= 1
-        if end - start < MIN_LENGTH or any(a < end and start < b for a, _, b in busy):
+        if end - start < MIN_LENGTH or any(a <= start and end <= b for a, _, b in busy):
             continue
         # The first 64 letters decide: a value whose beginning is that dear can't be cheap as a whole.
         if log10_guesses(text[start : min(end, start + 64)], ranks) >= least:
