@@ -3,7 +3,12 @@
 A passage matches a template if it holds enough of the template's distinct words. The words of all
 templates are put in order of their frequency in the whole corpus, rarest first. A passage that misses at
 most m of a template's words must then hold one of its m + 1 rarest, its prefix; so only places where a
-prefix word stands are compared. Texts too short for a template are passed over, and the compared
+prefix word stands are prefix word stands are compared. Texts too short for a template are passed over, and the compared
+passage is the one that puts the prefix word where the template has it.
+
+Notices of related licences differ in a word or two, fewer than a match may miss. So a long passage
+counts for a licence only if it also holds the words that tell it from its relatives.
+ for a template are passed over, and the compared
 passage is the one that puts the prefix word where the template has it.
 
 The templates are few and fixed, so they travel with the query as literals: the join runs within each
@@ -34,6 +39,10 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
+GNU_NOTICE = ("you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+              "Free Software Foundation, either version {} of the License")
+CC_NOTICE = "licensed under a Creative Commons {} 4.0 International License"
+
 # Customary notices and opening sentences of common licences.
 TEMPLATES = [
     ("mit", "under the MIT License"),
@@ -41,10 +50,17 @@ TEMPLATES = [
             "documentation files, to deal in the Software without restriction"),
     ("apache-2", "Apache License, Version 2.0"),
     ("gpl-3", "GNU General Public License version 3"),
-    ("gpl-3", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
-              "Free Software Foundation, either version 3 of the License"),
+    ("gpl-3", GNU_NOTICE.format("General Public License", "3")),
+    ("gpl-2", "GNU General Public License version 2"),
+    ("gpl-2", GNU_NOTICE.format("General Public License", "2")),
     ("lgpl-3", "GNU Lesser General Public License version 3"),
+    ("lgpl-3", GNU_NOTICE.format("Lesser General Public License", "3")),
+    ("lgpl-2.1", "GNU Lesser General Public License version 2.1"),
+    ("lgpl-2.1", GNU_NOTICE.format("Lesser General Public License", "2.1")),
+    ("lgpl-2", "GNU Library General Public License version 2"),
+    ("lgpl-2", GNU_NOTICE.format("Library General Public License", "2")),
     ("agpl-3", "GNU Affero General Public License version 3"),
+    ("agpl-3", GNU_NOTICE.format("Affero General Public License", "3")),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
     ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -52,9 +68,39 @@ TEMPLATES = [
     ("unlicense", "This is free and unencumbered software released into the public domain"),
     ("cc-by-nc", "CC BY-NC"),
     ("cc-by-sa", "CC BY-SA"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("cc-by-nd", "CC BY-ND"),
+    ("cc-by-nc-sa", "CC BY-NC-SA"),
+    ("cc-by-nc-nd", "CC BY-NC-ND"),
+    ("cc-by", CC_NOTICE.format("Attribution")),
+    ("cc-by-nc", CC_NOTICE.format("Attribution-NonCommercial")),
+    ("cc-by-sa", CC_NOTICE.format("Attribution-ShareAlike")),
+    ("cc-by-nd", CC_NOTICE.format("Attribution-NoDerivatives")),
+    ("cc-by-nc-sa", CC_NOTICE.format("Attribution-NonCommercial-ShareAlike")),
+    ("cc-by-nc-sa", CC_NOTICE.format("Attribution-Non-Commercial-Share-Alike")),
+    ("cc-by-nc-nd", CC_NOTICE.format("Attribution-NonCommercial-NoDerivatives")),
+    ("cc-by-nc-nd", CC_NOTICE.format("Attribution-Non-Commercial-No-Derivatives")),
 ]
 
+# What the words of a long passage, joined by spaces, must hold to count for a licence that has close relatives.
+VERSION = r"\b(version|v|license) ?"
+GPL = r"(?=.*((?<!\b(lesser|library|affero) (general )?)public license|\bgpl\b))"
+BY, NC, SA, ND = r"\b(attribution|commons by)", r" (non ?commercial|nc)\b", r" (share ?alike|sa)\b", r" (no ?deriv\w*|nd)\b"
+TELLING = {
+    "gpl-3": rf"(?s)^{GPL}.*{VERSION}3\b",
+    "gpl-2": rf"(?s)^{GPL}.*{VERSION}2\b",
+    "lgpl-3": rf"(?s)^(?=.*\b(lesser|lgpl)\b).*{VERSION}3\b",
+    "lgpl-2.1": rf"(?s)^(?=.*\b(lesser|lgpl)\b).*{VERSION}2 1\b",
+    "lgpl-2": rf"(?s)^(?=.*\b(lesser|library) general\b).*{VERSION}2\b(?! 1\b)",
+    "agpl-3": rf"(?s)^(?=.*\b(affero|agpl)\b).*{VERSION}3\b",
+    "mpl-2": r"(?s)\bmozilla\b.*\b2\b",
+    "cc-by": rf"{BY}\b(?!{NC}|{SA}|{ND})",
+    "cc-by-nc": rf"{BY}{NC}(?!{SA}|{ND})",
+    "cc-by-sa": rf"{BY}{SA}",
+    "cc-by-nd": rf"{BY}{ND}",
+    "cc-by-nc-sa": rf"{BY}{NC}{SA}",
+    "cc-by-nc-nd": rf"{BY}{NC}{ND}",
+}
+
 
 def words_of(text: Column) -> Column:
     """Words in order; null counts as empty. No letter outside ASCII turns into a separator when lower-cased."""
@@ -96,7 +142,8 @@ def find_notices(
     anchors = sorted({entry[0] for entry in index} | {p.split()[-1] for p in PHRASES.values()})
     entries = F.array(*(
         F.struct(F.lit(w).alias("word"), F.lit(at).alias("at"), F.lit(label).alias("label"), F.array(*map(F.lit, distinct)).alias("distinct"),
-                 F.lit(needed).alias("needed"), F.lit(length).alias("length"))
+                 F.lit(needed).alias("needed"), F.lit(length).alias("length"),
+                 F.lit(TELLING.get(label, "") if len(distinct) > SHORT else "").alias("telling"))
         for w, at, label, distinct, needed, length in index))
     words = F.col("notices")
     some = F.arrays_overlap(words, F.array(*map(F.lit, anchors)))
@@ -106,9 +153,11 @@ def find_notices(
         slack = F.when(F.size(entry["distinct"]) > SHORT, F.floor(entry["length"] / 4)).otherwise(0).cast("int")
         start = F.greatest(place - entry["at"] - slack, F.lit(0))
         end = place - entry["at"] + entry["length"] + slack
-        shared = F.size(F.array_intersect(entry["distinct"], F.slice(words, start + 1, end - start)))
+        held = F.slice(words, start + 1, end - start)
+        shared = F.size(F.array_intersect(entry["distinct"], held))
+        told = (entry["telling"] == "") | F.regexp_like(F.array_join(held, " "), entry["telling"])
         return F.struct(start.alias("start"), entry["label"].alias("label"), (shared / F.size(entry["distinct"])).alias("share"),
-                        (shared >= entry["needed"]).alias("enough"))
+                        ((shared >= entry["needed"]) & told).alias("enough"))
 
     standing = F.filter(F.transform(words, lambda w, i: F.struct(i.alias("i"), w.alias("w"))), lambda x: x["w"].isin(*anchors))
     fitting = lambda x: F.filter(entries, lambda e: (e["word"] == x["w"]) & (F.size(words) >= e["needed"]))

@@ -43,3 +43,23 @@ def test_prefix_is_rarest_first_and_misses_nothing():
 
 def test_empty_table(spark):
     assert notices.find_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_related_licences_are_told_apart(spark):
+    gnu = ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published "
+           "by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    cc = "This work is licensed under a Creative Commons {} 4.0 International License."
+    wanted = [
+        (gnu.format("General", "3"), "gpl-3"), (gnu.format("General", "2"), "gpl-2"), (gnu.format("Lesser General", "2.1"), "lgpl-2.1"),
+        (gnu.format("Lesser General", "3"), "lgpl-3"), (gnu.format("Library General", "2"), "lgpl-2"), (gnu.format("Lesser General", "2"), "lgpl-2"),
+        (gnu.format("Affero General", "3"), "agpl-3"), ("GNU General Public License, version 2", "gpl-2"),
+        ("GNU Lesser General Public License, version 2.1", "lgpl-2.1"), (cc.format("Attribution"), "cc-by"),
+        (cc.format("Attribution-NonCommercial"), "cc-by-nc"), (cc.format("Attribution-Non Commercial"), "cc-by-nc"),
+        (cc.format("Attribution-ShareAlike"), "cc-by-sa"), (cc.format("Attribution-NoDerivatives"), "cc-by-nd"),
+        (cc.format("Attribution-NonCommercial-ShareAlike"), "cc-by-nc-sa"), (cc.format("Attribution-Non-Commercial-Share Alike"), "cc-by-nc-sa"),
+        (cc.format("Attribution-NonCommercial-NoDerivatives"), "cc-by-nc-nd"),
+        (cc.format("Attribution") + " Pictures are " + cc.format("Attribution-NonCommercial")[13:], "cc-by,cc-by-nc"),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(wanted)], "doc_id long, text string")
+    got = {r.doc_id: ",".join(sorted({m.label for m in r.notices.matches or []})) for r in notices.find_notices(docs).collect()}
+    assert [got[i] for i in range(len(wanted))] == [label for _, label in wanted]
