@@ -53,14 +53,15 @@ PATH_LEVELS = 8
 
 @dataclass
 class Page:
-    """Text blocks in page order with the container each lies in, and the containers' parents and paths."""
+    """Text blocks in page order with the container each lies in and the tag that ended it, and the containers' parents and paths."""
 
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
+    tags: list[str] = field(default_factory=list)
     parents: list[int] = field(default_factory=lambda: [-1])
     paths: list[str] = field(default_factory=lambda: [""])
 
     def best(self) -> int:
-        """The container to vote for: the fullest article or main part, else the deepest that holds most text."""
+        """The container to vote for: the fullest article or main part, else the deepest that holds most text, with its title and lead."""
         own = [0] * len(self.parents)
         for container, text, linked in self.blocks:
             own[container] += max(len(text) - 2 * linked, 0)
@@ -70,7 +71,39 @@ class Page:
         if named and own[top := max(named, key=lambda i: (own[i], -i))] >= own[0] / 2:
             return top
         at = [i for i in range(len(own)) if own[i] >= DEEPEST_SHARE * own[0]]
-        return max(at) if own[0] else 0
+        return self.with_title(max(at)) if own[0] else 0
+
+    def with_title(self, at: int) -> int:
+        """The highest ancestor that adds only article parts to a container: title, lead, captions, but no lists of links.
+
+        Text directly in the ancestor belongs to the article. Text in another container does so only under a
+        main heading; one directly below the body may be the site's name and doesn't count for that.
+        """
+        above, up = {at}, at
+        while up:
+            up = self.parents[up]
+            above.add(up)
+        joins: list[int] = []  # for each container, the innermost of these that it lies in
+        for i, parent in enumerate(self.parents):
+            joins.append(i if i in above else joins[parent])
+        headed, spoiled = len(joins), set()
+        added, linked_in = defaultdict(int), defaultdict(int)
+        for (container, text, linked), tag in zip(self.blocks, self.tags, strict=True):
+            level = joins[container]
+            if level == at:
+                continue
+            heading = tag in ("h1", "h2")
+            if heading and not re.match(r"body\b|$", self.paths[level].rpartition("/")[2]):
+                headed = min(headed, level)
+            apart = container != level and self.paths[container] != self.paths[at]
+            if (apart and level < headed) or (tag == "li" and 2 * linked > len(text)):
+                spoiled.add(level)
+            added[level] += len(text)
+            linked_in[level] += 0 if heading else linked
+        best = at
+        while at and (at := self.parents[at]) not in spoiled and 2 * linked_in[at] <= added[at]:
+            best = at if added[at] else best
+        return best
 
     def text(self, path: str | None) -> str:
         """Blocks inside containers of that path; if there are none, inside the page's own best container."""
@@ -131,10 +164,11 @@ def parse(html: str) -> Page:
     linked, at, end = 0, 0, len(html)
     last_markup = max(html.rfind(">"), html.rfind("<!--"))
 
-    def flush() -> None:
+    def flush(tag: str = "") -> None:
         nonlocal linked
         if parts and (text := " ".join("".join(parts).split())):
             page.blocks.append((container, text, min(linked, len(text))))
+            page.tags.append(tag)
         parts.clear()
         linked = 0
 
@@ -143,7 +177,7 @@ def parse(html: str) -> Page:
         for t, *_ in stack[depth:]:
             opened[t] -= 1
             if parts and t in BLOCKS:
-                flush()
+                flush(t)
         del stack[depth:]
         skipped, container, link = stack[-1][1:] if stack else (False, 0, False)
 

@@ -58,3 +58,18 @@ def test_given_pages_keep_their_article(spark):
         article = re.search(r"<article>(.*?)(</article>|$)", row.html, re.DOTALL)[1]
         want = [" ".join(page_text.unescape(re.sub(r"<br>|</?b>", " ", x)).split()) for x in re.split(r"</?(?:p|h1)>", article)]
         assert row.text.split("\n") == [x for x in want if x]
+
+
+def test_title_and_lead_around_a_long_text_stay():
+    # Pages made up for the test.
+    body, links = f"<div class=body><p>{'long text ' * 200}</p></div>", "<ul><li><a href=x>Other page</a><li><a href=y>And another</a></ul>"
+    long = ("long text " * 200).strip()
+    for html, want in [
+        (f"<body><div class=post><h1>Title</h1><p>Lead</p>{body}</div>{links}", f"Title\nLead\n{long}"),
+        (f"<body><div class=post><div class=top><h1><a href=x>Title</a></h1></div><div class=lead>Lead</div>{body}<p>End</p></div>", f"Title\nLead\n{long}\nEnd"),
+        (f"<body><h1>Title</h1><figure><figcaption>Caption</figcaption></figure>{body}", f"Title\nCaption\n{long}"),
+        (f"<body><div class=all>{links}{body}</div>", long),
+        (f"<body><div class=top><h1>Name of the site</h1></div>{body}", long),
+    ]:
+        page = page_text.parse(html)
+        assert page.text(page.paths[page.best()]) == page.text(None) == want, html[:150]
