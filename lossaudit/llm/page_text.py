@@ -46,6 +46,7 @@ SKIPPED_WORDS = set(
     "popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead comment comments respond reply "
     "replies disqus share sharing social related recommended newsletter subscribe subscription signup login search pagination pager "
     "toolbar widget widgets copyright skip disclaimer".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 OWN_PARTS = {"article", "post", "entry", "story", "content", "page"}
 DEEPEST_SHARE = 0.9
 PATH_LEVELS = 8
@@ -57,6 +58,7 @@ class Page:
 
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
     tags: list[str] = field(default_factory=list)
+    doubtful: set[int] = field(default_factory=set)
     parents: list[int] = field(default_factory=lambda: [-1])
     paths: list[str] = field(default_factory=lambda: [""])
 
@@ -113,6 +115,24 @@ class Page:
             inside = self.inside({self.best()})
         return "\n".join(text for container, text, _ in self.blocks if inside[container])
 
+    def drop_link_lists(self) -> None:
+        """Drops the doubtful containers, sections with an id like 'related', of which more than half is links."""
+        size, links = [0] * len(self.parents), [0] * len(self.parents)
+        for (container, text, linked), tag in zip(self.blocks, self.tags, strict=True):
+            if tag not in HEADINGS:
+                size[container] += len(text)
+                links[container] += linked
+        lists = set()
+        for i in range(len(size) - 1, 0, -1):
+            if i in self.doubtful and 2 * links[i] > size[i]:
+                lists.add(i)
+            else:
+                size[self.parents[i]] += size[i]
+                links[self.parents[i]] += links[i]
+        dropped = self.inside(lists)
+        kept = [i for i, (container, _, _) in enumerate(self.blocks) if not dropped[container]]
+        self.blocks, self.tags = [self.blocks[i] for i in kept], [self.tags[i] for i in kept]
+
     def inside(self, chosen: set[int]) -> list[bool]:
         out: list[bool] = []
         for i, parent in enumerate(self.parents):
@@ -131,7 +151,18 @@ def is_skipped(tag: str, raw: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "main", "article") and not re.search(r"comment|repl(y|ies)", attributes.get("class", "")):
         return False
-    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split():
+    classes = attributes.get("class", "")
+    return names_skipped(classes) or (not is_titled(tag, classes, in_article) and names_skipped(attributes.get("id", "")))
+
+
+def is_titled(tag: str, classes: str, in_article: bool) -> bool:
+    """Whether the id may come from the words of a heading, and so says nothing about the element's role."""
+    return tag in HEADINGS or (in_article and (tag in ("p", "section") or "section" in classes.lower().split()))
+
+
+def names_skipped(names: str) -> bool:
+    """Whether one of these classes or ids begins or ends with a word for what is no article text."""
+    for name in names.lower().split():
         first, *rest = re.split(r"[-_]+", name)
         last = rest[-1] if rest else first
         if first in ("with", "has", "no") or (last == "header" and first in OWN_PARTS):
@@ -220,12 +251,15 @@ def parse(html: str) -> Page:
         raw = found[3] if TELLING.search(found[3]) else ""
         if tag in BLOCKS:
             flush()
-        skipped = skipped or is_skipped(tag, raw, opened["article"] + opened["main"] > 0)
+        in_article = opened["article"] + opened["main"] > 0
+        skipped = skipped or is_skipped(tag, raw, in_article)
         if tag in CONTAINERS and not skipped:
             page.parents.append(container)
             above = page.paths[container].split("/")[-PATH_LEVELS + 1 :]
             page.paths.append("/".join([*above, step(tag, raw)]).lstrip("/"))
             container = len(page.paths) - 1
+            if in_article and tag in ("section", "div") and "id" in raw.lower() and names_skipped(attributes_of(raw).get("id", "")):
+                page.doubtful.add(container)
         link = link or tag == "a"
         if not found[3].endswith("/") or tag in BLOCKS:
             stack.append((tag, skipped, container, link))
@@ -236,6 +270,8 @@ def parse(html: str) -> Page:
             closing = RAW[tag].search(html, at)
             at = closing.start() if closing else end
     flush()
+    if page.doubtful:
+        page.drop_link_lists()
     return page
 
 

@@ -73,3 +73,12 @@ def test_title_and_lead_around_a_long_text_stay():
     ]:
         page = page_text.parse(html)
         assert page.text(page.paths[page.best()]) == page.text(None) == want, html[:150]
+
+
+def test_ids_made_from_headings_keep_their_text():
+    # A page made up for the test.
+    html = ("<body><article><h2 id='related-work'>Related work</h2><p id='skip-lists'>Skip lists</p><section id='search-trees'><h2>Search trees</h2>"
+            "<p>Text with <a href=x>a link</a></p><section id='more-related'><a href=x>Other page</a></section></section><div class='section level2' id='how-to-login'>Login</div>"
+            "<section id='related'><h2>Related</h2><ul><li><a href=x>Other page</a></ul></section><section class='comments'>no</section>"
+            "<div id='comments'>no</div><h2 class='ad'>no</h2></article>")
+    assert page_text.parse(html).text(None) == "Related work\nSkip lists\nSearch trees\nText with a link\nLogin"
