@@ -68,13 +68,17 @@ def brute_force(value: str) -> float:
     return math.log10(max(size, 10))
 
 
-def log10_guesses(value: str, ranks: dict[str, int]) -> float:
+def log10_guesses(value: str, ranks: dict[str, int], enough: float = math.inf) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` takes.
 
     The cost of a segmentation is the product of its segments' guesses; each further segment also costs
-    a factor of 10 for guessing where it starts. Runs of brute force count as one segment.
+    a factor of 10 for guessing where it starts. Runs of brute force count as one segment. A value that
+    repeats one part throughout costs at most that part and the number of times. Once no way on can stay
+    below ``enough``, some number from there up is returned.
     """
     n, lower, letter = len(value), value.lower(), brute_force(value)
+    period = (value + value).find(value, 1)
+    repeated = log10_guesses(value[:period], ranks, enough) + math.log10(n / period) if 0 < period < n else math.inf
     plain = lower.translate(LEET)
     best, brute = [0.0] + [math.inf] * n, [0.0] + [math.inf] * n
     for end in range(1, n + 1):
@@ -85,7 +89,10 @@ def log10_guesses(value: str, ranks: dict[str, int]) -> float:
             cost = segment_cost(value[start:end], lower[start:end], plain[start:end], ranks)
             if cost is not None:
                 best[end] = min(best[end], best[start] + cost + (start > 0))
-    return best[n]
+        # Every way on starts from one of these.
+        if (least := min(best[max(0, end - MAX_SEGMENT + 1) : end + 1])) >= enough:
+            return min(least, repeated)
+    return min(best[n], repeated)
 
 
 def segment_cost(raw: str, lower: str, plain: str, ranks: dict[str, int]) -> float | None:
@@ -131,8 +138,7 @@ def priced_spans(text: str, taken: list[tuple[int, int, int]], ranks: dict[str,
             end -= 1
         if end - start < MIN_LENGTH or any(a <= start and end <= b for a, _, b in busy):
             continue
-        # The first 64 letters decide: a value whose beginning is that dear can't be cheap as a whole.
-        if log10_guesses(text[start : min(end, start + 64)], ranks) >= least:
+        if log10_guesses(text[start:end], ranks, least) >= least:
             found.append((start, 3, end))
     return found
 
