@@ -191,15 +191,22 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id; exact repeats of its row go too."""
-    groups = near_duplicates(docs, doc_id, text)
-    groups = written(groups, "groups")
+    """One document of each group of near duplicates, the one with the smallest id; exact repeats of its row go too.
+
+    Different texts under one doc_id are different documents and come after all others in the order of ids.
+    """
+    texts = docs.groupBy(F.col(doc_id).alias("_shared")).agg(F.min(F.xxhash64(text)).alias("lo"), F.max(F.xxhash64(text)).alias("hi"))
+    shared = bounded_broadcast(written(texts.where("_shared is not null and lo < hi").select("_shared"), "shared-ids"))
+    own = F.xxhash64(doc_id, text).bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
+    keyed = docs.join(shared, F.col(doc_id) == F.col("_shared"), "left").withColumn(
+        "_key", F.when(F.col("_shared").isNotNull(), own).otherwise(F.col(doc_id).cast("long"))).drop("_shared")
+    groups = written(near_duplicates(keyed, "_key", text), "groups")
     dropped = bounded_broadcast(groups.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct())
     repeated = bounded_broadcast(
         groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated")))
-    rest = docs.join(dropped, F.col(doc_id) == F.col("_dropped"), "left_anti")
-    again = rest.join(repeated, F.col(doc_id) == F.col("_repeated"), "left_semi").dropDuplicates([doc_id])
-    return rest.join(repeated, F.col(doc_id) == F.col("_repeated"), "left_anti").unionByName(again)
+    rest = keyed.join(dropped, F.col("_key") == F.col("_dropped"), "left_anti")
+    again = rest.join(repeated, F.col("_key") == F.col("_repeated"), "left_semi").dropDuplicates(["_key"])
+    return rest.join(repeated, F.col("_key") == F.col("_repeated"), "left_anti").unionByName(again).drop("_key")
 
 
 def run_circulant_minhash(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,12 @@ def test_repeated_null_and_no_rows(spark):
     assert minhash.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    rows = [(1, "a b c d e f"), (2, "g h i j k l"), (2, "m n o p q r"), (2, "m n o p q r"), (2, "A b c d e f"), (3, "s t u v w x")]
+    kept = minhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [rows[0], rows[1], rows[2], rows[5]]
+
+
 def test_components_equal_union_find(spark):
     r = random.Random(3)
     links = [(i, i + 1) for i in range(100, 140)] + [(500, i) for i in range(300, 400)] + [(r.randrange(1000, 1200), r.randrange(1000, 1200)) for _ in range(90)]
