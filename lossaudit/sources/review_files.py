@@ -23,7 +23,15 @@ COHORT_SCHEMA = T.StructType([
 ])
 
 
-SHEET_COLUMNS = 64
+# The first record of a sheet, line breaks inside quoted cells included.
+HEADER_RECORD = r'^\s*+[^"\r\n]*+(?:"[^"]*+"[^"\r\n]*+)*+[^\r\n]*+'
+
+
+def sheet_width(spark: SparkSession, root: str) -> int:
+    """Columns of the widest sheet under ``root``; commas inside quoted names may make it more, never less."""
+    sheets = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "[!~]*.csv").text(root, wholetext=True)
+    commas = F.length(F.regexp_replace(F.regexp_extract("value", HEADER_RECORD, 0), "[^,]+", ""))
+    return (sheets.agg(F.max(commas)).first()[0] or 0) + 1
 
 
 def read_review_files(spark: SparkSession, root: str) -> DataFrame:
@@ -34,7 +42,7 @@ def read_review_files(spark: SparkSession, root: str) -> DataFrame:
     ``row_no`` is the 1-based row below the header. Lock files (``~$...``) are never read.
     """
     names = [f.name for f in SCHEMAS["review_exports"].fields if f.name not in ("source_file", "row_no")]
-    cells = [f"c{i}" for i in range(SHEET_COLUMNS)]
+    cells = [f"c{i}" for i in range(sheet_width(spark, root))]
     # Spreadsheet exports double a quote inside a quoted cell and may break lines inside cells.
     df = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "[!~]*.csv")
           .option("encoding", "UTF-8").option("quote", '"').option("escape", '"').option("multiLine", True)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lossaudit.plans import cohort
 from lossaudit.sources.review_files import publish_dataset, read_cohort, read_review_files, write_cohort
+from lossaudit.sources.tables import SCHEMAS
 
 HEADER = "ticket_id,state_date,resolve_date,ticket_link,ticket_link_formula,log,com,comm,dop_check,min_weekly_change_counter"
 
@@ -53,3 +54,11 @@ def test_publish_replaces_the_dataset(spark):
     publish_dataset(spark.range(3).withColumn("v", F.lit(1)), path)
     publish_dataset(spark.range(2).withColumn("v", F.lit(2)), path)
     assert spark.read.parquet(path).agg(F.count("*"), F.max("v")).collect()[0] == (2, 2)
+
+
+def test_known_columns_of_a_wide_sheet_are_read(spark, tmp_path):
+    names = [f.name for f in SCHEMAS["review_exports"].fields if f.name not in ("source_file", "row_no")]
+    (tmp_path / "wide.csv").write_text(",".join([*(f"x{i}" for i in range(70)), '"two\nlines"', *names]) + "\n" + ",".join("-" * 71) + "," + ",".join(names) + "\n")
+    (tmp_path / "narrow.csv").write_text(f"{names[0]}\n1\n")
+    narrow, wide = read_review_files(spark, str(tmp_path)).orderBy("source_file").collect()
+    assert [wide[n] for n in names] == names and narrow[names[0]] == "1"
