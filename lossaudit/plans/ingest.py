@@ -66,7 +66,7 @@ def ingest_payment_versions(spark: SparkSession, extract: str, tickets: DataFram
         merged = spark.read.parquet(history).join(touched, "modified_date", "left_semi").select(
             *clean.columns).unionByName(clean).distinct()
     merged = merged.checkpoint(eager=True)
-    (merged.repartition("modified_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("modified_date")
+    (merged.hint("rebalance", "modified_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("modified_date")
      .parquet(history))
     q = quarantined.checkpoint(eager=True)
     if table_exists(spark, quarantine):
@@ -120,7 +120,7 @@ def payment_summary_daily_increment(t: Tables, out: str, first_day: dt.date, las
         resolved = t.tickets.select(F.col("id").alias("ticket_id"), F.to_date("resolve_dt").alias("resolve_date"))
         part = s.join(resolved, "ticket_id").where(F.col("resolve_date").isin(chunk)).select(
             "ticket_id", "resolve_date", "payout", "refund", "losses")
-        (part.repartition("resolve_date").write.partitionBy("resolve_date")
+        (part.hint("rebalance", "resolve_date").write.partitionBy("resolve_date")
          .parquet(os.path.join(table, f"run={run}")))
         spark.createDataFrame([(d, no, run) for d in chunk], DAYS_DONE).coalesce(1).write.mode("append").parquet(progress)
         days = days[len(chunk):]

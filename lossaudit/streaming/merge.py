@@ -45,5 +45,5 @@ def merge_partitions(batch: DataFrame, path: str, partition_cols: Sequence[str],
         merged = old.unionByName(batch)
     best = latest_by(merged, list(keys), list(order), cols=[c for c in cols if c not in keys]).select(*cols)
     best = best.checkpoint(eager=True)
-    (best.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (best.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*parts).parquet(path))

@@ -12,6 +12,7 @@ from lossaudit.operators.versions import current_payments
 from lossaudit.plans import ingest
 from lossaudit.sources.tables import SCHEMAS, Tables, load_table
 from lossaudit.streaming import late_versions, payment_state
+from lossaudit.streaming.merge import merge_partitions
 
 from .compare import normalise
 from .conftest import sf_dir
@@ -94,3 +95,18 @@ def test_daily_increment_resume_and_rerun(spark):
     assert whole == resumed and len(whole) > 0
     rerun = rows_of(ingest.payment_summary_daily_increment(t, b, first, last, chunk_days=30, resume=False))
     assert rerun == whole
+
+
+def test_a_day_with_most_rows_is_written_by_several_tasks(spark, tmp_path):
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = spark.range(200_000).selectExpr("id", "if(id % 10 = 0, id % 7, 0) as day", "1 as version")
+        merge_partitions(rows, str(tmp_path / "table"), ["day"], ["id"], ["version"])
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(list((tmp_path / "table" / "day=0").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "table")).count() == 200_000
