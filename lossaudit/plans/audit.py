@@ -190,12 +190,14 @@ def linked_tickets(tickets: DataFrame, category: str | None = None) -> DataFrame
 
 
 def no_dispute_flag(closed: DataFrame, tickets: DataFrame, comments: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """True when every linked bug report with comments says no dispute should be opened.
+    """True when every live linked bug report with comments says no dispute should be opened.
 
-    Reports are counted per order item (with comments, and marked), and a
-    ticket subtracts itself, so no ticket pairs are formed.
+    Terminated reports count for nothing. Reports are counted per order item
+    (with comments, and marked), and a ticket subtracts itself, so no ticket
+    pairs are formed.
     """
-    reports = tickets.filter(F.col("category") == "Bug report").select(
+    live = F.coalesce(F.col("status") != "Terminated", F.lit(True))
+    reports = tickets.filter((F.col("category") == "Bug report") & live).select(
         F.col("id").alias("report_id"), F.col("order_item_id").alias("_item"))
     recent = recent_distinct_comments(restrict_to(comments, reports.withColumnRenamed("report_id", "ticket_id"),
                                                   "ticket_id"), 3)
@@ -300,26 +302,28 @@ def amendment_in_range(refund: Column, buy: Column, sell: Column, new_buy: Colum
     return with_margin | plain
 
 
-def credit_refund_rub(closed: DataFrame, payments: DataFrame, cfg: Config) -> DataFrame:
-    """RUB sum of current, active credit-line refunds per ticket, at each row's own rate."""
+def credit_refund_rub(closed: DataFrame, payments: DataFrame, bookings: DataFrame, fx: DataFrame, cfg: Config) -> DataFrame:
+    """RUB sum of current, active credit-line refunds per ticket, at the rates of the day its order item was created."""
     cp = cash_payments(current_payments_of(payments, closed), cfg, active_only=True)
     credit = F.lower(F.col("payment_method")).contains("credit line")
-    return cp.filter((F.col("compensation_type") == "Money received") & credit).groupBy("ticket_id").agg(
-        F.sum(F.col("received_sum") * F.col("received_currency_rate")).alias("refund_rub"))
+    cp = cp.filter((F.col("compensation_type") == "Money received") & (F.col("payment_type") == "Refund") & credit)
+    day = closed.select("ticket_id", "order_item_id").join(
+        bookings.select(F.col("item_id").alias("order_item_id"), F.to_date("created_at").alias("_order_day")), "order_item_id")
+    cp = join_pair_rate(cp.join(day.select("ticket_id", "_order_day"), "ticket_id"), fx, F.col("received_currency"),
+                        F.col("_order_day"), "RUB", "recv_rate", one_for_same=True)
+    return cp.groupBy("ticket_id").agg(F.sum(F.col("received_sum") * F.col("recv_rate")).alias("refund_rub"))
 
 
 def amendment_range_check(closed: DataFrame, payments: DataFrame, amendments: DataFrame, bookings: DataFrame,
-                          fx: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    ca = current_amendment(amendments).select("ticket_id", "amount_buy")
-    c = closed.select("ticket_id", "order_item_id").join(ca, "ticket_id", "inner")
-    b = item_rub_rate(bookings.select("item_id", "currency_code", "created_at", "original_amount_buy",
-                                      "original_amount_sell"), fx)
-    c = c.join(b, F.col("order_item_id") == F.col("item_id"), "left")
-    c = c.join(credit_refund_rub(closed, payments, cfg), "ticket_id", "left")
-    refund = F.coalesce(F.col("refund_rub"), F.lit(0))
-    buy = F.col("original_amount_buy") * F.col("rub_rate")
-    sell = F.col("original_amount_sell") * F.col("rub_rate")
-    return c.select("ticket_id", amendment_in_range(refund, buy, sell, F.col("amount_buy"), cfg).alias("in_range"))
+                          providers: DataFrame, fx: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Whether each amended ticket's refund matches its amended buy price; NULL where an amount is unknown."""
+    amended = current_amendment(amendments).select("ticket_id")
+    c = closed.select("ticket_id", "order_item_id").join(amended, "ticket_id", "left_semi")
+    c = c.join(ticket_amounts_rub(closed, bookings, amendments, providers, fx, cfg), "ticket_id", "left")
+    c = c.join(credit_refund_rub(closed, payments, bookings, fx, cfg), "ticket_id", "left")
+    in_range = amendment_in_range(F.coalesce(F.col("refund_rub"), F.lit(0)), F.col("original_buy_rub"), F.col("original_sell_rub"),
+                                  F.col("new_buy_rub"), cfg)
+    return c.select("ticket_id", in_range.alias("in_range"))
 
 
 # ---------------------------------------------------------------- markers
@@ -584,7 +588,7 @@ def run_owner_team_at_creation(spark: SparkSession, root: str, cfg: Config = DEF
 def run_amendment_range_check(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     t = Tables(spark, root)
     return amendment_range_check(closed_in_period(t.tickets, cfg.start, cfg.end), t.payment_versions,
-                                 t.amendment_versions, t.bookings, t.fx_rates, cfg)
+                                 t.amendment_versions, t.bookings, t.providers, t.fx_rates, cfg)
 
 
 def run_ticket_amounts_rub(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:

@@ -9,7 +9,7 @@ marked as (
       or contains(lower(body), 'no dispute needed') or contains(lower(body), 'our own mistake')
       or contains(lower(body), 'не выставлять претензию') or contains(lower(body), 'без претензии к поставщику')
       or contains(lower(body), 'ошибка на нашей стороне') or contains(lower(body), 'no dispute')) as marked
-  from recent r join tickets t on t.id = r.ticket_id and t.category = 'Bug report'
+  from recent r join tickets t on t.id = r.ticket_id and t.category = 'Bug report' and t.status <> 'Terminated'
   group by r.ticket_id
 ),
 per as (

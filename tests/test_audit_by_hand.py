@@ -111,6 +111,38 @@ def test_payments_are_limited_to_the_tickets_before_the_latest_version_is_picked
     assert plan.index("Aggregate [payment_id") < plan.rindex("Join LeftSemi")
 
 
+def test_terminated_reports_neither_mark_nor_prevent(spark):
+    report = lambda i, item, **more: ticket(i, order_item_id=item, category="Bug report", resolve_dt=None) | more
+    comment = lambda i, body: dict(comment_id=i, ticket_id=i, created_dt=EDITED, body=body, is_active=True)
+    t = tables(spark, tickets=[
+        ticket(1), ticket(2), ticket(3),
+        report(91, 11, status="Terminated"),  # ticket 1: the only report is dead
+        report(92, 12), report(93, 12, status="Terminated"),  # ticket 2: the live one is marked, the dead one isn't
+        report(94, 13), report(95, 13),  # ticket 3: one of two isn't marked
+    ], ticket_comments=[comment(91, "no dispute"), comment(92, "No Dispute needed"), comment(93, "ask them"), comment(94, "no dispute"), comment(95, "ask them")])
+    closed = audit.closed_in_period(t.tickets, DEFAULT.start, DEFAULT.end)
+    got = {r.ticket_id: r.no_dispute for r in audit.no_dispute_flag(closed, t.tickets, t.ticket_comments).collect()}
+    assert got == {1: False, 2: True, 3: False}
+
+
+def test_refund_is_compared_with_the_amended_price_in_roubles(spark):
+    # Buy 900, sell 1000, refund 500, in dollars at 50 roubles on the day of the order and at 70 on the day of the refund.
+    sold = dict(original_amount_buy=D(900), original_amount_sell=D(1000))
+    refund = lambda i, **more: payment(i, i, "Money received", 500, payment_method="Credit line", received_currency_rate=D(70)) | more
+    amended = lambda i, **more: dict(amendment_id=i, ticket_id=i, order_item_id=10 + i, created_dt=EDITED) | more
+    t = tables(
+        spark, fx_rates=[rate(SOLD, "RUB", 50), rate(EDITED, "RUB", 70)], tickets=[ticket(i) for i in range(1, 8)],
+        providers=[dict(id=1, code="ABC", name="a", kind="TPP"), dict(id=2, code="EXT", name="b", kind="Direct")],
+        bookings=[booking(i, **sold) for i in (1, 2, 3, 4, 6)] + [booking(5, supplier_code="EXT", **sold)],
+        payment_versions=[refund(1), refund(2), refund(3), refund(4), refund(5), refund(6, payment_type="Deposit"), refund(7)],
+        amendment_versions=[amended(1, amount_buy=D(450)), amended(2, amount_buy=D(600)), amended(3), amended(4, supplier_penalty=D(450)),
+                            amended(5, supplier_penalty=D(450)), amended(6, amount_buy=D(450)), amended(7, amount_buy=D(450))])
+    closed = audit.closed_in_period(t.tickets, DEFAULT.start, DEFAULT.end)
+    found = audit.amendment_range_check(closed, t.payment_versions, t.amendment_versions, t.bookings, t.providers, t.fx_rates)
+    # 4: a third party's penalty stands for the new price, 5: a hotel's doesn't; 6: no refund; 7: no booking.
+    assert {r.ticket_id: r.in_range for r in found.collect()} == {1: True, 2: False, 3: None, 4: True, 5: None, 6: False, 7: None}
+
+
 def test_third_tier_holds_the_other_alerts(spark):
     rows = [(1, D(600), None), (2, D(-60), None), (3, D(10), "2.3"), (4, D(100), "1.5"), (5, D(20), None)]
     extract = spark.createDataFrame(rows, "ticket_id long, losses decimal(30,2), check_code string").selectExpr(
