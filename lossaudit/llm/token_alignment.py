@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from .tables import read_table, rows, tokenizer_file, written
 BLOCK_DOCS, BLOCK_PAIRS = 4096, 4_000_000
 PLANE_BYTES = BLOCK_DOCS // 8
 SLICE_CHARS = 1_000_000
+STORED_STRETCHES = 400_000
+STRETCH_ENDS = re.compile(r"(?<=\S)(?= )")
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
@@ -53,8 +57,18 @@ class Side:
         return b"".join(map(self.tokens.__getitem__, ids)) == raw
 
 
+def run_places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places starts[0], starts[0] + 1, ... of runs of these sizes, one run after the other."""
+    until = np.cumsum(sizes)
+    return np.arange(until[-1] if len(until) else 0) + np.repeat(starts - until + sizes, sizes)
+
+
 class Aligner:
-    """A byte-level tokenizer (a) and one of word pieces (b), the latter putting a space before each text."""
+    """A byte-level tokenizer (a) and one of word pieces (b), the latter putting a space before each text.
+
+    Both always cut between a visible character and a space. So a text is a row of stretches, each from one
+    such cut to the next, and every distinct stretch is aligned once and its links are stored.
+    """
 
     def __init__(self, a_file: str, b_file: str):
         self.a_model = Tokenizer.from_file(a_file)
@@ -65,36 +79,72 @@ class Aligner:
             added = {t["id"]: t["content"].encode() for t in json.load(f)["added_tokens"]}
         vocabulary = {i: t for t, i in self.a_model.get_vocab().items()}
         a = [added.get(i) or bytes(letters[c] for c in vocabulary.get(i, "")) for i in range(max(vocabulary) + 1)]
-        pieces = [(i, self.b_model.id_to_piece(i)) for i in range(self.b_model.get_piece_size())]
-        b = [bytes([int(p[3:5], 16)]) if self.b_model.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
+        pieces = [self.b_model.id_to_piece(i) for i in range(self.b_model.get_piece_size())]
+        if any(re.search("[^▁]▁", p) for p in pieces):
+            raise ValueError(f"{b_file} has pieces that reach over a space")
+        b = [bytes([int(p[3:5], 16)]) if self.b_model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.a, self.b = Side(a, "|"), Side(b, ";")
+        self.space = [self.b_model.piece_to_id("▁")]  # what a single space at the end of a text becomes
+        self.forget()
+
+    def forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.groups: list[str] = []  # of each stretch
+        self.counts, self.links = np.empty((0, len(COUNTS)), np.int64), np.empty(0, np.int64)
+        self.starts = np.empty(0, np.int64)  # of each stretch's links
 
     def align(self, texts: list[str]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
         """Counts and group digest of each text; and for each link the number of its text, and its ids as a << 24 | b."""
-        found: list[tuple] = [(0, 0, 0, 0, "")] * len(texts)
-        a_ids = [e.ids for e in self.a_model.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        b_ids = self.b_model.encode(texts, num_threads=1)
-        raw = [(" " + t).encode() for t in texts]
-        spelled = [i for i, t in enumerate(texts) if t and self.a.spells(a_ids[i], raw[i]) and self.b.spells(b_ids[i], raw[i])]
-        if not spelled:
-            return found, np.empty(0, np.int64), np.empty(0, np.int64)
-        a, b = (np.concatenate([np.array(ids[i], np.int64) for i in spelled]) for ids in (a_ids, b_ids))
-        a_ends, b_ends = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
-        text_ends = np.cumsum([len(raw[i]) for i in spelled])
-        # Between two neighbouring ends of any kind lies one token of each side, and all overlaps are found so.
-        ends = np.union1d(a_ends, b_ends)
-        of_text = np.searchsorted(text_ends, ends)
-        links = a[np.searchsorted(a_ends, ends)] << 24 | b[np.searchsorted(b_ends, ends)]
-        groups = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        shown = self.shown(a, b, a_ends, b_ends, groups)
-        n = len(spelled)
-        per_text = [np.bincount(np.searchsorted(text_ends, x), minlength=n).tolist() for x in (a_ends, b_ends, groups, ends)]
-        at = 0
-        for i, n_a, n_b, n_groups, n_links in zip(spelled, *per_text, strict=True):
-            digest = hashlib.sha256("".join(shown[at : at + n_a + n_b])[:-1].encode()).hexdigest()
-            found[i] = (n_a, n_b, n_groups, n_links, digest)
-            at += n_a + n_b
-        return found, np.array(spelled)[of_text], links
+        if len(self.numbers) > STORED_STRETCHES:
+            self.forget()
+        cut = [STRETCH_ENDS.split(" " + t) if t else [] for t in texts]
+        self.learn([s for s in dict.fromkeys(chain.from_iterable(cut)) if s not in self.numbers])
+        found: list[tuple] = []
+        each = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(cut)), np.int64)
+        until = np.cumsum([len(c) for c in cut])
+        sums = np.concatenate([np.zeros((1, len(COUNTS)), np.int64), np.cumsum(self.counts[each], axis=0)])
+        misspelled = np.concatenate([[0], np.cumsum(self.counts[each, 0] == 0)])
+        kept, at = np.ones(len(each), bool), 0
+        for end in until.tolist():
+            if end == at or misspelled[end] > misspelled[at]:
+                kept[at:end] = False
+                found.append((0, 0, 0, 0, ""))
+            else:
+                shown = "".join(map(self.groups.__getitem__, each[at:end].tolist()))[:-1]
+                found.append((*(sums[end] - sums[at]).tolist(), hashlib.sha256(shown.encode()).hexdigest()))
+            at = end
+        some = each[kept]
+        sizes = self.counts[some, 3]
+        of_text = np.repeat(np.arange(len(texts)), np.diff(until, prepend=0))[kept]
+        return found, np.repeat(of_text, sizes), self.links[run_places(self.starts[some], sizes)]
+
+    def learn(self, new: list[str]) -> None:
+        """Aligns new stretches, each beginning with a space; one that a side spells differently gets no tokens."""
+        raw = [s.encode() for s in new]
+        a_ids = [e.ids for e in self.a_model.encode_batch_fast(new, add_special_tokens=False)] if new else []
+        b_ids = [ids or self.space for ids in self.b_model.encode([s[1:] for s in new], num_threads=1)]
+        spelled = [i for i in range(len(new)) if self.a.spells(a_ids[i], raw[i]) and self.b.spells(b_ids[i], raw[i])]
+        counts, groups = np.zeros((len(new), len(COUNTS)), np.int64), [""] * len(new)
+        links = np.empty(0, np.int64)
+        if spelled:
+            a, b = (np.fromiter(chain.from_iterable(ids[i] for i in spelled), np.int64) for ids in (a_ids, b_ids))
+            a_ends, b_ends = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
+            text_ends = np.cumsum([len(raw[i]) for i in spelled])
+            # Between two neighbouring ends of any kind lies one token of each side, and all overlaps are found so.
+            ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+            common = ends[1:][ends[1:] == ends[:-1]]
+            ends = ends[np.diff(ends, prepend=0) > 0]
+            links = a[np.searchsorted(a_ends, ends)] << 24 | b[np.searchsorted(b_ends, ends)]
+            for k, x in enumerate((a_ends, b_ends, common, ends)):
+                counts[spelled, k] = np.diff(np.searchsorted(x, text_ends, side="right"), prepend=0)
+            shown, at = self.shown(a, b, a_ends, b_ends, common), 0
+            for i, n in zip(spelled, counts[spelled, :2].sum(axis=1).tolist(), strict=True):
+                groups[i] = "".join(shown[at : at + n])
+                at += n
+        self.numbers |= zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True)
+        self.groups += groups
+        self.starts = np.concatenate([self.starts, len(self.links) + np.cumsum(counts[:, 3]) - counts[:, 3]])
+        self.counts, self.links = np.concatenate([self.counts, counts]), np.concatenate([self.links, links])
 
     def shown(self, a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, groups: np.ndarray) -> list[str]:
         """All ids as text with their marks, group by group, those of a before those of b."""
