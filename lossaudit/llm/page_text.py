@@ -8,6 +8,7 @@ at its host's winning path. A page without that path keeps its own best containe
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import each_text, read_table
+from ..operators.joins import bounded_broadcast
+from .tables import each_text, read_table, written
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^=>]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^=>]*+)*+)>|<[!?/][^>]*>""", re.DOTALL)
@@ -38,18 +40,27 @@ P_STAYS = {"td", "th", "table", "caption", "button", "object", "body", "html"}
 
 # What is no article text: by tag, by role, and by the words of a class or id.
 SKIPPED_TAGS = set(
-    "head script style noscript template nav footer aside form button select option textarea iframe svg math object canvas audio video "
-    "dialog menu title xmp noembed datalist".split())
-SKIPPED_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog menu menubar toolbar form".split())
-SKIPPED_WORDS = set(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices "
-    "popup modal overlay nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead comment comments respond reply "
-    "replies disqus share sharing social related recommended newsletter subscribe subscription signup login search pagination pager "
-    "toolbar widget widgets copyright skip disclaimer".split())
+    "head script style noscript template nav footer aside button select option textarea iframe svg annotation annotation-xml object canvas "
+    "audio video dialog menu title xmp noembed datalist".split())
+SKIPPED_ROLES = set("navigation banner contentinfo complementary search dialog alertdialog menu menubar toolbar".split())
+# Elements named so never hold the article, however long they are.
+READERS_WORDS = set("ad ads advert adverts advertisement advertising comment comments respond reply replies disqus".split())
+SKIPPED_WORDS = READERS_WORDS | set(
+    "sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices popup modal overlay nav navbar navigation menu "
+    "breadcrumb breadcrumbs sidebar footer header masthead share sharing social related recommended newsletter subscribe subscription "
+    "signup login search pagination pager toolbar widget widgets copyright skip disclaimer".split())
+# Words that say nothing about what an element holds. With any other word, a name like 'search-algorithm' may be the article's own.
+NEUTRAL_WORDS = set(
+    "a above area articles aside bar below block blocks body bottom box btn button buttons center code col column container content desktop "
+    "element entries entry feed field fixed form frame group head holder icon icons in inner input item items layer left line link links "
+    "list lists main message mobile module my news outer page pages panel placeholder post posts primary region reader right row secondary "
+    "section sections side site slot social stories sub text the thread title to toggle top unit user users view wrap wrapper zone".split())
+# An element that holds so much of a page's text is no menu or notice, whatever its name.
+MOST_TEXT = 0.75
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 OWN_PARTS = {"article", "post", "entry", "story", "content", "page"}
 DEEPEST_SHARE = 0.9
-PATH_LEVELS = 8
+PATH_CHARS = 400
 
 
 @dataclass
@@ -59,6 +70,7 @@ class Page:
     blocks: list[tuple[int, str, int]] = field(default_factory=list)
     tags: list[str] = field(default_factory=list)
     doubtful: set[int] = field(default_factory=set)
+    unlikely: set[int] = field(default_factory=set)
     parents: list[int] = field(default_factory=lambda: [-1])
     paths: list[str] = field(default_factory=lambda: [""])
 
@@ -115,6 +127,29 @@ class Page:
             inside = self.inside({self.best()})
         return "\n".join(text for container, text, _ in self.blocks if inside[container])
 
+    def drop_unlikely(self) -> None:
+        """Drops forms, menus, notices and the like, but not one that the whole article lies in.
+
+        That one holds most of the text in article and main elements. A page without these must have most of
+        its text there, and not as links.
+        """
+        named = self.inside({i for i, p in enumerate(self.paths) if re.match(r"(article|main)\b", p.rpartition("/")[2])})
+        size, links, main = ([0] * len(self.parents) for _ in range(3))
+        for container, text, linked in self.blocks:
+            size[container] += len(text)
+            links[container] += linked
+            main[container] += len(text) * named[container]
+        for i in range(len(size) - 1, 0, -1):
+            for each in (size, links, main):
+                each[self.parents[i]] += each[i]
+        holds = lambda i: 2 * main[i] > main[0] if main[0] else size[i] >= MOST_TEXT * size[0] and 2 * links[i] <= size[i]
+        self.drop({i for i in self.unlikely if not holds(i)})
+
+    def drop(self, containers: set[int]) -> None:
+        dropped = self.inside(containers)
+        kept = [i for i, (container, _, _) in enumerate(self.blocks) if not dropped[container]]
+        self.blocks, self.tags = [self.blocks[i] for i in kept], [self.tags[i] for i in kept]
+
     def drop_link_lists(self) -> None:
         """Drops the doubtful containers, sections with an id like 'related', of which more than half is links."""
         size, links = [0] * len(self.parents), [0] * len(self.parents)
@@ -129,9 +164,7 @@ class Page:
             else:
                 size[self.parents[i]] += size[i]
                 links[self.parents[i]] += links[i]
-        dropped = self.inside(lists)
-        kept = [i for i, (container, _, _) in enumerate(self.blocks) if not dropped[container]]
-        self.blocks, self.tags = [self.blocks[i] for i in kept], [self.tags[i] for i in kept]
+        self.drop(lists)
 
     def inside(self, chosen: set[int]) -> list[bool]:
         out: list[bool] = []
@@ -140,19 +173,28 @@ class Page:
         return out
 
 
+KEPT, LINK_LIST, UNLIKELY, SKIPPED = range(4)
+
+
 @lru_cache(maxsize=50_000)
-def is_skipped(tag: str, raw: str, in_article: bool) -> bool:
+def judged(tag: str, raw: str, in_article: bool) -> int:
+    """What an element's tag and attributes say: ``SKIPPED`` whatever it holds, ``UNLIKELY`` unless the article lies in it,
+    ``LINK_LIST`` if most of it is links, or ``KEPT``."""
     attributes = attributes_of(raw)
     if tag in SKIPPED_TAGS or (tag == "header" and not in_article):
-        return True
+        return SKIPPED
     if attributes.get("role", "").lower() in SKIPPED_ROLES or attributes.get("aria-hidden") == "true":
-        return True
+        return SKIPPED
     if "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")):
-        return True
-    if tag in ("html", "body", "main", "article") and not re.search(r"comment|repl(y|ies)", attributes.get("class", "")):
-        return False
+        return SKIPPED
     classes = attributes.get("class", "")
-    return names_skipped(classes) or (not is_titled(tag, classes, in_article) and names_skipped(attributes.get("id", "")))
+    if tag in ("html", "body", "main", "article") and not re.search(r"comment|repl(y|ies)", classes):
+        return KEPT
+    by_class, by_id = judged_names(classes), judged_names(attributes.get("id", ""))
+    if by_id > LINK_LIST and is_titled(tag, classes, in_article):
+        by_id = LINK_LIST
+    found = max(by_class, by_id, UNLIKELY if tag == "form" or attributes.get("role", "").lower() == "form" else KEPT)
+    return SKIPPED if found == UNLIKELY and tag not in BLOCKS else found
 
 
 def is_titled(tag: str, classes: str, in_article: bool) -> bool:
@@ -160,16 +202,17 @@ def is_titled(tag: str, classes: str, in_article: bool) -> bool:
     return tag in HEADINGS or (in_article and (tag in ("p", "section") or "section" in classes.lower().split()))
 
 
-def names_skipped(names: str) -> bool:
-    """Whether one of these classes or ids begins or ends with a word for what is no article text."""
+def judged_names(names: str) -> int:
+    """The strictest judgement on one of these classes or ids, by the words it begins and ends with."""
+    found = KEPT
     for name in names.lower().split():
-        first, *rest = re.split(r"[-_]+", name)
-        last = rest[-1] if rest else first
-        if first in ("with", "has", "no") or (last == "header" and first in OWN_PARTS):
+        first, *rest = words = re.split(r"[-_]+", name)
+        last = words[-1]
+        if first in ("with", "has", "no") or (last == "header" and first in OWN_PARTS) or not {first, last} & SKIPPED_WORDS:
             continue
-        if first in SKIPPED_WORDS or last in SKIPPED_WORDS:
-            return True
-    return False
+        plain = all(w in SKIPPED_WORDS or w in NEUTRAL_WORDS or not w.isalpha() for w in words)
+        found = max(found, LINK_LIST if not plain else SKIPPED if {first, last} & READERS_WORDS else UNLIKELY)
+    return found
 
 
 def attributes_of(raw: str) -> dict[str, str]:
@@ -185,8 +228,15 @@ def step(tag: str, raw: str) -> str:
     return ".".join([tag, *classes])
 
 
+def path_below(above: str, last: str) -> str:
+    """The path one level down; where it gets long, a digest stands for the levels above."""
+    if len(above) > PATH_CHARS:
+        above = hashlib.md5(above.encode()).hexdigest()
+    return f"{above}/{last}".lstrip("/")
+
+
 def parse(html: str) -> Page:
-    """The article text of a page, block by block, without anything that ``is_skipped``."""
+    """The article text of a page, block by block, without what is ``judged`` to be something else."""
     page = Page()
     stack: list[tuple[str, bool, int, bool]] = []  # tag, skipped, container, link
     opened: dict[str, int] = defaultdict(int)  # open tags, so that a search of the stack is made only where it can find one
@@ -252,13 +302,15 @@ def parse(html: str) -> Page:
         if tag in BLOCKS:
             flush()
         in_article = opened["article"] + opened["main"] > 0
-        skipped = skipped or is_skipped(tag, raw, in_article)
-        if tag in CONTAINERS and not skipped:
+        judgement = judged(tag, raw, in_article)
+        skipped = skipped or judgement == SKIPPED
+        if not skipped and (tag in CONTAINERS or (judgement and tag in BLOCKS)):
             page.parents.append(container)
-            above = page.paths[container].split("/")[-PATH_LEVELS + 1 :]
-            page.paths.append("/".join([*above, step(tag, raw)]).lstrip("/"))
+            page.paths.append(path_below(page.paths[container], step(tag, raw)))
             container = len(page.paths) - 1
-            if in_article and tag in ("section", "div") and "id" in raw.lower() and names_skipped(attributes_of(raw).get("id", "")):
+            if judgement == UNLIKELY:
+                page.unlikely.add(container)
+            elif judgement == LINK_LIST:
                 page.doubtful.add(container)
         link = link or tag == "a"
         if not found[3].endswith("/") or tag in BLOCKS:
@@ -270,6 +322,8 @@ def parse(html: str) -> Page:
             closing = RAW[tag].search(html, at)
             at = closing.start() if closing else end
     flush()
+    if page.unlikely:
+        page.drop_unlikely()
     if page.doubtful:
         page.drop_link_lists()
     return page
@@ -305,7 +359,9 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", text: s
         return pa.array([parse(t).text(p) for t, p in each], pa.string())
 
     rows = pages.select(F.struct("*").alias("page"), host_of(F.col(url)).alias("host"), F.col(html).cast("string").alias("source"))
-    found = rows.join(host_paths(pages, url, html), "host", "left").select("page", extract("source", "path").alias("found"))
+    # One short row for each host; where these are few enough to be broadcast, the pages stay where they are.
+    paths = bounded_broadcast(written(host_paths(pages, url, html), "host-paths"))
+    found = rows.join(paths, "host", "left").select("page", extract("source", "path").alias("found"))
     kept = [F.col("page")[c].alias(c) for c in pages.columns if c != text]
     return found.select(*kept, F.col("found").alias(text))
 

@@ -82,3 +82,33 @@ def test_ids_made_from_headings_keep_their_text():
             "<section id='related'><h2>Related</h2><ul><li><a href=x>Other page</a></ul></section><section class='comments'>no</section>"
             "<div id='comments'>no</div><h2 class='ad'>no</h2></article>")
     assert page_text.parse(html).text(None) == "Related work\nSkip lists\nSearch trees\nText with a link\nLogin"
+
+
+def test_no_name_or_form_hides_an_article():
+    # Pages made up for the test.
+    long, menu = "A long text about many things. " * 20, "<ul class='nav-menu'><li><a href=x>Home</a><li><a href=y>More</a></ul>"
+    article, want = f"<h1>Title</h1><p>{long}</p>", f"Title\n{long.strip()}"
+    form = "<form class='newsletter'>Your name <input><button>Send</button></form>"
+    for wrapper in ("form id='aspnetForm'", "div class='nav-closed'", "div class='sidebar-right-layout'", "div class='overlay-container'", "div id='search-page'"):
+        tag = wrapper.split()[0]
+        for inner in (f"<article>{article}{form}</article>", f"<div class='text'>{article}</div>{form}", f"<main><form><article>{article}</article></form></main>"):
+            page = page_text.parse(f"<body><{wrapper}>{menu}{inner}<div class='cookie-notice'>We use cookies</div></{tag}></body>")
+            assert page.text(page.paths[page.best()]) == page.text(None) == want, (wrapper, inner[:60])
+    parts = "<p class='search-algorithm'>Binary search</p><div class='recommended-dosage'>Two a day</div><p>Since <math><mi>a</mi><mo>=</mo><mi>b</mi></math> holds</p>"
+    assert page_text.parse(f"<article>{parts}<div class='related-posts'>no</div></article>").text(None) == "Binary search\nTwo a day\nSince a=b holds"
+
+
+def test_long_menus_and_comments_still_go():
+    # Pages made up for the test: what surrounds the article is longer than the article.
+    other = "Somebody wrote this here. " * 50
+    for name in ("comments", "comment-list", "ad-slot"):
+        assert page_text.parse(f"<div class='post'><p>Short text</p></div><div class='{name}'>{other}</div>").text(None) == "Short text"
+    for name in ("sidebar", "site-footer", "related-posts"):
+        assert page_text.parse(f"<article><p>Short text</p></article><div class='{name}'><article>{other}</article></div>".replace(
+            "<article>Some", "<div>Some")).text(None) == "Short text"
+
+
+def test_deep_containers_keep_paths_of_their_own():
+    deep = "".join(f"<div class='level{'x' * i}'>" for i in range(30))
+    page = page_text.parse(f"<div class='a'>{deep}<p>one</p>{'</div>' * 31}<div class='b'>{deep}<p>two</p>")
+    assert len(set(page.paths)) == len(page.paths) and max(map(len, page.paths)) < 600
