@@ -1,15 +1,14 @@
 """Licence notices in whole texts, found by an exact set-similarity join with licence templates.
 
-A passage matches a template if it holds enough of the template's distinct words. The words of all
-templates are put in order of their frequency in the whole corpus, rarest first. A passage that misses at
-most m of a template's words must then hold one of its m + 1 rarest, its prefix; so only places where a
-prefix word stands are prefix word stands are compared. Texts too short for a template are passed over, and the compared
-passage is the one that puts the prefix word where the template has it.
+A text block is any run of as many words as a template has, and half as many again for a long template,
+so that words may be added or changed. It matches if it holds enough of the template's distinct words; all
+blocks that do so are found. For that, the words of all templates are put in order of their frequency in
+the whole corpus, rarest first. A block that misses at most m of a template's words must hold one of its
+m + 1 rarest, its prefix. So blocks are compared only around prefix words, in texts that are long enough,
+and only if the words around could make up a match at all.
 
-Notices of related licences differ in a word or two, fewer than a match may miss. So a long passage
-counts for a licence only if it also holds the words that tell it from its relatives.
- for a template are passed over, and the compared
-passage is the one that puts the prefix word where the template has it.
+Notices of related licences differ in a word or two, fewer than a match may miss. So a block of a long
+template counts for a licence only if it also holds the words that tell it from its relatives.
 
 The templates are few and fixed, so they travel with the query as literals: the join runs within each
 document's row, moves no text between machines, and uses Spark's own functions only.
@@ -117,14 +116,19 @@ def word_counts(texts: DataFrame, vocabulary: Sequence[str]) -> dict[str, int]:
     return {r["word"]: r["count"] for r in each.groupBy("word").count().collect()}
 
 
+def block_length(words: Sequence[str]) -> int:
+    """Words of a text block that is compared with this template."""
+    return len(words) + (len(words) // 2 if len(set(words)) > SHORT else 0)
+
+
 def template_index(counts: dict[str, int], templates: Sequence[tuple[str, str]], threshold: float) -> list[tuple]:
-    """(prefix word, its place in the template, label, distinct words, words needed, length) for each prefix word."""
+    """(prefix word, label, distinct words, words needed, length of a block) for each prefix word."""
     index = []
     for label, text in templates:
         words = template_words(text)
         distinct = sorted(set(words), key=lambda w: (counts.get(w, 0), w))
         needed = len(distinct) if len(distinct) <= SHORT else math.ceil(threshold * len(distinct) - 1e-9)
-        index += [(w, words.index(w), label, distinct, needed, len(words)) for w in distinct[: len(distinct) - needed + 1]]
+        index += [(w, label, distinct, needed, block_length(words)) for w in distinct[: len(distinct) - needed + 1]]
     return index
 
 
@@ -141,27 +145,30 @@ def find_notices(
     index = template_index(word_counts(texts.select(F.col("notices").alias("words")), vocabulary), templates, threshold)
     anchors = sorted({entry[0] for entry in index} | {p.split()[-1] for p in PHRASES.values()})
     entries = F.array(*(
-        F.struct(F.lit(w).alias("word"), F.lit(at).alias("at"), F.lit(label).alias("label"), F.array(*map(F.lit, distinct)).alias("distinct"),
-                 F.lit(needed).alias("needed"), F.lit(length).alias("length"),
-                 F.lit(TELLING.get(label, "") if len(distinct) > SHORT else "").alias("telling"))
-        for w, at, label, distinct, needed, length in index))
+        F.struct(F.lit(w).alias("word"), F.lit(label).alias("label"), F.array(*map(F.lit, distinct)).alias("distinct"), F.lit(needed).alias("needed"),
+                 F.lit(length).alias("length"), F.lit(TELLING.get(label, "") if len(distinct) > SHORT else "").alias("telling"))
+        for w, label, distinct, needed, length in index))
     words = F.col("notices")
     some = F.arrays_overlap(words, F.array(*map(F.lit, anchors)))
 
-    def passage(place: Column, entry: Column) -> Column:
-        """Start, label and share of the passage under the template; under long ones, a quarter longer on both sides."""
-        slack = F.when(F.size(entry["distinct"]) > SHORT, F.floor(entry["length"] / 4)).otherwise(0).cast("int")
-        start = F.greatest(place - entry["at"] - slack, F.lit(0))
-        end = place - entry["at"] + entry["length"] + slack
-        held = F.slice(words, start + 1, end - start)
-        shared = F.size(F.array_intersect(entry["distinct"], held))
-        told = (entry["telling"] == "") | F.regexp_like(F.array_join(held, " "), entry["telling"])
-        return F.struct(start.alias("start"), entry["label"].alias("label"), (shared / F.size(entry["distinct"])).alias("share"),
-                        ((shared >= entry["needed"]) & told).alias("enough"))
+    def shared(entry: Column, start: Column, length: Column) -> Column:
+        return F.size(F.array_intersect(entry["distinct"], F.slice(words, start + 1, length)))
+
+    def enough(entry: Column, start: Column) -> Column:
+        held = F.array_join(F.slice(words, start + 1, entry["length"]), " ")
+        return (shared(entry, start, entry["length"]) >= entry["needed"]) & ((entry["telling"] == "") | F.regexp_like(held, entry["telling"]))
+
+    def best_block(place: Column, entry: Column) -> Column:
+        """Start, label and share of the best matching block that the prefix word lies in, the first of equals; else a null start."""
+        first = F.greatest(place - entry["length"] + 1, F.lit(0))
+        around = shared(entry, first, place + entry["length"] - first)
+        starts = F.when(around >= entry["needed"], F.filter(F.sequence(first, place), lambda s: enough(entry, s)))
+        best = F.array_max(F.transform(starts, lambda s: F.struct(shared(entry, s, entry["length"]).alias("shared"), (-s).alias("before"))))
+        return F.struct((-best["before"]).alias("start"), entry["label"].alias("label"), (best["shared"] / F.size(entry["distinct"])).alias("share"))
 
     standing = F.filter(F.transform(words, lambda w, i: F.struct(i.alias("i"), w.alias("w"))), lambda x: x["w"].isin(*anchors))
     fitting = lambda x: F.filter(entries, lambda e: (e["word"] == x["w"]) & (F.size(words) >= e["needed"]))
-    matches = F.filter(F.flatten(F.transform(F.col("standing"), lambda x: F.transform(fitting(x), lambda e: passage(x["i"], e)))), lambda m: m["enough"])
+    matches = F.filter(F.flatten(F.transform(F.col("standing"), lambda x: F.transform(fitting(x), lambda e: best_block(x["i"], e)))), lambda m: m["start"].isNotNull())
 
     def phrase_places(label: str, phrase: str) -> Column:
         """A phrase stands where its last word does and the others come before it."""
@@ -183,7 +190,7 @@ def run_license_notices(spark: SparkSession, folder: str) -> DataFrame:
     found = find_notices(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "notices")
     places = F.coalesce("notices.places", F.array().cast("array<struct<start:int,label:string>>"))
     starts, base = F.transform(places, lambda p: p["start"].cast("long")), F.transform(places, lambda p: p["label"])
-    matches = F.coalesce("notices.matches", F.array().cast("array<struct<start:int,label:string,share:double,enough:boolean>>"))
+    matches = F.coalesce("notices.matches", F.array().cast("array<struct<start:int,label:string,share:double>>"))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return found.select(
         "doc_id", F.col("notices.n_words").cast("long").alias("n_words"), F.size(places).cast("long").alias("n_base"),

@@ -1,7 +1,10 @@
 """Licence notices against a plain search of every passage."""
 
+import random
 import re
 
+import regex
+
 from lossaudit.llm import license_notices as notices
 
 MIT = notices.TEMPLATES[1][1]
@@ -18,7 +21,7 @@ def plain_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text)
 
 
-def test_phrases_and_templates_equal_a_plain_search(spark):
+def test_phrases_equal_a_plain_search(spark):
     docs = spark.createDataFrame([(i, t, "old") for i, t in enumerate(TEXTS)], "doc_id long, text string, notices string")
     got = {r.doc_id: r for r in notices.find_notices(docs).collect()}
     for i, text in enumerate(TEXTS):
@@ -33,10 +36,43 @@ def test_phrases_and_templates_equal_a_plain_search(spark):
     assert labels[10:] == [[], [], [], [], ["mit"]]
 
 
+def test_templates_equal_a_plain_search_of_all_blocks(spark):
+    r = random.Random(4)
+    gnu, isc = notices.GNU_NOTICE.format("General Public License", "3"), dict(reversed(notices.TEMPLATES))["isc"]
+    texts = []
+    for source in (MIT, gnu, isc, "under the MIT License", notices.CC_NOTICE.format("Attribution-ShareAlike")) * 12:
+        words = source.split()
+        for _ in range(r.randrange(0, 16)):  # words added, dropped and moved
+            at = r.randrange(len(words))
+            if r.random() < 0.6:
+                words.insert(at, r.choice(["also", "here", "software", "2", "or"]))
+            elif len(words) > 3:
+                words.insert(r.randrange(len(words)), words.pop(at))
+        texts.append(" ".join(["Some words before."] * r.randrange(0, 9) + words + ["and after"] * r.randrange(0, 9)))
+    texts.append("Permission is hereby granted, free of charge, to any person obtaining a copy of this software (which we wrote in our own spare time, "
+                 "over many years) and associated documentation files, to deal in the Software without restriction")
+
+    def plain(text):
+        words, found = plain_words(text), set()
+        for label, template in notices.TEMPLATES:
+            own = notices.template_words(template)
+            needed = len(set(own)) if len(set(own)) <= notices.SHORT else 0.85 * len(set(own)) - 1e-9
+            told = regex.compile(notices.TELLING.get(label, "") if len(set(own)) > notices.SHORT else "")
+            blocks = (words[i : i + notices.block_length(own)] for i in range(len(words)))
+            if any(len(set(own) & set(b)) >= needed and told.search(" ".join(b)) for b in blocks):
+                found.add(label)
+        return found
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: {m.label for m in r.notices.matches or []} for r in notices.find_notices(docs).collect()}
+    want = [plain(t) for t in texts]
+    assert [got[i] for i in range(len(texts))] == want and want[-1] == {"mit"} and 10 < sum(not w for w in want) + 10 < len(want)
+
+
 def test_prefix_is_rarest_first_and_misses_nothing():
     counts = {"permission": 5, "deal": 1, "restriction": 2}
     entries = notices.template_index(counts, [("mit", MIT)], 0.85)
-    distinct, needed = entries[0][3], entries[0][4]
+    distinct, needed = entries[0][2], entries[0][3]
     assert [counts.get(w, 0) for w in distinct] == sorted(counts.get(w, 0) for w in distinct)
     assert len(entries) == len(distinct) - needed + 1
 
