@@ -152,6 +152,8 @@ def near_duplicates(
     one. A text without words, or null, has no shingles and links with nothing. Rows of equal doc_id are
     one document to the links and each get a row; a null doc_id links with nothing and is kept.
     """
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    doc_id, text = "doc_id", "text"
     prints = written(fingerprints(docs, words, doc_id, text), "fingerprints")
     classes = prints.where("same is not null and doc_id is not null").groupBy("same").agg(
         F.min(F.struct("doc_id", "n_shingles", "bands")).alias("c")).select("same", "c.*")
@@ -195,18 +197,19 @@ def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Different texts under one doc_id are different documents and come after all others in the order of ids.
     """
-    texts = docs.groupBy(F.col(doc_id).alias("_shared")).agg(F.min(F.xxhash64(text)).alias("lo"), F.max(F.xxhash64(text)).alias("hi"))
-    shared = bounded_broadcast(written(texts.where("_shared is not null and lo < hi").select("_shared"), "shared-ids"))
-    own = F.xxhash64(doc_id, text).bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
-    keyed = docs.join(shared, F.col(doc_id) == F.col("_shared"), "left").withColumn(
-        "_key", F.when(F.col("_shared").isNotNull(), own).otherwise(F.col(doc_id).cast("long"))).drop("_shared")
-    groups = written(near_duplicates(keyed, "_key", text), "groups")
-    dropped = bounded_broadcast(groups.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.col(doc_id).alias("given"), F.col(text).alias("text"))
+    texts = rows.groupBy(F.col("given").alias("shared")).agg(F.min(F.xxhash64("text")).alias("lo"), F.max(F.xxhash64("text")).alias("hi"))
+    shared = bounded_broadcast(written(texts.where("shared is not null and lo < hi").select("shared"), "shared-ids"))
+    own = F.xxhash64("given", "text").bitwiseOR(F.lit(1 << 62)).bitwiseAND(F.lit((1 << 63) - 1))
+    keyed = rows.join(shared, F.col("given") == F.col("shared"), "left").select(
+        "row", "text", F.when(F.col("shared").isNotNull(), own).otherwise(F.col("given").cast("long")).alias("key"))
+    groups = written(near_duplicates(keyed, "key", "text"), "groups")
+    dropped = bounded_broadcast(groups.where("not kept").select(F.col("doc_id").alias("dropped")).distinct())
     repeated = bounded_broadcast(
-        groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated")))
-    rest = keyed.join(dropped, F.col("_key") == F.col("_dropped"), "left_anti")
-    again = rest.join(repeated, F.col("_key") == F.col("_repeated"), "left_semi").dropDuplicates(["_key"])
-    return rest.join(repeated, F.col("_key") == F.col("_repeated"), "left_anti").unionByName(again).drop("_key")
+        groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("repeated")))
+    rest = keyed.join(dropped, F.col("key") == F.col("dropped"), "left_anti")
+    again = rest.join(repeated, F.col("key") == F.col("repeated"), "left_semi").dropDuplicates(["key"])
+    return rest.join(repeated, F.col("key") == F.col("repeated"), "left_anti").unionByName(again).select("row.*")
 
 
 def run_circulant_minhash(spark: SparkSession, folder: str) -> DataFrame:

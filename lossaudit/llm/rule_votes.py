@@ -141,9 +141,9 @@ def base_failed() -> Column:
 
 
 def keep_good(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:
-    """The documents that pass the two fixed limits and are good with probability ``least`` or more."""
-    voted = written(add_votes(docs, text), "rule-votes")
-    return voted.where(~base_failed() & (posterior(voted) >= least)).select(docs.columns)
+    """The documents that pass the two fixed limits and are good with probability ``least`` or more, with their own columns."""
+    voted = written(add_votes(docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))).drop("text"), "rule-votes")
+    return voted.where(~base_failed() & (posterior(voted) >= least)).select("row.*")
 
 
 def run_rule_votes(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,8 +126,23 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def is_word(part: str, ranks: dict[str, int]) -> bool:
+    """A word or two joined ones, or some letters too short to tell."""
+    part = part.lower()
+    return len(part) < 3 or part in ranks or any(part[:i] in ranks and part[i:] in ranks for i in range(3, len(part) - 2))
+
+
+def is_code(value: str, ranks: dict[str, int]) -> bool:
+    """Whether an unquoted value is a call, an item, an attribute or a path: plain words between dots, slashes and brackets."""
+    name, *more = re.split(r"[\[({]", value, maxsplit=1)
+    parts = [p for p in re.split(r"[./\\~$]+", name) if p]
+    if not parts or (len(parts) < 2 and not more):
+        return False
+    return all(w.isalpha() and is_word(w, ranks) for p in parts for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+|[^A-Za-z_-]+", p))
+
+
 def priced_spans(text: str, taken: list[tuple[int, int, int]], ranks: dict[str, int], least: float) -> list[tuple[int, int, int]]:
-    """Values in a credential context that cost at least 10**least guesses and lie in no span found so far."""
+    """Values in a credential context that cost at least 10**least guesses, are no code and lie in no span found so far."""
     lower = text.lower()
     if not any(w in lower for w in CONTEXT_WORDS):
         return []
@@ -138,6 +153,8 @@ def priced_spans(text: str, taken: list[tuple[int, int, int]], ranks: dict[str,
             end -= 1
         if end - start < MIN_LENGTH or any(a <= start and end <= b for a, _, b in busy):
             continue
+        if m.lastindex == 3 and is_code(text[start:end], ranks):
+            continue
         if log10_guesses(text[start:end], ranks, least) >= least:
             found.append((start, 3, end))
     return found
@@ -164,13 +181,16 @@ def find_secrets(docs: DataFrame, tokenizer: str, text: str = "text", spans: str
 
 
 def redact_secrets(docs: DataFrame, tokenizer: str, text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """Replaces every secret in ``text`` by ``mark``; overlapping spans become one mark. Null stays null."""
+    """Replaces every secret in ``text`` by ``mark``; overlapping spans become one mark. Null stays null.
+
+    Assigned values that are code, such as ``token = settings.api.token``, stay.
+    """
 
     @F.arrow_udf("string")
     def redact(texts: pa.Array) -> pa.Array:
         ranks, out = word_ranks(tokenizer), []
         for t in each_text(texts):
-            base = base_spans(t)
+            base = [(a, k, b) for a, k, b in base_spans(t) if k or not is_code(re.split("[:=]", t[a:b], maxsplit=1)[1].strip(), ranks)]
             merged: list[list[int]] = []
             for a, _, b in sorted(base + priced_spans(t, base, ranks, MIN_LOG10_GUESSES)):
                 if merged and a < merged[-1][1]:

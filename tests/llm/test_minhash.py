@@ -83,3 +83,12 @@ def test_components_equal_union_find(spark):
     got = components(spark.createDataFrame([*links, (7, 7), (8, None)], "a long, b long")).collect()
     linked = {i for a, b in links if a != b for i in (a, b)}
     assert {x.id: x.component_id for x in got} == groups(linked, [x for x in links if x[0] != x[1]]) and len(got) == len(linked)
+
+
+def test_columns_of_any_name_come_through(spark):
+    names = ["_id", "_key", "key", "row", "given", "shared", "kept", "component_id", "same"]
+    rows = [(1, "one and the same text", *names), (2, "one and the same text", *names), (2, "another text", *names), (3, None, *names)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    kept = minhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2, 3]
+    assert {tuple(r)[2:] for r in kept.collect()} == {tuple(names)} and minhash.near_duplicates(docs).count() == 4

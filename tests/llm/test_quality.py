@@ -43,7 +43,7 @@ def test_votes_part_clean_from_spoilt(spark):
     docs = sample(spark)
     kept = rule_votes.keep_good(docs)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.select("doc_id").collect()} == set(range(300))
+    assert {r.doc_id for r in kept.select("doc_id").collect()} == set(range(300)) and {r.rules for r in kept.collect()} == {"own"}
     assert rule_votes.keep_good(docs.limit(0)).count() == 0
 
 
