@@ -120,26 +120,6 @@ class Config:
         ("https://crm.example.test/", "global"),
     )
 
-    # Complaint attribution: ordered (type, subtype or None for any, source or None,
-    # causes, result). 'Customer' becomes Guest for guest brands, else Partner.
-    complaint_rules: tuple[tuple[str, str | None, str | None, tuple[str, ...], str], ...] = (
-        ("Service", "Request", "Client processes", ("Other", "Guest no-show"), "Customer"),
-        ("Service", "Request", "OPS Support", ("Other", "Delay in confirmation", "Payment failure"), "Workflow"),
-        ("Service", "Request", "3rd parties", ("Other", "Delay in confirmation"), "Customer"),
-        ("Service", "Incident", "Client processes", ("Other", "Guest no-show"), "Customer"),
-        ("Service", "Incident", "Client processes", ("Wrong room type", "Hotel closed", "Overbooking"), "TPP"),
-        ("Service", "Incident", "OPS Support", ("Other", "Delay in confirmation", "Payment failure"), "Workflow"),
-        ("Service", "Incident", "3rd parties", ("Delay in confirmation",), "TPP"),
-        ("Service", "Incident", "3rd parties", ("Other",), "Customer"),
-        ("Service", "Client service", "Client processes", ("Other",), "Customer"),
-        ("Service", "Client service", "OPS Support", ("Other", "Delay in confirmation"), "Workflow"),
-        ("Service", "Client service", "3rd parties", ("Other",), "Customer"),
-        ("Product", None, None, ("Other", "Rate changed"), "Customer"),
-        ("Product", None, None, ("Guest no-show",), "Guest"),
-        ("Product", None, None, ("API-integration", "Incorrect booking data", "Duplicate booking"), "Product"),
-        ("Product", None, None, ("Payment failure", "Autocancel"), "Supply"),
-    )
-
     # Review economics.
     bucket_edges: tuple[float, ...] = (
         (-1000.0, -100.0, 0.0) + tuple(float(x) for x in range(100, 1001, 100)) + (1500.0, 5000.0)

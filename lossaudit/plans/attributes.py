@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Config
 from ..functions import classify as C
 from ..functions.dates import lit_date
+from ..operators.joins import bounded_broadcast
 from ..sources.tables import Tables
 
 
@@ -26,30 +27,31 @@ def responsible_party(tickets: DataFrame, bookings: DataFrame, cfg: Config = DEF
                                         cfg).alias("responsible_party"))
 
 
-def complaint_source(category: Column, type_: Column, subtype: Column, source: Column, cause: Column,
-                     brand: Column, cfg: Config) -> Column:
-    """Re-attributed source of a Complaint; other categories and unmatched complaints keep their source."""
-    customer = F.when(C.fold_brand(brand, cfg).isin(*cfg.guest_brands), "Guest").otherwise("Partner")
-    out = None
-    for ty, sub, src, causes, result in cfg.complaint_rules:
-        cond = (category == "Complaint") & (type_ == ty) & cause.isin(*causes)
-        if sub is not None:
-            cond = cond & (subtype == sub)
-        if src is not None:
-            cond = cond & (source == src)
-        value = F.concat(customer if result == "Customer" else F.lit(result), F.lit(" (Complaint)"))
-        out = F.when(cond, value) if out is None else out.when(cond, value)
-    return out.otherwise(source)
+def with_complaint_source(df: DataFrame, rules: DataFrame, name: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Adds the re-attributed source of each Complaint as column ``name``; other tickets keep their source.
 
+    ``rules`` is a decision table: type and cause must match, a NULL subtype or source stands for any value,
+    and of several matching rules the one with the smallest id decides. A complaint that no rule matches keeps
+    its source. ``df`` has the ticket columns category, type, subtype, source and cause, and brand_name.
 
-def complaint_attribution(tickets: DataFrame, bookings: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    The rules of one type and cause come as one row, so the join never multiplies tickets.
+    """
+    rule = F.struct("id", "subtype", "source", "party")
+    grouped = rules.where("type is not null and cause is not null").groupBy(F.col("type").alias("_type"), F.col("cause").alias("_cause")).agg(
+        F.sort_array(F.collect_set(rule)).alias("_rules"))
+    j = df.join(bounded_broadcast(grouped), (F.col("category") == "Complaint") & (F.col("type") == F.col("_type")) & (F.col("cause") == F.col("_cause")), "left")
+    stands = lambda wanted, given: wanted.isNull() | F.coalesce(wanted == given, F.lit(False))
+    party = F.get(F.filter("_rules", lambda r: stands(r["subtype"], F.col("subtype")) & stands(r["source"], F.col("source"))), F.lit(0))["party"]
+    customer = F.when(C.fold_brand(F.col("brand_name"), cfg).isin(*cfg.guest_brands), "Guest").otherwise("Partner")
+    found = F.when(party.isNotNull(), F.concat(F.when(party == "Customer", customer).otherwise(party), F.lit(" (Complaint)")))
+    return j.withColumn(name, F.coalesce(found, F.col("source"))).drop("_type", "_cause", "_rules")
+
+
+def complaint_attribution(tickets: DataFrame, bookings: DataFrame, rules: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     j = tickets.filter(F.col("category") == "Complaint").join(
         bookings.select("item_id", "brand_name"), tickets["order_item_id"] == bookings["item_id"], "left")
-    return j.select(
-        F.col("id").alias("ticket_id"), "type", "subtype", "source", "cause", F.col("brand_name").alias("brand"),
-        complaint_source(F.col("category"), F.col("type"), F.col("subtype"), F.col("source"), F.col("cause"),
-                         F.col("brand_name"), cfg).alias("attributed_source"),
-    )
+    return with_complaint_source(j, rules, "attributed_source", cfg).select(
+        F.col("id").alias("ticket_id"), "type", "subtype", "source", "cause", F.col("brand_name").alias("brand"), "attributed_source")
 
 
 def ledger_scope(tickets: DataFrame, start: dt.date, end: dt.date, lookback_months: int) -> DataFrame:
@@ -73,7 +75,7 @@ def run_responsible_party(spark: SparkSession, root: str, cfg: Config = DEFAULT)
 
 def run_complaint_attribution(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     t = Tables(spark, root)
-    return complaint_attribution(t.tickets, t.bookings, cfg)
+    return complaint_attribution(t.tickets, t.bookings, t.complaint_rules, cfg)
 
 
 def run_ledger_scope(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 
 from ..config import DEFAULT, Config
 from ..session import fresh_dir
-from ..sources.review_files import publish_dataset
+from ..sources.published import publish, read_published
 from ..sources.tables import Tables
 from .cohort import cohort_for, duplicate_report
 from .impact import DATASET_COLUMNS, review_impact
@@ -274,7 +274,8 @@ def finalise_dataset(t: Tables, spark: SparkSession, root: str, cfg: Config = DE
                      method: str = "body", publish_to: str | None = None) -> DataFrame:
     """Merges the ru and global parts of one period, checks them, reports repeats, caps and publishes.
 
-    Nothing is published unless both parts exist and pass the contract.
+    Nothing is published unless both parts exist and pass the contract, and a publication that fails
+    leaves the one before in place.
     """
     stacked = stack_parts(perimeter_parts(t, spark, root, cfg, period or cfg.period))
     if publish_to is not None:
@@ -284,8 +285,8 @@ def finalise_dataset(t: Tables, spark: SparkSession, root: str, cfg: Config = DE
             log.warning("tickets in %s: %d tickets, %d rows", r["sources"], r["n_tickets"], r["n_rows"])
     final = cap_outliers(stacked.select(*DATASET_COLUMNS), method, cfg.gap)
     if publish_to is not None:
-        publish_dataset(final, publish_to)
-        final = spark.read.parquet(publish_to)
+        publish(final, publish_to)
+        final = read_published(spark, publish_to)
     return final
 
 

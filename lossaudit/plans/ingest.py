@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from ..config import DEFAULT, Config
 from ..functions.dates import lit_date
 from ..session import fresh_dir, work_root
+from ..sources.published import publish, read_published
 from ..sources.tables import SCHEMAS, Tables, load_table
 from ..streaming.merge import table_exists
 from .audit import payment_summary
@@ -54,7 +55,8 @@ def ingest_payment_versions(spark: SparkSession, extract: str, tickets: DataFram
 
     The extract is merged with the touched partitions (distinct rows), the
     result is materialised in the checkpoint folder, and only those
-    partitions are replaced.
+    partitions are replaced. Impossible rows are published as the quarantine
+    table, with those of earlier runs.
     """
     check_declared_schema(spark, extract, "payment_versions")
     work_root(spark)
@@ -68,10 +70,9 @@ def ingest_payment_versions(spark: SparkSession, extract: str, tickets: DataFram
     merged = merged.checkpoint(eager=True)
     (merged.hint("rebalance", "modified_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("modified_date")
      .parquet(history))
-    q = quarantined.checkpoint(eager=True)
     if table_exists(spark, quarantine):
-        q = spark.read.parquet(quarantine).unionByName(q).distinct().checkpoint(eager=True)
-    q.write.mode("overwrite").parquet(quarantine)
+        quarantined = read_published(spark, quarantine).unionByName(quarantined)
+    publish(quarantined.distinct(), quarantine)
     return spark.read.parquet(history)
 
 

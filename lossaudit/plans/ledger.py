@@ -25,7 +25,7 @@ from ..functions.money import join_usd_in_rub
 from ..operators.joins import asof_dim_join, bounded_broadcast
 from ..operators.versions import latest_by
 from ..sources.tables import Tables
-from .attributes import LEDGER_START, complaint_source, ledger_scope
+from .attributes import LEDGER_START, ledger_scope, with_complaint_source
 
 DEC = "decimal(30,2)"
 
@@ -351,8 +351,7 @@ def ticket_report(led: Ledger, changes: DataFrame, owner: bool = True, booking_t
                           "supplier_code", "legal_cell", "country_name", "hotel_id", "contract_id")
     r = r.join(b, "order_item_id", "left")
     if led.profile.complaint_attribution:
-        r = r.withColumn("source", complaint_source(F.col("category"), F.col("type"), F.col("subtype"), F.col("source"),
-                                                    F.col("cause"), F.col("brand_name"), led.cfg))
+        r = with_complaint_source(r, t.complaint_rules, "source", led.cfg)
     if owner:
         team = asof_dim_join(r.select("ticket_id", "owner_id", "created_dt"), "ticket_id", "owner_id", "created_dt",
                              t.agent_teams, "agent_id", "team_start_at", ["team_name", "system_name"], tie="team_name")

@@ -3,8 +3,6 @@
 * ``read_review_files``: a folder tree of exported sheets (CSV), all text,
   with the source path, skipping lock files.
 * ``write_cohort`` / ``read_cohort``: the ';'-separated UTF-8 cohort file.
-* ``publish_dataset``: the period dataset, written only after it passed
-  its contract check.
 """
 
 from __future__ import annotations
@@ -75,7 +73,3 @@ def read_cohort(spark: SparkSession, path: str, perimeter: str | None = None) ->
         df = df.filter(F.col("db_type") == perimeter)
     return df
 
-
-def publish_dataset(dataset: DataFrame, path: str) -> None:
-    """Writes a checked period dataset, replacing the previous publication at ``path``."""
-    dataset.write.mode("overwrite").parquet(path)

@@ -85,6 +85,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("resolve_date", S), ("ticket_link", S), ("ticket_link_formula", S), ("log", S),
         ("com", S), ("comm", S), ("dop_check", S), ("min_weekly_change_counter", S),
     ),
+    "complaint_rules": _schema(("id", L), ("type", S), ("subtype", S), ("source", S), ("cause", S), ("party", S)),
     "providers": _schema(("id", L), ("code", S), ("name", S), ("kind", S), ("supplier_type", S)),
     "agent_teams": _schema(("agent_id", L), ("system_name", S), ("team_name", S), ("team_start_at", TS)),
     "fx_rates": _schema(("actual_date", D), ("currency_from", S), ("currency_to", S), ("avg_rate", R)),

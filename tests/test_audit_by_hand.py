@@ -154,10 +154,24 @@ def test_third_tier_holds_the_other_alerts(spark):
 def test_complaints_go_to_whoever_caused_them(spark):
     def complaint(i, cause, **more):
         return ticket(i, category="Complaint", type="Service", subtype="Request", source="Client processes", cause=cause) | more
-    t = tables(spark, bookings=[booking(1, brand_name="Tripnest"), booking(2), booking(3), booking(4)], tickets=[
-        complaint(1, "Other"), complaint(2, "Other"), complaint(3, "Autocancel", type="Product"), complaint(4, "Autocancel"), ticket(5)])
-    got = {r.ticket_id: r.attributed_source for r in attributes.complaint_attribution(t.tickets, t.bookings).collect()}
-    assert got == {1: "Guest (Complaint)", 2: "Partner (Complaint)", 3: "Supply (Complaint)", 4: "Client processes"}
+
+    def rule(i, cause, party, type_="Service", subtype=None, source=None):
+        return dict(id=i, type=type_, subtype=subtype, source=source, cause=cause, party=party)
+    t = tables(
+        spark, bookings=[booking(1, brand_name="Tripnest"), *(booking(i) for i in range(2, 9))],
+        complaint_rules=[
+            rule(10, "Other", "Customer", subtype="Request", source="Client processes"), rule(20, "Other", "Workflow", subtype="Request"), rule(30, "Other", "TPP"),
+            rule(40, "Autocancel", "Supply", type_="Product"), rule(50, "Autocancel", "Product", type_="Product", subtype="Request")],
+        tickets=[
+            complaint(1, "Other"), complaint(2, "Other"),  # all three rules match, the first decides
+            complaint(3, "Other", source=None), complaint(4, "Other", subtype="Incident"),  # any source, any subtype
+            complaint(5, "Autocancel", type="Product"),  # the wider rule comes first
+            complaint(6, "Autocancel"), complaint(7, None), ticket(8, type="Service", cause="Other", source="TPP")])
+    got = {r.ticket_id: r.attributed_source for r in attributes.complaint_attribution(t.tickets, t.bookings, t.complaint_rules).collect()}
+    assert got == {1: "Guest (Complaint)", 2: "Partner (Complaint)", 3: "Workflow (Complaint)", 4: "TPP (Complaint)", 5: "Supply (Complaint)",
+                   6: "Client processes", 7: "Client processes"}
+    kept = attributes.with_complaint_source(t.tickets.withColumn("brand_name", F.lit("x")), t.complaint_rules, "source")
+    assert {r.id: r.source for r in kept.collect()}[8] == "TPP"
 
 
 def test_savings_lost_under_a_limit(spark):

@@ -6,10 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lossaudit.plans import cohort
-from lossaudit.sources.review_files import publish_dataset, read_cohort, read_review_files, write_cohort
+from lossaudit.sources.published import publish, read_published
+from lossaudit.sources.review_files import read_cohort, read_review_files, write_cohort
 from lossaudit.sources.tables import SCHEMAS
 
 HEADER = "ticket_id,state_date,resolve_date,ticket_link,ticket_link_formula,log,com,comm,dop_check,min_weekly_change_counter"
@@ -49,11 +51,18 @@ def test_cohort_file_round_trip(spark):
     assert text.startswith("ticket_id;state_date;log;com;db_type") and "2025-10-13" in text
 
 
-def test_publish_replaces_the_dataset(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="publish-"), "dataset")
-    publish_dataset(spark.range(3).withColumn("v", F.lit(1)), path)
-    publish_dataset(spark.range(2).withColumn("v", F.lit(2)), path)
-    assert spark.read.parquet(path).agg(F.count("*"), F.max("v")).collect()[0] == (2, 2)
+def test_a_failed_publication_leaves_the_one_before(spark, tmp_path):
+    path = str(tmp_path / "dataset")
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, path)
+    publish(spark.range(3).withColumn("v", F.lit(1)), path)
+    # Some tasks write their files before the last row fails.
+    broken = spark.range(0, 1000, 1, 4).withColumn("v", F.when(F.col("id") == 999, F.raise_error(F.lit("no number"))).otherwise(2).cast("int"))
+    with pytest.raises(Exception, match="no number"):
+        publish(broken, path)
+    assert read_published(spark, path).agg(F.count("*"), F.max("v")).first() == (3, 1)
+    publish(read_published(spark, path).withColumn("v", F.lit(3)).limit(2), path)
+    assert read_published(spark, path).agg(F.count("*"), F.max("v")).first() == (2, 3)
 
 
 def test_known_columns_of_a_wide_sheet_are_read(spark, tmp_path):

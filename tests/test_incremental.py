@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lossaudit.operators.versions import current_payments
 from lossaudit.plans import ingest
+from lossaudit.sources.published import read_published
 from lossaudit.sources.tables import SCHEMAS, Tables, load_table
 from lossaudit.streaming import late_versions, payment_state
 from lossaudit.streaming.merge import merge_partitions
@@ -81,7 +82,7 @@ def test_ingest_reload_changes_nothing(spark):
     again = rows_of(ingest.ingest_payment_versions(spark, extract, tickets, hist, quar))
     assert first == again
     raw = load_table(spark, root, "payment_versions")
-    assert len(first) + spark.read.parquet(quar).count() == raw.distinct().count()
+    assert len(first) + read_published(spark, quar).count() == raw.distinct().count()
 
 
 def test_daily_increment_resume_and_rerun(spark):
