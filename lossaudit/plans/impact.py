@@ -150,34 +150,39 @@ DATASET_COLUMNS = ["ticket_id", "state_date", "log", "com", "is_checked", "net",
                    "mail_sum", "is_dispute", "dispute_sum"]
 
 
+def money_moved(t: Tables, cohort: DataFrame, windows: DataFrame, payment_versions: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """The cohort with is_checked, net, gross and is_error: the USD that the reviewer's own edits moved per ticket.
+
+    ``usd_in_rub`` is the rate of the ticket's state date, at which RUB amounts were converted.
+    """
+    base = cohort.join(windows.select("ticket_id", "is_checked"), "ticket_id")
+    base = join_usd_in_rub(base, t.fx_rates, F.col("state_date"), "usd_in_rub")
+    j = base.join(reviewer_payment_delta(payment_versions, windows, cfg), "ticket_id", "left").join(
+        reviewer_recoveries(t.dispute_versions, windows, cfg), "ticket_id", "left")
+
+    def term(c: str) -> Column:
+        return F.coalesce(F.try_divide(F.col(c), F.col("usd_in_rub")), F.lit(0))
+
+    net = F.round(term("paid_delta_rub") + term("received_delta_rub") + term("recovered_rub"), 2).cast(DEC)
+    j = j.withColumn("net", net).withColumn("gross", F.abs(F.col("net")).cast(DEC))
+    return j.withColumn("is_error", (F.col("gross") > 0).cast("int")).drop("paid_delta_rub", "received_delta_rub", "recovered_rub")
+
+
 def review_impact(t: Tables, cohort: DataFrame, cfg: Config = DEFAULT, weeks: int | None = None) -> DataFrame:
     """The twelve-column period dataset of one cohort (one perimeter's part)."""
     weeks = weeks or cfg.weeks
     w = review_window(cohort, weeks)
     # The cohort's own payment versions: bounded by the cohort, used by two measures.
     pv = restrict_to(t.payment_versions, w, "ticket_id").checkpoint(eager=True)
-    d = reviewer_payment_delta(pv, w, cfg)
-    r = reviewer_recoveries(t.dispute_versions, w, cfg)
     m = reviewer_mails(t.mail_messages, t.tickets, t.bookings, w, cfg)
     f = reviewer_dispute_flags(pv, w, cfg, "final")
     extra = [c for c in ("db_type",) if c in cohort.columns]
-    base = cohort.select("ticket_id", "state_date", "log", "com", *extra).join(
-        w.select("ticket_id", "is_checked"), "ticket_id")
-    base = join_usd_in_rub(base, t.fx_rates, F.col("state_date"), "u")
-    j = base.join(d, "ticket_id", "left").join(r, "ticket_id", "left").join(m, "ticket_id", "left").join(
-        f, "ticket_id", "left")
-
-    def term(c: str) -> Column:
-        return F.coalesce(F.try_divide(F.col(c), F.col("u")), F.lit(0))
-
-    net = F.round(term("paid_delta_rub") + term("received_delta_rub") + term("recovered_rub"), 2).cast(DEC)
-    j = j.withColumn("net", net).withColumn("gross", F.abs(F.col("net")).cast(DEC))
+    j = money_moved(t, cohort, w, pv, cfg).join(m, "ticket_id", "left").join(f, "ticket_id", "left")
     return j.select(
-        "ticket_id", "state_date", "log", "com", "is_checked", "net", "gross",
-        (F.col("gross") > 0).cast("int").alias("is_error"),
+        "ticket_id", "state_date", "log", "com", "is_checked", "net", "gross", "is_error",
         F.coalesce(F.col("is_mail"), F.lit(0)).cast("int").alias("is_mail"), F.col("mail_sum").cast(DEC),
         F.coalesce(F.col("is_dispute"), F.lit(0)).cast("int").alias("is_dispute"),
-        F.round(F.try_divide(F.col("dispute_rub"), F.col("u")), 2).cast(DEC).alias("dispute_sum"),
+        F.round(F.try_divide(F.col("dispute_rub"), F.col("usd_in_rub")), 2).cast(DEC).alias("dispute_sum"),
         *extra,
     )
 

@@ -13,6 +13,7 @@ whose history is short; no window spans the whole table.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from ..functions.dates import lit_date, monday
 from ..functions.money import join_usd_in_rub
 from ..operators.joins import asof_dim_join, bounded_broadcast
 from ..operators.versions import latest_by
+from ..session import work_root
 from ..sources.tables import Tables
 from .attributes import LEDGER_START, ledger_scope, with_complaint_source
 
@@ -73,31 +75,41 @@ def with_next_day(df: DataFrame, keys: list[str], as_of: dt.date, day: str = "da
     return df.withColumn("next_dt", F.coalesce(F.lead(day).over(w), F.date_add(lit_date(as_of), 1)))
 
 
-def dispute_daily_states(norm: DataFrame, start: dt.date, end: dt.date, lookback_months: int,
-                         as_of: dt.date) -> DataFrame:
-    cal_lo, cal_hi = calendar_bounds(start, end, lookback_months)
-    n = with_next_day(norm, ["generation", "dispute_id"], as_of)
-    d = expand_days(n, F.col("day"), F.col("next_dt"), cal_lo, cal_hi)
+def dispute_daily_states(states: DataFrame, cal_lo: Column, cal_hi: Column) -> DataFrame:
+    """One row per dispute and calendar day on which one of its states holds."""
+    d = expand_days(states, F.col("day"), F.col("next_dt"), cal_lo, cal_hi)
     return d.select("generation", "dispute_id", "dt", "ticket_id", "is_active", "status_general", "sum_usd",
                     "party_type", "party_name", F.col("day").alias("state_day"))
 
 
-def recovery_rates(days: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Daily recovered share per counterparty, kept where the sample is large and the margin small."""
-    a = days.filter((F.col("is_active") == F.lit(True)) & F.col("sum_usd").isNotNull())
-    # One row per dispute and day (the daily states guarantee it), so a plain count is the distinct count.
-    g = a.groupBy("dt", "party_type", "party_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.round(F.coalesce(F.sum(F.when(F.col("status_general") == "Refunded", F.col("sum_usd"))), F.lit(0.0)), 2)
-        .cast(DEC).alias("refunded"),
-        F.round(F.coalesce(F.sum(F.when(F.col("status_general") == "Not refunded", F.col("sum_usd"))), F.lit(0.0)), 2)
-        .cast(DEC).alias("rejected"))
+def recovery_rates(states: DataFrame, cal_lo: Column, cal_hi: Column, cfg: Config = DEFAULT) -> DataFrame:
+    """Daily recovered share per counterparty, kept where the sample is large and the margin small.
+
+    ``states`` are dispute states that hold from ``day`` until before ``next_dt``. Each adds its amount on the
+    first of these days and takes it away on the second; running sums then give every day's totals. So there
+    are two rows per state, one per counterparty and day at the end, and none per dispute and day.
+    """
+    a = states.filter((F.col("is_active") == F.lit(True)) & F.col("sum_usd").isNotNull())
+    # Exact sums, so that what is taken away leaves nothing behind.
+    usd = F.col("sum_usd").cast("decimal(28,8)")
+    amounts = [F.lit(1).cast("long").alias("n"), *(F.when(F.col("status_general") == status, usd).otherwise(0).cast("decimal(28,8)").alias(name)
+                                                   for status, name in (("Refunded", "refunded"), ("Not refunded", "rejected")))]
+    party, sums = ["party_type", "party_name"], ["n", "refunded", "rejected"]
+    a = a.select(*party, F.greatest("day", cal_lo).alias("begins"), F.least("next_dt", F.date_add(cal_hi, 1)).alias("ends"), *amounts).where("begins < ends")
+    events = a.select(*party, F.col("begins").alias("day"), *sums).unionByName(
+        a.select(*party, F.col("ends").alias("day"), *((-F.col(c)).alias(c) for c in sums)))
+    # At most one row per counterparty and calendar day goes through the window.
+    w = Window.partitionBy(*party).orderBy("day")
+    g = events.groupBy(*party, "day").agg(*(F.sum(c).alias(c) for c in sums)).select(
+        *party, "day", F.lead("day").over(w).alias("until"), *(F.sum(c).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(c) for c in sums))
+    g = g.where(F.col("n") > cfg.min_disputes).select(
+        F.explode(F.sequence("day", F.date_sub("until", 1))).alias("dt"), *party, "n", *(F.round(c, 2).cast(DEC).alias(c) for c in sums[1:]))
     den = F.col("refunded") + F.col("rejected")
     g = g.withColumn("rate", F.when(den == 0, F.lit(0)).otherwise(F.round(F.col("refunded") / den, 3))
                      .cast("decimal(30,3)"))
     g = g.withColumn("moe", F.lit(cfg.z) * F.sqrt(F.col("rate").cast("double") * (1 - F.col("rate").cast("double"))
                                                    / F.col("n")))
-    return g.filter((F.col("n") > cfg.min_disputes) & (F.col("moe") < cfg.max_moe)).select(
+    return g.filter(F.col("moe") < cfg.max_moe).select(
         "dt", "party_type", "party_name", "n", "rate", "moe")
 
 
@@ -126,15 +138,17 @@ def dispute_exposure(days: DataFrame, rates: DataFrame, cfg: Config = DEFAULT) -
 STATE_COLS = ["compensation_sum", "losses_sum", "provider_refund_sum", "is_active", "source"]
 
 
-def collapsed_ticket_states(ticket_versions: DataFrame, mode: str = "first",
-                            version_time: str = "modified_dt") -> DataFrame:
-    """First version of each distinct money state of a ticket ('first'), or of each change ('consecutive')."""
+def collapsed_ticket_states(ticket_versions: DataFrame, mode: str = "first", version_time: str = "modified_dt",
+                            carried: Sequence[str] = ()) -> DataFrame:
+    """First version of each distinct money state of a ticket ('first'), or of each change ('consecutive').
+
+    ``carried`` names further columns of that version to return.
+    """
     tv = ticket_versions.select("ticket_id", "version_id", F.col(version_time).alias("modified_dt"),
-                                *STATE_COLS).distinct()
+                                *STATE_COLS, *carried).distinct()
     if mode == "first":
-        out = tv.groupBy("ticket_id", *STATE_COLS).agg(F.min(F.struct("modified_dt", "version_id")).alias("f"))
-        out = out.select("ticket_id", F.col("f.version_id").alias("version_id"),
-                         F.col("f.modified_dt").alias("modified_dt"), *STATE_COLS)
+        out = tv.groupBy("ticket_id", *STATE_COLS).agg(F.min(F.struct("modified_dt", "version_id", *carried)).alias("f"))
+        out = out.select("ticket_id", "f.version_id", "f.modified_dt", *STATE_COLS, *(f"f.{c}" for c in carried))
     elif mode == "consecutive":
         w = Window.partitionBy("ticket_id").orderBy("modified_dt", "version_id")
         same = None
@@ -143,7 +157,7 @@ def collapsed_ticket_states(ticket_versions: DataFrame, mode: str = "first",
             same = eq if same is None else same & eq
         first = F.lag("version_id").over(w).isNull()
         out = tv.withColumn("_keep", first | ~same).filter("_keep").drop("_keep")
-        out = out.select("ticket_id", "version_id", "modified_dt", *STATE_COLS)
+        out = out.select("ticket_id", "version_id", "modified_dt", *STATE_COLS, *carried)
     else:
         raise ValueError(mode)
     return out
@@ -153,12 +167,9 @@ def ticket_daily_last_version(ticket_versions: DataFrame, fx: DataFrame, version
                               keep_inactive: bool = True) -> DataFrame:
     """Last collapsed state of each ticket per day it changed, with payout, loss and saved money in USD."""
     tv = ticket_versions if keep_inactive else ticket_versions.filter(F.col("is_active") == F.lit(True))
-    col = collapsed_ticket_states(tv, "first", version_time).withColumn("day", F.to_date("modified_dt"))
-    last = latest_by(col, ["ticket_id", "day"], ["modified_dt", "version_id"], cols=["version_id"])
-    full = tv.dropDuplicates(["version_id"]).select(
-        "version_id", "compensation_sum", "compensation_rate", "losses_sum", "losses_rate", "provider_refund_sum",
-        "provider_refund_rate", "is_active", "source", "compensation_date", "created_dt")
-    j = last.join(full, "version_id")
+    carried = ["compensation_rate", "losses_rate", "provider_refund_rate", "compensation_date", "created_dt"]
+    col = collapsed_ticket_states(tv, "first", version_time, carried).withColumn("day", F.to_date("modified_dt"))
+    j = latest_by(col, ["ticket_id", "day"], ["modified_dt", "version_id"], cols=[*STATE_COLS, *carried])
     payout = F.coalesce(F.col("compensation_sum") * F.col("compensation_rate"), F.lit(0))
     loss = F.coalesce(F.col("losses_sum") * F.coalesce(F.round("losses_rate", 2), F.lit(1)), F.lit(0))
     saved = F.coalesce(F.col("provider_refund_sum") * F.col("provider_refund_rate"), F.lit(0))
@@ -198,24 +209,34 @@ class Ledger:
         self.t, self.cfg, self.profile = t, cfg, profile
         self.start, self.end = start, end or cfg.end
         self.cal_lo, self.cal_hi = calendar_bounds(self.start, self.end, cfg.lookback_months)
+        self._written: dict[str, DataFrame] = {}
 
     def scope(self) -> DataFrame:
         return ledger_scope(self.t.tickets, self.start, self.end, self.cfg.lookback_months)
 
+    def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """A table that several parts of the ledger read, written to the shared work folder on first use."""
+        if name not in self._written:
+            work_root(self.t.dispute_versions.sparkSession)
+            self._written[name] = build().checkpoint(eager=True)
+        return self._written[name]
+
     def normalised(self) -> DataFrame:
         return normalised_disputes(self.t.dispute_versions, self.t.providers, self.t.fx_rates,
                                    self.profile.version_time)
 
+    def dispute_states(self) -> DataFrame:
+        """Normalised dispute states, each holding from ``day`` until before ``next_dt``."""
+        return self.once("dispute_states", lambda: with_next_day(self.normalised(), ["generation", "dispute_id"], self.cfg.as_of))
+
     def dispute_days(self) -> DataFrame:
-        return dispute_daily_states(self.normalised(), self.start, self.end, self.cfg.lookback_months,
-                                    self.cfg.as_of)
+        return dispute_daily_states(self.dispute_states(), self.cal_lo, self.cal_hi)
 
     def rates(self) -> DataFrame:
-        return recovery_rates(self.dispute_days(), self.cfg)
+        return self.once("rates", lambda: recovery_rates(self.dispute_states(), self.cal_lo, self.cal_hi, self.cfg))
 
     def exposure(self) -> DataFrame:
-        days = self.dispute_days()
-        return dispute_exposure(days, recovery_rates(days, self.cfg), self.cfg)
+        return dispute_exposure(self.dispute_days(), self.rates(), self.cfg)
 
     def ticket_states(self) -> DataFrame:
         """Validity intervals of the scope's ticket states, with booking context and recovery rate."""
@@ -265,7 +286,7 @@ class Ledger:
         lo, hi = self.cal_lo, self.cal_hi
         starts = st.select("ticket_id", F.greatest(F.col("day"), lo).alias("dt"))
         grace = st.select("ticket_id", F.date_add(F.col("anchor"), self.cfg.grace_days + 1).alias("dt"))
-        norm = with_next_day(self.normalised(), ["generation", "dispute_id"], self.cfg.as_of)
+        norm = self.dispute_states()
         disp = norm.select("ticket_id", F.greatest(F.col("day"), lo).alias("dt")).unionByName(
             norm.select("ticket_id", F.col("next_dt").alias("dt")))
         cand = starts.unionByName(grace).unionByName(disp).filter(
@@ -430,7 +451,8 @@ def run_adjusted_loss(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
 
 
 def run_daily_loss_ledger(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
-    return Ledger(Tables(spark, root), cfg).compressed()
+    """The ledger from one row per ticket and calendar day; ``run_sparse_loss_ledger`` must agree with it."""
+    return Ledger(Tables(spark, root), cfg).compressed(sparse=False)
 
 
 def run_sparse_loss_ledger(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:

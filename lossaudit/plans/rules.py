@@ -167,6 +167,13 @@ def messages() -> Column:
     return F.create_map(*[x for r in pairs for x in (F.lit(r.code), F.lit(r.message))])
 
 
+def holding_codes(cfg: Config) -> Column:
+    """Codes of all alerts of the ticket's segment whose own condition holds, in rule order, whichever fires first."""
+    each = [F.when((F.col("segment") == seg) & F.coalesce(r.cond(cfg), F.lit(False)), F.lit(r.code))
+            for seg, rules in RULES.items() for r in rules if not r.silent]
+    return F.array_compact(F.array(*each))
+
+
 def apply_rules(markers: DataFrame, cfg: Config, explain: bool = False) -> DataFrame:
     """Adds check_code (one CASE over segments and rules) and check_message (looked up by code)."""
     out = markers.withColumn("check_code", rule_expression(cfg, explain, "code"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -73,13 +74,36 @@ def test_recovery_gate(spark):
     for k, (party, n, refunded, rejected) in enumerate(cases):
         for i in range(n):
             status = "Refunded" if i < refunded else ("Not refunded" if i < refunded + rejected else "Pending")
-            rows.append((1, k * 1000 + i, dt.date(2026, 1, 5), 1, True, status, 10.0, "TPP", party))
-    days = spark.createDataFrame(rows, "generation int, dispute_id bigint, dt date, ticket_id bigint, is_active boolean, "
-                                       "status_general string, sum_usd double, party_type string, party_name string")
-    kept = {r.party_name for r in ledger.recovery_rates(days, DEFAULT).collect()}
+            rows.append((dt.date(2026, 1, 5), dt.date(2026, 1, 6), True, status, 10.0, "TPP", party))
+    kept = {r.party_name for r in rates_of(spark, rows, dt.date(2026, 1, 1), dt.date(2026, 2, 1))}
     assert kept == {"b", "d"}
 
 
+def rates_of(spark, rows, lo, hi):
+    states = spark.createDataFrame(rows, "day date, next_dt date, is_active boolean, status_general string, sum_usd double, party_type string, party_name string")
+    return ledger.recovery_rates(states, F.lit(lo), F.lit(hi), DEFAULT).collect()
+
+
+def test_recovery_rates_equal_a_count_of_every_day(spark):
+    r, first = random.Random(7), dt.date(2026, 1, 1)
+    day = lambda i: first + dt.timedelta(days=i)
+    rows = []
+    for _ in range(900):
+        begins = r.randrange(-10, 40)
+        rows.append((day(begins), day(begins + r.randrange(1, 30)), r.choice([True, True, True, None, False]), r.choice(["Refunded", "Refunded", "Not refunded", "Pending"]),
+                     r.choice([None, 0.1, 0.2, 33.333, 1e6]), r.choice(["TPP", None]), r.choice(["a", "b"])))
+    want = {}
+    for d in map(day, range(31)):
+        for party in {(x[5], x[6]) for x in rows}:
+            some = [x for x in rows if x[0] <= d < x[1] and x[2] and x[4] is not None and (x[5], x[6]) == party]
+            refunded, rejected = (round(sum(x[4] for x in some if x[3] == s), 2) for s in ("Refunded", "Not refunded"))
+            rate = refunded / (refunded + rejected) if refunded + rejected else 0
+            if len(some) > 30 and 1.96 * (rate * (1 - rate) / len(some)) ** 0.5 < 0.1:
+                want[d, *party] = (len(some), pytest.approx(rate, abs=6e-4))
+    got = {(x.dt, x.party_type, x.party_name): (x.n, float(x.rate)) for x in rates_of(spark, rows, first, day(30))}
+    assert got == want and len(got) > 10
+
+
 def test_state_collapse_first_and_consecutive(spark):
     rows = [dict(ticket_id=1, version_id=v, modified_dt=T0 + dt.timedelta(days=v), losses_sum=D(s), is_active=True,
                  source="TPP", created_dt=T0) for v, s in [(1, "10"), (2, "20"), (3, "10")]]
