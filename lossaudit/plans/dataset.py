@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -271,13 +272,13 @@ def stack_parts(parts: dict[str, DataFrame]) -> DataFrame:
 
 
 def finalise_dataset(t: Tables, spark: SparkSession, root: str, cfg: Config = DEFAULT, period: str | None = None,
-                     method: str = "body", publish_to: str | None = None) -> DataFrame:
+                     method: str = "body", publish_to: str | None = None, cohort: DataFrame | None = None) -> DataFrame:
     """Merges the ru and global parts of one period, checks them, reports repeats, caps and publishes.
 
     Nothing is published unless both parts exist and pass the contract, and a publication that fails
     leaves the one before in place.
     """
-    stacked = stack_parts(perimeter_parts(t, spark, root, cfg, period or cfg.period))
+    stacked = stack_parts(perimeter_parts(t, spark, root, cfg, period or cfg.period, cohort))
     if publish_to is not None:
         repeats = duplicate_report(stacked.withColumn("ticket_id", F.col("ticket_id").cast("string")),
                                    source="perimeter").collect()
@@ -290,11 +291,14 @@ def finalise_dataset(t: Tables, spark: SparkSession, root: str, cfg: Config = DE
     return final
 
 
-def perimeter_parts(t: Tables, spark: SparkSession, root: str, cfg: Config, period: str) -> dict[str, DataFrame]:
-    """The global and ru impact parts of one period, from one validated cohort."""
+def perimeter_parts(t: Tables, spark: SparkSession, root: str, cfg: Config, period: str,
+                    cohort: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The global and ru impact parts of one period, from one validated cohort (built here unless given)."""
     # Every measure is per ticket, so the whole cohort is measured once (and written, being
     # one row per reviewed ticket) and then split by perimeter.
-    whole = review_impact(t, cohort_for(spark, root, cfg, None, period), cfg).checkpoint(eager=True)
+    if cohort is None:
+        cohort = cohort_for(spark, root, cfg, None, period)
+    whole = review_impact(t, cohort, cfg).checkpoint(eager=True)
     return {p: whole.filter(F.col("db_type") == p).drop("db_type") for p in ("global", "ru")}
 
 
@@ -330,13 +334,19 @@ def period_dataset(spark: SparkSession, root: str, cfg: Config, period: str) ->
     return finalise_dataset(Tables(spark, root), spark, root, cfg, period=period)
 
 
+def period_datasets(spark: SparkSession, root: str, cfg: Config, periods: Sequence[str]) -> list[DataFrame]:
+    """The datasets of several periods, from one scan of each history; a ticket may be in several periods."""
+    cohorts = [cohort_for(spark, root, cfg, None, p) for p in periods]
+    own = Tables(spark, root).of_tickets(reduce(DataFrame.unionByName, [c.select("ticket_id") for c in cohorts]))
+    return [finalise_dataset(own, spark, root, cfg, period=p, cohort=c) for p, c in zip(periods, cohorts, strict=True)]
+
+
 def run_period_stats(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     return period_stats(period_dataset(spark, root, cfg, cfg.period))
 
 
 def run_compare_periods(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
-    return compare_periods(period_stats(period_dataset(spark, root, cfg, cfg.prev_period)),
-                           period_stats(period_dataset(spark, root, cfg, cfg.period)))
+    return compare_periods(*map(period_stats, period_datasets(spark, root, cfg, [cfg.prev_period, cfg.period])))
 
 
 def run_outlier_report(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -344,5 +354,5 @@ def run_outlier_report(spark: SparkSession, root: str, cfg: Config = DEFAULT) ->
 
 
 def run_robustness(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
-    return robustness(period_dataset(spark, root, cfg, cfg.prev_period), period_dataset(spark, root, cfg, cfg.period),
-                      cfg.robust_k, cfg.robust_large)
+    prev, curr = period_datasets(spark, root, cfg, [cfg.prev_period, cfg.period])
+    return robustness(prev, curr, cfg.robust_k, cfg.robust_large)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 L, S, B, D, TS, I = (
@@ -123,3 +124,17 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def of_tickets(self, tickets: DataFrame) -> Tables:
+        """The same tables with the histories of these tickets only (column ticket_id), each scanned once and written.
+
+        For jobs that measure a bounded set of tickets several times, such as one cohort per period.
+        """
+        ids = tickets.select("ticket_id").distinct().checkpoint(eager=True)
+        out = Tables(self.spark, self.root)
+        for name in ("payment_versions", "dispute_versions", "mail_messages"):
+            out._cache[name] = self[name].join(ids, "ticket_id", "left_semi").select(*self[name].columns).checkpoint(eager=True)
+        out._cache["tickets"] = self.tickets.join(ids, self.tickets["id"] == ids["ticket_id"], "left_semi").checkpoint(eager=True)
+        items = out.tickets.select(F.col("order_item_id").alias("item_id")).distinct()
+        out._cache["bookings"] = self.bookings.join(items, "item_id", "left_semi").select(*self.bookings.columns).checkpoint(eager=True)
+        return out

@@ -71,3 +71,10 @@ def test_known_columns_of_a_wide_sheet_are_read(spark, tmp_path):
     (tmp_path / "narrow.csv").write_text(f"{names[0]}\n1\n")
     narrow, wide = read_review_files(spark, str(tmp_path)).orderBy("source_file").collect()
     assert [wide[n] for n in names] == names and narrow[names[0]] == "1"
+
+
+def test_a_sheet_without_ticket_ids_stops_no_other(spark, tmp_path, caplog):
+    (tmp_path / "good.csv").write_text(" Log ,TICKET_ID\nfine,7\n,8\n")
+    (tmp_path / "bad.csv").write_text("log,com\nfine,no\n")
+    assert [(r.ticket_id, r.log, r.row_no) for r in read_review_files(spark, str(tmp_path)).orderBy("row_no").collect()] == [("7", "fine", 1), ("8", None, 2)]
+    assert "1 sheets have no ticket_id column" in caplog.text
