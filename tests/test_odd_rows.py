@@ -16,14 +16,19 @@ from .conftest import DATA_DIR
 ODD = os.path.join(DATA_DIR, "odd")
 pytestmark = pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd extract")
 
-JOBS = [audit.run_audit_extract_explain, audit.run_loss_review_queue, watchlists.run_cancelled_extract,
-        ledger.run_loss_change_log, ledger.run_late_closed_extract, ingest.run_reviewer_activity_sessions,
-        cohort.run_validate_review_exports, cohort.run_duplicate_report]
+# Each job with the columns that name one row of its result.
+JOBS = {
+    audit.run_audit_extract_explain: ["ticket_id"], audit.run_loss_review_queue: ["queue_pos"], watchlists.run_cancelled_extract: ["ticket_id", "item_id"],
+    ledger.run_loss_change_log: ["ticket_id", "change_no"], ledger.run_late_closed_extract: ["ticket_id"],
+    ingest.run_reviewer_activity_sessions: ["author_id", "session_start"], cohort.run_validate_review_exports: ["source_file", "problem"],
+    cohort.run_duplicate_report: ["sources"],
+}
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_runs_on_odd_rows(spark, job):
-    assert job(spark, ODD).count() >= 0
+def test_odd_rows_repeat_no_result(spark, job):
+    repeated = job(spark, ODD).groupBy(*JOBS[job]).count().agg(F.count("*").alias("keys"), F.max("count").alias("most")).first()
+    assert repeated.keys > 0 and repeated.most == 1
 
 
 def test_one_row_per_key_on_odd_rows(spark):
