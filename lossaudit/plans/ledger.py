@@ -12,6 +12,7 @@ whose history is short; no window spans the whole table.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 from collections.abc import Callable, Sequence
 
@@ -113,13 +114,17 @@ def recovery_rates(states: DataFrame, cal_lo: Column, cal_hi: Column, cfg: Confi
         "dt", "party_type", "party_name", "n", "rate", "moe")
 
 
-def dispute_exposure(days: DataFrame, rates: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Per (ticket, day): refunded, pending, rejected, frozen USD and pending discounted by expected recovery."""
-    a = days.filter(F.col("is_active") == F.lit(True))
+def with_party_rate(states: DataFrame, rates: DataFrame) -> DataFrame:
+    """Adds ``_r``, the counterparty's recovery rate on the first day of each dispute state (``state_day``)."""
     r = rates.select(F.col("dt").alias("_rdt"), F.col("party_type").alias("_pt"), F.col("party_name").alias("_pn"),
                      F.col("rate").alias("_r"))
-    a = a.join(r, (F.col("state_day") == F.col("_rdt")) & F.col("party_type").eqNullSafe(F.col("_pt"))
-               & F.col("party_name").eqNullSafe(F.col("_pn")), "left")
+    return states.join(r, (F.col("state_day") == F.col("_rdt")) & F.col("party_type").eqNullSafe(F.col("_pt"))
+                       & F.col("party_name").eqNullSafe(F.col("_pn")), "left")
+
+
+def dispute_exposure(days: DataFrame, rates: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Per (ticket, day): refunded, pending, rejected, frozen USD and pending discounted by expected recovery."""
+    a = with_party_rate(days.filter(F.col("is_active") == F.lit(True)), rates)
     # The discount factor is exact in decimals, then applied to the double amount.
     keep = (F.lit(1) - F.coalesce(F.col("_r"), F.lit(cfg.default_recovery).cast("decimal(30,3)"))).cast("double")
 
@@ -209,10 +214,20 @@ class Ledger:
         self.t, self.cfg, self.profile = t, cfg, profile
         self.start, self.end = start, end or cfg.end
         self.cal_lo, self.cal_hi = calendar_bounds(self.start, self.end, cfg.lookback_months)
+        self.only: DataFrame | None = None
         self._written: dict[str, DataFrame] = {}
 
+    def of_tickets(self, tickets: DataFrame) -> Ledger:
+        """The same ledger for these tickets only (column ticket_id). Recovery rates still come from all disputes."""
+        part = copy.copy(self)
+        part.only = bounded_broadcast(tickets.select("ticket_id"))
+        return part
+
+    def chosen(self, df: DataFrame) -> DataFrame:
+        return df if self.only is None else df.join(self.only, "ticket_id", "left_semi")
+
     def scope(self) -> DataFrame:
-        return ledger_scope(self.t.tickets, self.start, self.end, self.cfg.lookback_months)
+        return self.chosen(ledger_scope(self.t.tickets, self.start, self.end, self.cfg.lookback_months))
 
     def once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table that several parts of the ledger read, written to the shared work folder on first use."""
@@ -240,14 +255,17 @@ class Ledger:
 
     def ticket_states(self) -> DataFrame:
         """Validity intervals of the scope's ticket states, with booking context and recovery rate."""
-        tv = self.t.ticket_versions.join(self.scope().select("ticket_id"), "ticket_id", "left_semi")
+        tv = self.chosen(self.t.ticket_versions).join(self.scope().select("ticket_id"), "ticket_id", "left_semi")
         daily = ticket_daily_last_version(tv, self.t.fx_rates, self.profile.version_time,
                                           self.profile.keep_inactive_versions)
-        iv = ticket_validity_intervals(daily, self.cfg.as_of)
+        return self.with_context(ticket_validity_intervals(daily, self.cfg.as_of))
+
+    def with_context(self, states: DataFrame) -> DataFrame:
+        """Adds the booking's fields, the responsible party, the anchor of the grace period and the recovery rate ``r``."""
         items = self.scope().select("ticket_id", "order_item_id").join(
             self.t.bookings.select(F.col("item_id").alias("order_item_id"), "supplier_code", "level_2", "level_3",
                                    "departure_date"), "order_item_id", "left")
-        iv = iv.join(items, "ticket_id", "left")
+        iv = states.join(items, "ticket_id", "left")
         iv = iv.withColumn("responsible_party", C.responsible_party(
             F.col("source"), F.col("supplier_code"), F.col("level_2"), F.col("level_3"), self.cfg))
         iv = iv.withColumn("anchor", F.greatest(F.col("compensation_date"), F.col("departure_date")))
@@ -286,7 +304,7 @@ class Ledger:
         lo, hi = self.cal_lo, self.cal_hi
         starts = st.select("ticket_id", F.greatest(F.col("day"), lo).alias("dt"))
         grace = st.select("ticket_id", F.date_add(F.col("anchor"), self.cfg.grace_days + 1).alias("dt"))
-        norm = self.dispute_states()
+        norm = self.chosen(self.dispute_states())
         disp = norm.select("ticket_id", F.greatest(F.col("day"), lo).alias("dt")).unionByName(
             norm.select("ticket_id", F.col("next_dt").alias("dt")))
         cand = starts.unionByName(grace).unionByName(disp).filter(
