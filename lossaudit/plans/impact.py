@@ -63,14 +63,18 @@ def prior_foreign_version(pv: DataFrame, last: DataFrame, cfg: Config) -> DataFr
     """Per payment: the latest version by another (known) author strictly before the reviewer's last edit."""
     others = pv.filter(F.col("modified_by_id").isNotNull() & (F.col("modified_by_id") != cfg.reviewer_id)).select(
         "payment_id", F.col("modified_dt").alias("o_dt"), F.col("row_version_id").alias("o_rv"),
-        "paid_sum", "paid_currency_rate", "received_sum", "received_currency_rate")
+        "paid_sum", "paid_currency_rate", "received_sum", "received_currency_rate", "modified_by_id")
     t = last.select("payment_id", F.col("modified_dt").alias("t_dt"))
     cand = others.join(t, "payment_id").filter(F.col("o_dt") < F.col("t_dt")).drop("t_dt")
     return latest_by(cand, ["payment_id"], ["o_dt", "o_rv"],
-                     cols=["paid_sum", "paid_currency_rate", "received_sum", "received_currency_rate"])
+                     cols=["o_dt", "paid_sum", "paid_currency_rate", "received_sum", "received_currency_rate", "modified_by_id"])
 
 
-def reviewer_payment_delta(payment_versions: DataFrame, windows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+def corrected_payments(payment_versions: DataFrame, windows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Per payment that the reviewer edited: what the edit moved in RUB, paid (``dp``) and received (``dr``).
+
+    ``base_by`` and ``base_dt`` name the author and time of the entry before it; both are NULL if there was none.
+    """
     pv = cohort_payment_versions(payment_versions, windows, cfg)
     last = reviewer_last_versions(pv, cfg)
     base = prior_foreign_version(pv, last, cfg)
@@ -79,10 +83,15 @@ def reviewer_payment_delta(payment_versions: DataFrame, windows: DataFrame, cfg:
                      F.when(inactive, F.lit(0)).otherwise(value("paid_sum", "paid_currency_rate")).alias("lp"),
                      F.when(inactive, F.lit(0)).otherwise(value("received_sum", "received_currency_rate")).alias("lr"))
     b = base.select("payment_id", value("paid_sum", "paid_currency_rate").alias("bp"),
-                    value("received_sum", "received_currency_rate").alias("br"))
+                    value("received_sum", "received_currency_rate").alias("br"),
+                    F.col("modified_by_id").alias("base_by"), F.col("o_dt").alias("base_dt"))
     j = l_.join(b, "payment_id", "left")
-    per = j.select("ticket_id", (F.col("lp") - F.coalesce(F.col("bp"), F.lit(0))).alias("dp"),
+    return j.select("payment_id", "ticket_id", "base_by", "base_dt", (F.col("lp") - F.coalesce(F.col("bp"), F.lit(0))).alias("dp"),
                    (-(F.col("lr") - F.coalesce(F.col("br"), F.lit(0)))).alias("dr"))
+
+
+def reviewer_payment_delta(payment_versions: DataFrame, windows: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    per = corrected_payments(payment_versions, windows, cfg)
     return per.groupBy("ticket_id").agg(F.sum("dp").cast(DEC8).alias("paid_delta_rub"),
                                         F.sum("dr").cast(DEC8).alias("received_delta_rub"))
 

@@ -1,6 +1,6 @@
-"""What the review found, over all periods and both perimeters: its weekly course, and which alerts led to corrections.
+"""What the review found, over all periods and both perimeters: its weekly course, which alerts led to corrections, and whose.
 
-Both reports start from the same rows: the usable sheet rows, one per ticket, with the money that the
+All reports start from the same rows: the usable sheet rows, one per ticket, with the money that the
 reviewer's own edits moved. A sheet row that cannot be used is set aside with its problems and blocks no
 other row.
 """
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Config
 from ..functions.dates import monday
-from ..operators.joins import restrict_to
+from ..functions.text import trim_ws
+from ..operators.joins import asof_dim_join, restrict_to
 from ..session import fresh_dir, work_root
 from ..sources.tables import Tables
 from .audit import ticket_markers
 from .cohort import PROBLEMS, build_cohort, load_review_exports, problem_flags
-from .impact import money_moved, review_window
+from .impact import corrected_payments, money_moved, review_window
 from .rules import RULES, apply_rules, holding_codes
 
 log = logging.getLogger(__name__)
@@ -34,8 +35,8 @@ def split_sheet_rows(rows: DataFrame, cfg: Config = DEFAULT) -> tuple[DataFrame,
     return each.where(F.size("problems") == 0).drop("problems"), each.where(F.size("problems") > 0)
 
 
-def reviewed_tickets(t: Tables, quarantine: str, cfg: Config = DEFAULT) -> DataFrame:
-    """One row per ticket of all sheets: state_date, db_type, is_checked, net, gross, is_error.
+def whole_cohort(t: Tables, quarantine: str, cfg: Config = DEFAULT) -> DataFrame:
+    """One row per ticket of all sheets, over all periods.
 
     Unusable sheet rows are written to ``quarantine``. Of a ticket's other rows, one with a filled log comes
     first, then the earliest date, then the first in input order.
@@ -48,7 +49,12 @@ def reviewed_tickets(t: Tables, quarantine: str, cfg: Config = DEFAULT) -> DataF
     if n:
         log.warning("%d sheet rows are unusable; they are listed in %s", n, quarantine)
     # One row per reviewed ticket; every measure scans this small table.
-    cohort = build_cohort(usable, cfg).checkpoint(eager=True)
+    return build_cohort(usable, cfg).checkpoint(eager=True)
+
+
+def reviewed_tickets(t: Tables, quarantine: str, cfg: Config = DEFAULT) -> DataFrame:
+    """The tickets of ``whole_cohort`` with state_date, db_type, is_checked, net, gross, is_error."""
+    cohort = whole_cohort(t, quarantine, cfg)
     windows = review_window(cohort, cfg.weeks)
     versions = restrict_to(t.payment_versions, windows, "ticket_id").checkpoint(eager=True)
     return money_moved(t, cohort, windows, versions, cfg).select(
@@ -92,6 +98,25 @@ def alert_yield(markers: DataFrame, reviewed: DataFrame, cfg: Config = DEFAULT)
         *(F.coalesce(c, F.lit(0)).cast(DEC).alias(c) for c in ("gross_sum", "net_sum")))
 
 
+def correction_sources(t: Tables, cohort: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Whose payment entries the reviewer had to correct: payments, tickets and roubles per team.
+
+    The team is the one that the author of the corrected entry was in when it was made. ``kind`` is 'missing'
+    where the reviewer entered a payment that nobody had entered before; it has no team. Edits that moved no
+    money don't count.
+    """
+    moved = corrected_payments(t.payment_versions, review_window(cohort, cfg.weeks), cfg).withColumn("change", F.col("dp") + F.col("dr"))
+    moved = asof_dim_join(moved.where("change <> 0"), "payment_id", "base_by", "base_dt", t.agent_teams, "agent_id", "team_start_at",
+                          ["team_name"], tie="team_name")
+    kind = F.when(F.col("base_dt").isNull(), "missing").otherwise("changed")
+    each = moved.select(kind.alias("kind"), F.lower(trim_ws(F.col("team_name"))).alias("team"), "ticket_id", "change")
+    # Per ticket first, so that counting a large team's tickets needs no set of them in one task.
+    tickets = each.groupBy("kind", "team", "ticket_id").agg(F.count("*").alias("n"), F.sum("change").alias("net"), F.sum(F.abs("change")).alias("gross"))
+    return tickets.groupBy("kind", "team").agg(
+        F.sum("n").alias("n_payments"), F.count("*").alias("n_tickets"),
+        F.sum("net").cast("decimal(38,8)").alias("net_rub"), F.sum("gross").cast("decimal(38,8)").alias("gross_rub"))
+
+
 # ---------------------------------------------------------------- jobs
 
 def run_review_trend(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -102,3 +127,8 @@ def run_alert_yield(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> Da
     t = Tables(spark, root)
     reviewed = reviewed_tickets(t, os.path.join(fresh_dir(spark, "alert-yield"), "quarantine"), cfg)
     return alert_yield(ticket_markers(t, cfg), reviewed, cfg)
+
+
+def run_correction_sources(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    t = Tables(spark, root)
+    return correction_sources(t, whole_cohort(t, os.path.join(fresh_dir(spark, "correction-sources"), "quarantine"), cfg), cfg)

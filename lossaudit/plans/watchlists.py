@@ -9,7 +9,7 @@ from ..config import DEFAULT, Config
 from ..functions import classify as C
 from ..functions.dates import lit_date
 from ..functions.money import join_usd_in_rub
-from ..operators.versions import current_payments_of
+from ..operators.versions import current_payments_of, top_n_per_key
 from ..session import work_root
 from ..sources.tables import Tables
 from .audit import owner_team_at_creation, payment_amounts
@@ -78,20 +78,69 @@ def cancelled_follow_up(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
     return out.withColumn("next_start", F.lit(next_start).cast("date"))
 
 
-def alternative_contract_extract(bookings: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+def alternative_bookings(bookings: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Completed global bookings created in the period under alternative contracts, without a live parent."""
     no_parent = F.col("parent_item_id").isNull() | (F.col("parent_link_deleted") == F.lit(True))
     return bookings.filter(
         F.col("contract_id").isin(*cfg.alternative_contracts)
         & (F.to_date("created_at") >= lit_date(cfg.start)) & (F.to_date("created_at") <= lit_date(cfg.end))
-        & (F.col("booking_status") == "completed") & (F.col("legal_cell") == "global") & no_parent
-    ).select(
+        & (F.col("booking_status") == "completed") & (F.col("legal_cell") == "global") & no_parent)
+
+
+def alternative_contract_extract(bookings: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """The watch list of ``alternative_bookings``."""
+    return alternative_bookings(bookings, cfg).select(
         "item_id", "order_id", F.to_date("created_at").alias("created_date"), "arrival_date", "departure_date",
         F.round("amount_sell_usd", 2).cast("decimal(18,2)").alias("amount_sell_usd"), "booking_status", "hotel_id",
         "supplier_code", "partner_oid", "contract_id",
     )
 
 
+def original_bookings(t: Tables, cfg: Config = DEFAULT) -> DataFrame:
+    """For each alternative booking, the booking that it most likely replaces; none is a hint at fraud.
+
+    Candidates are ordinary bookings of another order in the same country whose stay overlaps and that had an
+    incident or complaint before the alternative was made. The one with the nearest dates counts, then the one
+    with the newest such ticket, then the smallest id. ``n_equal`` tells how many have equally near dates.
+
+    Bookings are first reduced to the distinct stays of a country, of which the calendar allows only so many.
+    These give the smallest distance in days; bookings themselves are then looked up by the exact dates.
+    """
+    stay = ["country_name", "arrival_date", "departure_date"]
+    alternative = alternative_bookings(t.bookings, cfg).select("item_id", "order_id", *stay, "created_at")
+    trouble = t.tickets.where(F.col("category").isin("Incident", "Complaint")).select(
+        F.col("order_item_id").alias("original_item_id"), F.col("id").alias("ticket_id"), F.col("created_dt").alias("reported"))
+    ordinary = t.bookings.where(F.col("contract_id").isNull() | ~F.col("contract_id").isin(*cfg.alternative_contracts)).select(
+        F.col("item_id").alias("original_item_id"), F.col("order_id").alias("_order"), F.col("country_name").alias("_country"),
+        F.col("arrival_date").alias("_from"), F.col("departure_date").alias("_to")).join(trouble, "original_item_id")
+    fits = F.expr("order_id <> _order and reported < created_at and arrival_date < _to and _from < departure_date")
+
+    # The first report of two orders is enough to know whether any other order had one in time.
+    stays = top_n_per_key(ordinary.groupBy("_country", "_from", "_to", "_order").agg(F.min("reported").alias("reported")),
+                          ["_country", "_from", "_to"], [F.col("reported"), F.col("_order")], 2)
+    weeks = lambda a, b: F.explode(F.sequence(*(F.floor(F.unix_date(c) / 7) for c in (a, b))))
+    near = alternative.withColumn("week", weeks("arrival_date", "departure_date")).join(
+        stays.withColumn("_week", weeks("_from", "_to")), F.expr("country_name = _country and week = _week") & fits)
+    apart = F.abs(F.datediff("arrival_date", "_from")) + F.abs(F.datediff("departure_date", "_to"))
+    nearest = near.groupBy("item_id").agg(F.min(apart).alias("day_diff"))
+
+    # All pairs of dates at that distance.
+    moved = alternative.join(nearest, "item_id").select("*", F.explode(F.expr("sequence(-day_diff, day_diff)")).alias("by"))
+    rest = F.col("day_diff") - F.abs("by")
+    dates = moved.select("*", F.date_add("arrival_date", F.col("by")).alias("_a"), F.explode(F.array_distinct(F.array(rest, -rest))).alias("rest"))
+    found = dates.withColumn("_d", F.expr("date_add(departure_date, rest)")).join(
+        ordinary, F.expr("country_name = _country and _a = _from and _d = _to") & fits)
+    each = found.groupBy("item_id", "day_diff", "original_item_id").agg(F.max(F.struct("reported", "ticket_id")).alias("last"))
+    best = each.groupBy("item_id", "day_diff").agg(
+        F.count("*").alias("n_equal"), F.max(F.struct("last.reported", -F.col("original_item_id"), "original_item_id", "last.ticket_id")).alias("b"))
+    return alternative.select("item_id").join(best, "item_id", "left").select(
+        "item_id", "b.original_item_id", "b.ticket_id", "day_diff", F.coalesce("n_equal", F.lit(0)).cast("long").alias("n_equal"))
+
+
+def run_original_bookings(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
+    return original_bookings(Tables(spark, root), cfg)
+
+
 def run_cancelled_extract(spark: SparkSession, root: str, cfg: Config = DEFAULT) -> DataFrame:
     return cancelled_extract(Tables(spark, root), cfg)
 
