@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped to every executor. Beyond it the
@@ -34,6 +36,11 @@ def restrict_to(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFram
     return df.join(keys.select(*cols).distinct(), cols, "left_semi")
 
 
+def same_keys(a: str, b: str, keys: list[str]) -> Column:
+    """Join condition: aliases ``a`` and ``b`` agree in all keys, NULL with NULL too."""
+    return reduce(lambda x, y: x & y, (F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys))
+
+
 def asof_dim_join(left: DataFrame, left_key: str, left_by: str, left_ts: str,
                   dim: DataFrame, dim_by: str, dim_ts: str, dim_cols: list[str],
                   tie: str | None = None) -> DataFrame:

@@ -6,12 +6,12 @@ these counts tell in which ranges the middle lies. Only values of those ranges a
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .joins import same_keys
+
 DIGITS = 3
 
 
@@ -21,10 +21,6 @@ def value_range(cents: Column) -> Column:
     return (F.floor(cents / width) * width).cast("decimal(38,0)")
 
 
-def same_keys(a: str, b: str, keys: list[str]) -> Column:
-    return reduce(lambda x, y: x & y, (F.col(f"{a}.{k}").eqNullSafe(F.col(f"{b}.{k}")) for k in keys))
-
-
 def group_medians(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
     """Per group of ``keys`` (NULL is a group) the median of ``value``, the mean of the two middle values of an even number.
 

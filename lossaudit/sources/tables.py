@@ -138,3 +138,10 @@ class Tables:
         items = out.tickets.select(F.col("order_item_id").alias("item_id")).distinct()
         out._cache["bookings"] = self.bookings.join(items, "item_id", "left_semi").select(*self.bookings.columns).checkpoint(eager=True)
         return out
+
+    def before_edits_by(self, author: int) -> Tables:
+        """The same tables without what this author entered in payments and amendments: what they found there."""
+        out = Tables(self.spark, self.root)
+        out._cache = {**self._cache, **{name: self[name].where(~F.col(by).eqNullSafe(F.lit(author))) for name, by in (
+            ("payment_versions", "modified_by_id"), ("amendment_versions", "created_by_id"))}}
+        return out
