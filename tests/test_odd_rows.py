@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lossaudit.config import DEFAULT
-from lossaudit.plans import audit, cohort, dataset, economics, impact, ingest, ledger, research, watchlists
+from lossaudit.plans import (
+    audit, cohort, dataset, dispute_recovery, economics, impact, ingest, ledger, research, review_priority, review_results, watchlists,
+)
 from lossaudit.sources.tables import Tables
 
 from .conftest import DATA_DIR
@@ -21,7 +23,8 @@ JOBS = {
     audit.run_audit_extract_explain: ["ticket_id"], audit.run_loss_review_queue: ["queue_pos"], watchlists.run_cancelled_extract: ["ticket_id", "item_id"],
     ledger.run_loss_change_log: ["ticket_id", "change_no"], ledger.run_late_closed_extract: ["ticket_id"],
     ingest.run_reviewer_activity_sessions: ["author_id", "session_start"], cohort.run_validate_review_exports: ["source_file", "problem"],
-    cohort.run_duplicate_report: ["sources"],
+    cohort.run_duplicate_report: ["sources"], watchlists.run_original_bookings: ["item_id"], review_results.run_correction_sources: ["kind", "team"],
+    dispute_recovery.run_dispute_recovery_curve: ["party_type", "party_name", "days"], review_priority.run_review_priority: ["ticket_id"],
 }
 
 
