@@ -13,7 +13,9 @@ from lossaudit.config import DEFAULT
 from lossaudit.operators.joins import asof_dim_join
 from lossaudit.plans import audit, cohort, dataset, impact, ledger
 from lossaudit.plans.rules import RULES, apply_rules
-from lossaudit.sources.tables import SCHEMAS
+from lossaudit.sources.tables import SCHEMAS, Tables
+
+from .conftest import sf_dir
 
 D = Decimal
 T0 = dt.datetime(2025, 10, 14, 10, 0)
@@ -346,3 +348,10 @@ def test_sparse_ledger_equals_dense(spark):
     dense = normalise(tuple(r) for r in led.compressed(sparse=False).collect())
     sparse = normalise(tuple(r) for r in led.compressed(sparse=True).collect())
     assert len(dense) > 0 and dense == sparse
+
+
+def test_days_of_the_ledger_are_expanded_after_the_last_shuffle(spark):
+    led = ledger.Ledger(Tables(spark, sf_dir("0.001")), DEFAULT)
+    for days in (led.adjusted_days(), led.exposure()):
+        above, expanded, _ = days._jdf.queryExecution().executedPlan().toString().partition("Generate explode(sequence(")
+        assert expanded and "Exchange" not in above and "Join" not in above
