@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import SCHEMAS
-from .merge import merge_partitions, table_exists
+from .merge import matching, merge_partitions, table_exists
 
 # Version key of each table: payment and ticket versions have ids whose
 # copies are identical rows; dispute versions are keyed by the whole row.
@@ -57,8 +57,7 @@ def process_batch(batch: DataFrame, source: str, seen_path: str, daily_path: str
 def run_monitor(spark: SparkSession, folder: str, base: str, max_lag_hours: float = 24.0) -> DataFrame:
     seen, daily = os.path.join(base, "seen"), os.path.join(base, "daily")
     for source in KEYS:
-        stream = (spark.readStream.schema(SCHEMAS[source]).option("pathGlobFilter", f"{source}*.parquet")
-                  .parquet(folder))
+        stream = spark.readStream.schema(SCHEMAS[source]).parquet(matching(folder, f"{source}*.parquet"))
         q = (stream.writeStream
              .foreachBatch(lambda df, _id, s=source: process_batch(df, s, seen, daily, max_lag_hours))
              .option("checkpointLocation", os.path.join(base, "checkpoint", source))

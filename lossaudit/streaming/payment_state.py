@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from ..operators.versions import latest_by
 from ..session import fresh_dir
 from ..sources.tables import SCHEMAS
-from .merge import merge_partitions
+from .merge import matching, merge_partitions, table_exists
 
 BUCKETS = 64
 ORDER = ["modified_dt", "row_version_id"]
 
 
 def version_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int | None = None):
-    reader = spark.readStream.schema(SCHEMAS["payment_versions"]).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(SCHEMAS["payment_versions"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(matching(folder, glob))
 
 
 def upsert_batch(batch: DataFrame, state_path: str, buckets: int = BUCKETS) -> None:
@@ -49,6 +49,8 @@ def run_state_stream(spark: SparkSession, folder: str, state_path: str, checkpoi
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
+    if not table_exists(spark, state_path):
+        return spark.createDataFrame([], SCHEMAS["payment_versions"])
     cols = [f.name for f in SCHEMAS["payment_versions"].fields]
     return spark.read.parquet(state_path).select(*cols)
 

@@ -13,7 +13,7 @@ from lossaudit.plans import ingest
 from lossaudit.sources.published import read_published
 from lossaudit.sources.tables import SCHEMAS, Tables, load_table
 from lossaudit.streaming import late_versions, payment_state
-from lossaudit.streaming.merge import merge_partitions
+from lossaudit.streaming.merge import matching, merge_partitions
 
 from .compare import normalise
 from .conftest import sf_dir
@@ -72,6 +72,16 @@ def test_late_version_monitor_does_not_depend_on_batches(spark):
     assert whole.count() > 0
 
 
+def test_streams_read_extracts_that_are_folders_of_files(spark, tmp_path):
+    root = sf_dir("0.001")
+    for name in late_versions.KEYS:
+        load_table(spark, root, name).repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    state = payment_state.run_current_payment_state_stream(spark, str(tmp_path))
+    assert rows_of(state) == rows_of(current_payments(load_table(spark, root, "payment_versions")).select(*COLS))
+    tickets = spark.read.parquet(matching(str(tmp_path), "ticket_versions*.parquet"))
+    assert tickets.count() == load_table(spark, root, "ticket_versions").count()
+
+
 def test_ingest_reload_changes_nothing(spark):
     root = sf_dir("0.001")
     base = tempfile.mkdtemp(prefix="ingest-")
