@@ -355,3 +355,11 @@ def test_days_of_the_ledger_are_expanded_after_the_last_shuffle(spark):
     for days in (led.adjusted_days(), led.exposure()):
         above, expanded, _ = days._jdf.queryExecution().executedPlan().toString().partition("Generate explode(sequence(")
         assert expanded and "Exchange" not in above and "Join" not in above
+
+
+def test_a_cohort_has_one_row_per_ticket_when_sheet_rows_repeat(spark):
+    # Made-up sheets that share one file name, so row numbers repeat.
+    rows = [{"source_file": "exports/2026_q2/main/w1.csv", "row_no": 1, "ticket_id": str(i), "state_date": "2026-04-06",
+             "ticket_link": f"{DEFAULT.link_prefixes[i % 2][0]}tickets/{i}"} for i in range(1, 31)]
+    got = cohort.build_cohort(cohort.load_review_exports(frame(spark, "review_exports", rows)), DEFAULT).collect()
+    assert {(r.ticket_id, r.db_type) for r in got} == {(i, DEFAULT.link_prefixes[i % 2][1]) for i in range(1, 31)} and len(got) == 30
