@@ -1,25 +1,30 @@
 """A quality score learned from preferences between documents.
 
 Every labelled good document is preferred to every labelled bad one. A Bradley-Terry model explains such
-preferences by the difference of two scores; its weights are learned by logistic loss on differences of
-features. The score at the quantile that parts good from bad labels becomes 0.5.
+preferences by the difference of two scores; its weights are learned by logistic loss on all these pairs. The score at the quantile that parts good from bad labels becomes 0.5.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import each_text, read_table
+from ..operators.joins import bounded_broadcast
+from .tables import each_text, read_table, written
 
-MAX_LABELLED = 20_000
-PAIRS = 200_000
+# Scores this close count as equal while learning; those beyond FARTHEST widths share a range.
+WIDTH = 0.1
+FARTHEST = 300
+ROWS_PER_ARRAY = 10_000
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Shares of bytes: capitals, digits, each of some marks, all other marks.
 CLASSES = [bytes(range(65, 91)), b"0123456789", b"!", b"|", b"#*$%&<>", b".,;:?", b"\n", b"\"'()[]{}/\\=+_-@~^`"]
@@ -61,29 +66,79 @@ class Ranking:
     weights: tuple[float, ...]
     middle: float
 
-    def score(self, features: Column) -> Column:
+    def raw(self, features: Column) -> Column:
         products = F.zip_with(features, F.array(*map(F.lit, self.weights)), lambda x, w: x * w)
-        raw = F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
-        return 1 / (1 + F.exp(F.lit(self.middle) - raw))
-
-
-def learn(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, ridge: float = 1e-3, steps: int = 30) -> Ranking:
-    """Fits by Newton steps on random pairs of a good and a bad row; with one class only, all score 0.5."""
-    if good.all() or not good.any():
-        return Ranking((0.0,) * x.shape[1], 0.0)
-    rng, spread = np.random.default_rng(0), x.std(axis=0)
-    scale = np.where(spread > 1e-9, 1 / np.maximum(spread, 1e-9), 0.0)
-    ups, downs = np.flatnonzero(good), np.flatnonzero(~good)
-    difference = (x[rng.choice(ups, pairs)] - x[rng.choice(downs, pairs)]) * scale
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        lost = 1 / (1 + np.exp(np.clip(difference @ w, -500, 500)))
-        slope = difference.T @ lost / pairs - ridge * w
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / pairs + ridge * np.eye(len(w))
-        step = np.linalg.solve(curve, slope)
-        w += step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-    weights = w * scale
-    return Ranking(tuple(weights.tolist()), float(np.quantile(x @ weights, 1 - good.mean())))
+        return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+
+    def score(self, features: Column) -> Column:
+        return 1 / (1 + F.exp(F.lit(self.middle) - self.raw(features)))
+
+
+def moments(rows: np.ndarray, good: np.ndarray, weights: np.ndarray) -> dict[tuple[bool, int], list]:
+    """Per class and narrow range of scores: number of rows, sum of their features and of the features' products."""
+    places = np.clip(np.floor(rows @ weights / WIDTH), -FARTHEST, FARTHEST).astype(int)
+    out = {}
+    for of_class in (True, False):
+        for place in np.unique(places[good == of_class]):
+            x = rows[(good == of_class) & (places == place)]
+            out[of_class, int(place)] = [len(x), x.sum(axis=0), x.T @ x]
+    return out
+
+
+def add_moments(a: dict, b: dict) -> dict:
+    return {k: [x + y for x, y in zip(a[k], b[k], strict=True)] if k in a and k in b else a.get(k) or b[k] for k in a.keys() | b.keys()}
+
+
+def newton_step(sums: dict, weights: np.ndarray, ridge: float) -> np.ndarray:
+    """The step for the mean logistic loss of all pairs of a good and a bad row.
+
+    Rows of one range count with its mean score, so the work does not grow with the number of pairs.
+    """
+    (n, x, xx), (m, y, yy) = ([np.array(part) for part in zip(*(v for (good, _), v in sums.items() if good == of_class), strict=True)]
+                              for of_class in (True, False))
+    ahead = (x @ weights / n)[:, None] - (y @ weights / m)[None, :]
+    lost = 1 / (1 + np.exp(np.clip(ahead, -500, 500)))
+    bend, pairs = lost * (1 - lost), n.sum() * m.sum()
+    slope = ((lost @ m) @ x - (n @ lost) @ y) / pairs - ridge * weights
+    mixed = x.T @ bend @ y
+    curve = np.tensordot(bend @ m, xx, 1) + np.tensordot(n @ bend, yy, 1) - mixed - mixed.T
+    return np.linalg.solve(curve / pairs + ridge * np.eye(len(weights)), slope)
+
+
+def learn(labelled: DataFrame, ridge: float = 1e-3, steps: int = 30) -> Ranking:
+    """Fits all pairs of a good and a bad row of (good, features) by Newton steps; with one class only, all score 0.5.
+
+    ``labelled`` is read once per step, as arrays that Spark keeps for each partition.
+    """
+    def arrays(rows: Iterable[Row]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        while some := list(islice(rows, ROWS_PER_ARRAY)):
+            yield np.array([r["features"] for r in some]), np.array([r["good"] for r in some], bool)
+
+    parts = labelled.select("good", "features").rdd.mapPartitions(arrays).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        def total(center: np.ndarray, scale: np.ndarray, w: np.ndarray) -> dict:
+            return parts.map(lambda p: moments((p[0] - center) * scale, p[1], w)).treeAggregate({}, add_moments, add_moments)
+
+        size = len(features(""))
+        w, one = np.zeros(size), np.ones(size)
+        first = total(w, one, w)
+        if len(first) < 2:
+            return Ranking((0.0,) * size, 0.0)
+        n, x, _ = (sum(v[i] for v in first.values()) for i in range(3))
+        center = x / n
+        spread = np.sqrt(sum(np.diag(v[2]) for v in total(center, one, w).values()) / n)
+        scale = np.where(spread > 1e-9, 1 / np.maximum(spread, 1e-9), 0.0)
+        for _ in range(steps):
+            step = newton_step(total(center, scale, w), w, ridge)
+            w = w + step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
+            if np.abs(step).max() < 1e-3:
+                break
+    finally:
+        parts.unpersist()
+    ranking = Ranking(tuple((w * scale).tolist()), 0.0)
+    bad = sum(v[0] for (good, _), v in first.items() if not good)
+    middle = labelled.agg(F.percentile_approx(ranking.raw(F.col("features")), bad / n, 100_000)).first()[0]
+    return Ranking(ranking.weights, middle)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -91,16 +146,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
 
 
-def learn_from(docs: DataFrame, labels: DataFrame, label: str = "quality", max_labelled: int = MAX_LABELLED) -> Ranking:
-    """Learns from at most ``max_labelled`` labelled rows, chosen by a hash of their id; null labels don't count."""
-    chosen = (
-        labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", (F.col(label) == 1).alias("good"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "good").limit(max_labelled)
-    )
-    rows = add_features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).select("good", "features").collect()
-    if not rows:
-        return Ranking((0.0,) * len(features("")), 0.0)
-    return learn(np.array([r["features"] for r in rows]), np.array([r["good"] for r in rows], bool))
+def learn_from(docs: DataFrame, labels: DataFrame, label: str = "quality") -> Ranking:
+    """Learns from every labelled row that isn't held out; null labels don't count."""
+    chosen = labels.where(F.col(label).isNotNull() & ~held_out()).select("doc_id", (F.col(label) == 1).alias("good"))
+    rows = add_features(docs.select("doc_id", "text").join(bounded_broadcast(chosen), "doc_id")).select("good", "features")
+    return learn(written(rows, "labelled-features"))
 
 
 def keep_better(docs: DataFrame, ranking: Ranking, least: float = 0.5) -> DataFrame:

@@ -68,3 +68,17 @@ def test_ranking_without_labels_or_texts(spark):
     one_class = docs.select("doc_id", F.lit(1).alias("quality"))
     assert pair_ranking.keep_better(docs, pair_ranking.learn_from(docs, one_class)).count() == docs.count()
     assert pair_ranking.keep_better(docs.limit(0), ranking).columns == docs.columns
+
+
+def test_ranking_learns_from_all_pairs(spark):
+    r, size = np.random.default_rng(3), len(pair_ranking.features(""))
+    x, good = r.normal(size=(120, size)), np.arange(120) % 3 > 0
+    x[good, :3] += 0.7
+    rows = spark.createDataFrame([(bool(g), v.tolist()) for g, v in zip(good, x, strict=True)], "good boolean, features array<double>")
+    pairs = ((x[good][:, None] - x[~good][None]) / x.std(axis=0)).reshape(-1, size)
+    w = np.zeros(size)
+    for _ in range(30):
+        lost = 1 / (1 + np.exp(pairs @ w))
+        curve = (pairs * (lost * (1 - lost))[:, None]).T @ pairs / len(pairs) + 1e-3 * np.eye(size)
+        w += np.linalg.solve(curve, pairs.T @ lost / len(pairs) - 1e-3 * w)
+    assert np.allclose(np.array(pair_ranking.learn(rows).weights) * x.std(axis=0), w, atol=0.02 * np.abs(w).max())
