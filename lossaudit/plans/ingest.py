@@ -14,11 +14,12 @@ from pyspark.sql.window import Window
 
 from ..config import DEFAULT, Config
 from ..functions.dates import lit_date
+from ..operators.versions import current_payments_of
 from ..session import fresh_dir, work_root
 from ..sources.published import publish, read_published
 from ..sources.tables import SCHEMAS, Tables, load_table
 from ..streaming.merge import table_exists
-from .audit import payment_summary
+from .audit import closed_in_period, payment_summary
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +98,22 @@ def completed_days(spark: SparkSession, progress: str) -> DataFrame:
     return done.groupBy("day").agg(F.max(F.struct("no", "run")).alias("r")).select("day", "r.*")
 
 
+def rows_by_chunk(t: Tables, chunks: list[list[dt.date]]) -> tuple[DataFrame, DataFrame]:
+    """Current payments and amendments of the tickets closed on these days, written by ``chunk``, the position of the day's list."""
+    spark = t.spark
+    calendar = spark.createDataFrame([(d, i) for i, chunk in enumerate(chunks) for d in chunk], "resolve_date date, chunk int")
+    closed = closed_in_period(t.tickets, chunks[0][0], chunks[-1][-1]).select("ticket_id", F.to_date("resolve_dt").alias("resolve_date")).join(
+        F.broadcast(calendar), "resolve_date").select("ticket_id", "chunk")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = fresh_dir(spark, name)
+        rows = df.join(closed, "ticket_id")
+        rows.hint("rebalance", "chunk").write.partitionBy("chunk").parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return (stored(current_payments_of(t.payment_versions, closed), "daily-payments"), stored(t.amendment_versions, "daily-amendments"))
+
+
 def payment_summary_daily_increment(t: Tables, out: str, first_day: dt.date, last_day: dt.date,
                                     cfg: Config = DEFAULT, chunk_days: int = 92, resume: bool = True) -> DataFrame:
     """Writes payment_summary day by day into ``resolve_date`` partitions, replacing only the days run.
@@ -105,6 +122,7 @@ def payment_summary_daily_increment(t: Tables, out: str, first_day: dt.date, las
     been written are its days recorded, and a reader takes each day from its newest recorded run. So a day
     that lost all its tickets comes out empty, a stopped chunk leaves no trace in the result, and no file is
     ever replaced. With ``resume``, days already recorded are skipped, whichever range they were run in.
+    The histories are read once per run and written by chunk, so a chunk only reads its own tickets' rows.
     """
     spark = t.spark
     progress = os.path.join(out, "_progress")
@@ -114,17 +132,22 @@ def payment_summary_daily_increment(t: Tables, out: str, first_day: dt.date, las
     skipped = {r["day"] for r in done} if resume else set()
     days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     days = [d for d in days if d not in skipped]
+    chunks = []
     while days:
-        chunk = [d for d in days if (d - days[0]).days < chunk_days]
+        chunks.append([d for d in days if (d - days[0]).days < chunk_days])
+        days = days[len(chunks[-1]):]
+    payments, amendments = rows_by_chunk(t, chunks) if chunks else (None, None)
+    for i, chunk in enumerate(chunks):
         no, run = no + 1, uuid.uuid4().hex
-        s = payment_summary(t.tickets, t.payment_versions, t.amendment_versions, t.fx_rates, cfg, chunk[0], chunk[-1])
+        own = F.col("chunk") == i
+        s = payment_summary(t.tickets, t.payment_versions, amendments.where(own), t.fx_rates, cfg, chunk[0], chunk[-1],
+                            current=payments.where(own))
         resolved = t.tickets.select(F.col("id").alias("ticket_id"), F.to_date("resolve_dt").alias("resolve_date"))
         part = s.join(resolved, "ticket_id").where(F.col("resolve_date").isin(chunk)).select(
             "ticket_id", "resolve_date", "payout", "refund", "losses")
         (part.hint("rebalance", "resolve_date").write.partitionBy("resolve_date")
          .parquet(os.path.join(table, f"run={run}")))
         spark.createDataFrame([(d, no, run) for d in chunk], DAYS_DONE).coalesce(1).write.mode("append").parquet(progress)
-        days = days[len(chunk):]
     if not table_exists(spark, progress):
         return spark.createDataFrame([], SUMMARY_COLUMNS)
     rows = spark.read.schema(SUMMARY_COLUMNS + ", run string").option("basePath", table).parquet(table)

@@ -108,6 +108,13 @@ def test_daily_increment_resume_and_rerun(spark):
     assert rerun == whole
 
 
+def test_daily_increment_reads_the_payment_history_once(spark, tmp_path, monkeypatch):
+    t, reads = Tables(spark, sf_dir("0.001")), []
+    monkeypatch.setattr("lossaudit.operators.versions.current_payments", lambda pv: reads.append(1) or current_payments(pv))
+    ingest.payment_summary_daily_increment(t, str(tmp_path), dt.date(2025, 1, 1), dt.date(2025, 6, 30), chunk_days=60)
+    assert len(reads) == 1
+
+
 def test_a_day_with_most_rows_is_written_by_several_tasks(spark, tmp_path):
     settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {name: spark.conf.get(name) for name in settings}
