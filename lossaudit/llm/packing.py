@@ -24,6 +24,7 @@ from .token_ids import encoder
 
 WINDOW = 2048
 GROUP_IDS = 8_000_000
+PIECES_PER_BATCH = 500
 END_ID = 1
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -96,45 +97,54 @@ def pack_documents(
     """
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4")
+        encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 32
 
-        def cut(key: int | None, ids: np.ndarray) -> Iterator[tuple]:
-            for start in range(0, len(ids), window):
-                piece = ids[start : start + window]
-                yield key, start, len(piece), len(ids), piece
-
-        def placed(group: list[tuple]) -> pa.RecordBatch:
+        def placed(group: list[tuple], ids: bytearray) -> Iterator[pa.RecordBatch]:
             nonlocal sequence
             numbers, offsets = best_fit([p[2] for p in group], window)
             group, numbers, offsets = split_loosest(group, numbers, offsets, window)
-            keys, starts, lengths, totals, ids = zip(*group, strict=True)
-            out = pa.RecordBatch.from_arrays([
-                pa.array(keys, pa.int64()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
-                pa.array(totals, pa.int64()), pa.array(np.array(numbers, np.int64) + sequence),
-                pa.array(offsets, pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary()),
-            ], names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+            yield from in_batches(group, np.array(numbers, np.int64) + sequence, offsets, ids)
             sequence += max(numbers) + 1
-            return out
 
-        group, size = [], 0
+        group, ids = [], bytearray()
         for key, value in rows(batches):
-            ids = np.concatenate([encode(value or ""), end])
-            group += cut(key, ids)
-            size += len(ids)
-            if size >= group_ids:
-                yield placed(group)
-                group, size = [], 0
+            before = len(ids)
+            ids += encode(value or "").data
+            ids += end
+            total = (len(ids) - before) // 4
+            group += [(key, start, min(window, total - start), total) for start in range(0, total, window)]
+            if len(ids) >= 4 * group_ids:
+                yield from placed(group, ids)
+                group, ids = [], bytearray()
         if group:
-            yield placed(group)
+            yield from placed(group, ids)
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(pieces, PIECES)
 
 
+def in_batches(group: list[tuple], sequences: np.ndarray, offsets: list[int], ids: bytearray) -> Iterator[pa.RecordBatch]:
+    """The pieces as short Arrow batches; ``ids`` holds the ids of all of them in their order and is not copied."""
+    whole, at = pa.py_buffer(ids), 0
+    for first in range(0, len(group), PIECES_PER_BATCH):
+        part = slice(first, first + PIECES_PER_BATCH)
+        keys, starts, lengths, totals = zip(*group[part], strict=True)
+        ends = np.cumsum([0, *lengths], dtype=np.int32) * np.int32(4)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(keys, pa.int64()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(totals, pa.int64()),
+            pa.array(sequences[part]), pa.array(offsets[part], pa.int64()),
+            pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends), whole.slice(at, int(ends[-1]))]),
+        ], names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+        at += int(ends[-1])
+
+
 def split_loosest(
     group: list[tuple], numbers: list[int], offsets: list[int], window: int,
 ) -> tuple[list[tuple], list[int], list[int]]:
-    """Cuts the least filled window into sequences whose lengths are powers of two, which need no padding."""
+    """Cuts the least filled window into sequences whose lengths are powers of two, which need no padding.
+
+    The parts of a piece take its place in the group, in the order of their ids.
+    """
     filled = np.bincount(numbers, weights=[p[2] for p in group]).astype(int)
     loosest, opened = int(filled.argmin()), len(filled)
     left = int(filled[loosest])
@@ -149,11 +159,11 @@ def split_loosest(
         if number != loosest:
             out.append((piece, number, offset))
             continue
-        key, start, length, total, ids = piece
+        key, start, length, total = piece
         for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
             lo, hi = max(a, offset), min(b, offset + length)
             if lo < hi:
-                part = (key, start + lo - offset, hi - lo, total, ids[lo - offset : hi - offset])
+                part = (key, start + lo - offset, hi - lo, total)
                 out.append((part, number if k == 0 else opened + k - 1, lo - a))
     return tuple(list(x) for x in zip(*out, strict=True))
 

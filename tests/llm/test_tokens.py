@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -125,3 +126,15 @@ def test_each_id_lies_in_one_piece_and_windows_are_full(spark, library):
         assert end <= 2048
         padding += 0 if end & (end - 1) == 0 else 2048 - end
     assert padding < 0.2 * sum(len(x) // 4 for x in ids.values())
+
+
+def test_pieces_leave_in_short_batches_without_copies_of_their_ids():
+    lengths = [1 + i % 7 for i in range(1200)]
+    ids = bytearray(np.arange(sum(lengths), dtype="<u4").tobytes())
+    group = [(i, 0, n, n) for i, n in enumerate(lengths)]
+    batches = list(packing.in_batches(group, np.zeros(1200, np.int64), [0] * 1200, ids))
+    assert [b.num_rows for b in batches] == [500, 500, 200]
+    assert b"".join(x for b in batches for x in b["ids"].to_pylist()) == ids
+    assert [len(x) // 4 for b in batches for x in b["ids"].to_pylist()] == lengths
+    held = pa.py_buffer(ids)
+    assert all(held.address <= b["ids"].buffers()[2].address < held.address + held.size for b in batches)
